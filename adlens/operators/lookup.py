@@ -1,0 +1,33 @@
+"""Size-checked access to small lookup tables.
+
+Lookups such as the category map and the word lexicon are fixed-size files.
+They are broadcast or turned into literals only after their row count has been
+checked against a bound, so a lookup that unexpectedly grows falls back to an
+ordinary shuffle join instead of exhausting executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (rows) that is broadcast or inlined as a literal.
+MAX_LOOKUP_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_values(df: DataFrame, column: str, max_rows: int = MAX_LOOKUP_ROWS) -> list:
+    """Distinct values of one column of a small lookup, sorted.
+
+    Raises when the lookup is larger than ``max_rows``: such a table must be
+    joined, not inlined.
+    """
+    rows = df.select(column).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup column {column} has more than {max_rows} values")
+    return sorted(r[0] for r in rows if r[0] is not None)
