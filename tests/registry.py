@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, jobboard
+from adlens.plans import classifieds, incremental, jobboard
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -24,4 +24,12 @@ JOBS = {
     "role_industry_dummies": jobboard.role_industry_dummies,
     "job_daily_nonnull_counts": jobboard.job_daily_nonnull_counts,
     "job_daily_mean_std": jobboard.job_daily_mean_std,
+        "recent_subregions": incremental.recent_subregions,
+        "changed_sector_groups": incremental.changed_sector_groups,
+        "sector_group_watermarks": incremental.sector_group_watermarks,
+        "classifieds_revisit_due": incremental.classifieds_revisit_due,
+        "job_revisit_due": incremental.job_revisit_due,
+        "job_index_watermark": incremental.job_index_watermark,
+        "work_list_slice": incremental.work_list_slice,
+        "collection_run_stats": incremental.collection_run_stats,
 }
