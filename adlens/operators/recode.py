@@ -38,9 +38,13 @@ def recode_items(items, mapping) -> F.Column:
 
 
 def slot_columns(df: DataFrame) -> DataFrame:
-    """role1..role3 and industry1..industry3 from the roles and industries lists."""
-    return df.select("*", *[slot("roles", i).alias(f"role{i + 1}") for i in range(3)],
-                     *[slot("industries", i).alias(f"industry{i + 1}") for i in range(3)])
+    """role1..role3 and industry1..industry3 from the roles and industries
+    lists (for whichever of the two lists the frame has)."""
+    cols = []
+    for lst, prefix in (("roles", "role"), ("industries", "industry")):
+        if lst in df.columns:
+            cols += [slot(lst, i).alias(f"{prefix}{i + 1}") for i in range(3)]
+    return df.select("*", *cols)
 
 
 def slot_vocabulary(slotted: DataFrame, kind: str) -> DataFrame:

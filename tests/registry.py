@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard
+from adlens.plans import classifieds, incremental, jobboard, text
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -32,4 +32,14 @@ JOBS = {
         "job_index_watermark": incremental.job_index_watermark,
         "work_list_slice": incremental.work_list_slice,
         "collection_run_stats": incremental.collection_run_stats,
+        "normalized_requirements": text.normalized_requirements,
+        "requirement_tokens": text.requirement_tokens,
+        "requirement_term_counts": text.requirement_term_counts,
+        "requirement_bigram_counts": text.requirement_bigram_counts,
+        "top_terms_per_ad": text.top_terms_per_ad,
+        "top_nouns_per_ad": text.top_nouns_per_ad,
+        "top_noun_bigrams_per_ad": text.top_noun_bigrams_per_ad,
+        "job_skill_scores": text.job_skill_scores,
+        "role_term_weights": text.role_term_weights,
+        "role_keywords": text.role_keywords,
 }
