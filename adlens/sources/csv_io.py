@@ -47,7 +47,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str
             w = w.option(k, v)
     if null_value is not None:
         w = w.option("nullValue", null_value)
-    w = w.option("quoteAll", "false").option("emptyValue", '""')
+    # Spark trims values on write unless told otherwise; keep text exact.
+    w = (w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("emptyValue", '""'))
     w.csv(path)
     return path
 

@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard, text
+from adlens.plans import classifieds, incremental, jobboard, maintenance, text
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -42,4 +42,11 @@ JOBS = {
         "job_skill_scores": text.job_skill_scores,
         "role_term_weights": text.role_term_weights,
         "role_keywords": text.role_keywords,
+        "job_snapshot_batch_insert": maintenance.job_snapshot_batch_insert,
+        "job_archive_and_purge": maintenance.job_archive_and_purge,
+        "monthly_archive_rollover": maintenance.monthly_archive_rollover,
+        "archive_csv_roundtrip": maintenance.archive_csv_roundtrip,
+        "table_migration": maintenance.table_migration,
+        "table_init": maintenance.table_init,
+        "partitioned_url_export": maintenance.partitioned_url_export,
 }
