@@ -92,9 +92,9 @@ def resolve_listing_date(text: ColumnOrName, fetched_on: ColumnOrName) -> Column
     t = trim_ws(text)
     day = _c(fetched_on)
     # Month of a 'd Mon' text, read in a leap year so 29 Feb is accepted here.
-    probe = F.try_to_date(F.concat(F.lit("2000 "), t), F.lit("yyyy d MMM"))
+    probe = F.try_to_date(F.concat(F.lit("2000 "), t), "yyyy d MMM")
     year = F.when(F.month(probe) > F.month(day), F.year(day) - 1).otherwise(F.year(day))
-    dated = F.try_to_date(F.concat(year.cast("string"), F.lit(" "), t), F.lit("yyyy d MMM"))
+    dated = F.try_to_date(F.concat(year.cast("string"), F.lit(" "), t), "yyyy d MMM")
     return (F.when(t == "Today", day)
             .when(t == "Yesterday", F.date_sub(day, 1))
             .when(probe.isNotNull(), dated))
@@ -108,7 +108,7 @@ def job_post_datetime(text: ColumnOrName) -> Column:
     m = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\s*at\s*([0-9]{1,2}):([0-9]{2})\s*([AaPp][Mm])$"
     month = F.regexp_extract(no_day, m, 1)
     date = F.try_to_date(F.concat_ws(" ", month, F.regexp_extract(no_day, m, 2),
-                                     F.regexp_extract(no_day, m, 3)), F.lit("MMMM d yyyy"))
+                                     F.regexp_extract(no_day, m, 3)), "MMMM d yyyy")
     hour12 = F.regexp_extract(no_day, m, 4).try_cast("int")
     minute = F.regexp_extract(no_day, m, 5).try_cast("int")
     pm = F.upper(F.regexp_extract(no_day, m, 6)) == "PM"
@@ -127,7 +127,7 @@ def ad_posted_at(text: ColumnOrName) -> Column:
     hh = F.regexp_extract(t, m, 1).try_cast("int")
     mm = F.regexp_extract(t, m, 2).try_cast("int")
     date = F.try_to_date(F.concat_ws(" ", F.regexp_extract(t, m, 3), F.regexp_extract(t, m, 4),
-                                     F.regexp_extract(t, m, 5)), F.lit("d MMMM yyyy"))
+                                     F.regexp_extract(t, m, 5)), "d MMMM yyyy")
     hhmm = F.concat(F.lpad(hh.cast("string"), 2, "0"), F.lit(":"), F.lpad(mm.cast("string"), 2, "0"))
     ok = t.rlike(m) & hh.between(0, 23) & mm.between(0, 59)
     return F.when(ok, F.struct(date.alias("date"), hhmm.alias("time"),

@@ -105,7 +105,7 @@ def read_region_snapshots(spark: SparkSession, paths: str | Sequence[str]) -> Da
     # A CRLF file leaves a carriage return on the last field of each line.
     last = F.regexp_replace(F.col("subposts"), "\r$", "")
     return df.select(
-        F.try_to_date(F.col("download_date"), F.lit("MMddyyyy")).alias("downloaddate"),
+        F.try_to_date(F.col("download_date"), "MMddyyyy").alias("downloaddate"),
         F.lit(None).cast("string").alias("downloadtime"),
         F.col("region"), F.col("fregname").alias("freg"),
         F.col("subregion"), F.col("fsubregname").alias("fsubreg"),
@@ -170,7 +170,7 @@ def read_legacy_export(spark: SparkSession, path: str | Sequence[str]) -> DataFr
         elif c in LEGACY_COUNT_COLUMNS:
             cols.append(F.regexp_replace(unwrap_bytes(col), ",", "").try_cast("long").alias(name))
         elif c == "postdate":
-            cols.append(F.try_to_date(unwrap_bytes(col), F.lit("M/d/yyyy")).alias(name))
+            cols.append(F.try_to_date(unwrap_bytes(col), "M/d/yyyy").alias(name))
         else:
             cols.append(unwrap_bytes(col).alias(name))
     return df.select(*cols)

@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard, maintenance, text
+from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, text
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -49,4 +49,16 @@ JOBS = {
         "table_migration": maintenance.table_migration,
         "table_init": maintenance.table_init,
         "partitioned_url_export": maintenance.partitioned_url_export,
+        "sitemap_region_counts": pages.sitemap_region_counts,
+        "subregion_sector_counts": pages.subregion_sector_counts,
+        "listing_ad_cards": pages.listing_ad_cards,
+        "ad_page_attributes": pages.ad_page_attributes,
+        "ad_page_details": pages.ad_page_details,
+        "job_search_cards": pages.job_search_cards,
+        "job_page_details": pages.job_page_details,
+        "page_fetch_status": pages.page_fetch_status,
+        "listing_page_urls": pages.listing_page_urls,
+        "search_next_links": pages.search_next_links,
+        "listing_pages_until_watermark": pages.listing_pages_until_watermark,
+        "ingest_delta_by_group": pages.ingest_delta_by_group,
 }
