@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,17 +86,6 @@ REGION_CSV_COLUMNS = ["download_date", "region", "fregname", "totalposts", "subr
 REGION_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REGION_CSV_COLUMNS])
 
 
-def write_region_snapshots(region_counts: DataFrame, folder: str) -> str:
-    """Region counts as dated snapshot files (CRLF lines, 'MMddyyyy' dates, no time)."""
-    out = region_counts.select(
-        F.date_format("downloaddate", "MMddyyyy").alias("download_date"),
-        "region", F.col("freg").alias("fregname"), F.col("totalregposts").alias("totalposts"),
-        "subregion", F.col("fsubreg").alias("fsubregname"), "subposts")
-    (out.write.mode("overwrite").option("header", "true").option("escape", '"')
-     .option("lineSep", "\r\n").option("encoding", "UTF-8").csv(folder))
-    return folder
-
-
 def read_region_snapshots(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Load dated region snapshot files into the region count table's form."""
     r = (spark.read.schema(REGION_CSV_SCHEMA).option("header", "true").option("escape", '"')
@@ -143,15 +132,17 @@ LEGACY_COUNT_COLUMNS = ["num_applicants", "num_vacancies", "num_reviewed", "num_
 
 def unwrap_bytes(c) -> F.Column:
     """Text of a Python bytes literal such as b'Cairo' (or the text as is)."""
-    return F.regexp_replace(F.regexp_replace(c, r"^b(['\"])(.*)\1$", "$2"), r"\\'", "'")
+    return F.regexp_replace(F.regexp_replace(c, r"(?s)^b(['\"])(.*)\1$", "$2"), r"\\(['\"\\])", "$1")
 
 
 def bracketed_items(c) -> F.Column:
-    """Items of a printed Python list such as "['a', 'b']"; "[]" is empty."""
+    """Items of a printed Python list such as "['a', b'c']"; "[]" is empty."""
     inner = F.regexp_replace(trim_ws(c), r"^\[|\]$", "")
-    items = F.regexp_extract_all(inner, F.lit(r"""(?:b?'((?:[^'\\]|\\.)*)'|b?"((?:[^"\\]|\\.)*)")"""), 0)
+    item = "b?'(?:[^'\\\\]|\\\\.)*'" + '|b?"(?:[^"\\\\]|\\\\.)*"'
+    items = F.regexp_extract_all(inner, F.lit(item), 0)
     return F.when(c.isNull(), F.lit(None).cast("array<string>")).otherwise(
-        F.transform(items, lambda x: unwrap_bytes(trim_ws(x))))
+        F.transform(items, lambda x: F.regexp_replace(
+            F.regexp_replace(x, r"^b?(['\"])(.*)\1$", "$2"), r"\\(['\"\\])", "$1")))
 
 
 def read_legacy_export(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -176,48 +167,9 @@ def read_legacy_export(spark: SparkSession, path: str | Sequence[str]) -> DataFr
     return df.select(*cols)
 
 
-def write_legacy_export(history: DataFrame, path: str) -> str:
-    """Write job snapshots in the older export's layout: bytes literals for
-    text, printed lists, 'M/d/yyyy' dates and thousands commas."""
-    def as_bytes(c):
-        return F.when(c.isNull(), None).otherwise(F.concat(F.lit("b'"), F.regexp_replace(c, "'", "\\\\'"), F.lit("'")))
-
-    def as_list(c):
-        return F.when(c.isNull(), None).otherwise(F.concat(F.lit("["), F.array_join(
-            F.transform(c, lambda x: F.concat(F.lit("'"), F.regexp_replace(x, "'", "\\\\'"), F.lit("'"))), ", "),
-            F.lit("]")))
-
-    def as_count(c):
-        return F.format_number(c, 0)
-
-    out = history.select(
-        as_bytes(F.col("company")).alias("job-company-name"),
-        as_bytes(F.col("location")).alias("job-company-location"),
-        F.concat_ws("/", F.month("postdate"), F.dayofmonth("postdate"), F.year("postdate")).alias("postdate"),
-        as_count(F.col("num_applicants")).alias("num_applicants"),
-        as_count(F.col("num_vacancies")).alias("num_vacancies"),
-        as_count(F.col("num_seen")).alias("num_reviewed"),
-        as_count(F.col("num_shortlisted")).alias("num_shortlist"),
-        as_count(F.col("num_rejected")).alias("num_rejected"),
-        *[as_bytes(F.col(c)).alias(c) for c in ["experience_needed", "career_level", "job_type",
-                                                 "education_level", "gender", "travel_frequency"]],
-        as_list(F.col("languages")).alias("languages"),
-        as_bytes(F.col("vacancies")).alias("vacancies"),
-        as_list(F.col("roles")).alias("job_roles"),
-        as_list(F.col("industries")).alias("industries"),
-        as_list(F.col("requirements")).alias("requirements"))
-    out.write.mode("overwrite").option("header", "true").option("escape", '"').option("nullValue", "NA").csv(path)
-    return path
-
-
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> str:
     """Write one file set per value of ``by``; only the written values'
     partitions are replaced (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
     return path
-
-
-__all__ = ["write_csv", "read_csv_typed", "read_region_snapshots", "write_region_snapshots",
-           "read_mapping", "read_legacy_export", "write_legacy_export", "write_partitioned",
-           "dated_path", "stamp", "pack_arrays", "Window"]
