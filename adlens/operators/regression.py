@@ -1,9 +1,9 @@
 """Ordinary least squares from distributed moments.
 
-One aggregate pass computes n, the sums of every feature, of every pairwise
-product and of the label (the cross-product matrix of the design has one
-entry per feature pair, so its size depends on the number of features, not
-rows).  The small normal-equation system is then solved on the driver.
+One pass computes n, X'X, X'y and y'y: every partition reduces its rows with
+NumPy to one array of k*k + k + 2 numbers, and a Spark aggregate sums those
+arrays.  Their size depends on the number of features, not of rows.  The
+small normal-equation system is then solved on the driver.
 Constant and collinear columns are detected on that matrix and reported as
 dropped instead of making the fit fail.
 """
@@ -14,6 +14,9 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,26 +69,41 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def _partition_moments(features: list[str], label: str):
+    """Per-partition X'X, X'y, y'y and n with NumPy over Arrow batches."""
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in features])
+            y = pdf[label].to_numpy(dtype=float)
+            m = np.concatenate([(x.T @ x).ravel(), x.T @ y, [float(y @ y), float(len(y))]])
+            acc = m if acc is None else acc + m
+        if acc is not None:
+            yield pd.DataFrame({"m": [acc.tolist()]})
+    return run
+
+
 def moments(df: DataFrame, label: str, features: Sequence[str]):
-    """n, X'X, X'y and y'y of the design [1, features] over complete rows."""
+    """n, X'X, X'y and y'y of the design [1, features] over complete rows.
+
+    Each partition reduces its rows to one small array with NumPy; the
+    arrays (one per partition, k*k values each) are then summed by a Spark
+    aggregate, so no row leaves its task.
+    """
+    features = list(features)
     cols = [label, *features]
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    x = [F.lit(1.0)] + [F.col(c) for c in features]
-    k = len(x)
-    exprs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(label) * F.col(label)).alias("yy")]
-    for i in range(k):
-        exprs.append(F.sum(x[i] * F.col(label)).alias(f"xy_{i}"))
-        for j in range(i, k):
-            exprs.append(F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}"))
-    row = data.agg(*exprs).first().asDict()
-    n = int(row["n"])
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i in range(k):
-        xty[i] = row[f"xy_{i}"] or 0.0
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-    return n, xtx, xty, float(row["yy"] or 0.0)
+    k = len(features) + 1
+    parts = data.mapInPandas(_partition_moments(features, label), "m array<double>")
+    total = parts.select(array_to_vector("m").alias("v")).select(Summarizer.sum(F.col("v")).alias("s")).first()
+    if total is None or total["s"] is None:
+        return 0, np.zeros((k, k)), np.zeros(k), 0.0
+    v = total["s"].toArray()
+    xtx = v[:k * k].reshape(k, k)
+    xty = v[k * k:k * k + k]
+    return int(round(v[-1])), xtx, xty, float(v[-2])
 
 
 def independent_columns(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
