@@ -120,7 +120,7 @@ def independent_columns(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
         if keep:
             a = xtx[np.ix_(keep, keep)]
             b = xtx[np.ix_(keep, [j])]
-            resid = diag - float(b.T @ np.linalg.solve(a, b))
+            resid = diag - float((b.T @ np.linalg.solve(a, b))[0, 0])
         else:
             resid = diag
         if resid > tol * max(diag, 1.0) and np.isfinite(np.linalg.cond(sub)):
