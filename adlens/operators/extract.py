@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from adlens.functions import columns as C
 from adlens.operators import pages
+from adlens.operators.parallel import spread_for_cpu
 
 S = T.StringType()
 
@@ -62,15 +63,22 @@ JOB_PAGE = page_udf(pages.job_page, _record_type(
 
 
 def of_kind(pages_df: DataFrame, kinds: str | Sequence[str], need_html: bool = True) -> DataFrame:
+    """Pages of the given kinds (with html unless ``need_html`` is False),
+    spread over the cores before parsing."""
     kinds = [kinds] if isinstance(kinds, str) else list(kinds)
     out = pages_df.filter(F.col("kind").isin(kinds))
-    return out.filter(F.col("html").isNotNull()) if need_html else out
+    out = out.filter(F.col("html").isNotNull()) if need_html else out
+    return spread_for_cpu(out)
 
 
 def explode_records(pages_df: DataFrame, udf, context: Sequence[str]) -> DataFrame:
-    """One row per parsed record: the page context, its position and fields."""
-    return (pages_df.select(*context, F.posexplode(udf(F.col("html"))).alias("pos", "r"))
-            .select(*context, "pos", "r.*"))
+    """One row per parsed record: the page context, its position and fields.
+
+    ``posexplode_outer`` plus a NULL filter keeps the optimizer from adding
+    a non-empty filter that would call the parser a second time per page.
+    """
+    return (pages_df.select(*context, F.posexplode_outer(udf(F.col("html"))).alias("pos", "r"))
+            .filter(F.col("pos").isNotNull()).select(*context, "pos", "r.*"))
 
 
 def stamp_columns(ts: str = "fetched_at") -> list[Column]:

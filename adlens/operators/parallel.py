@@ -1,0 +1,19 @@
+"""Spread CPU-heavy row-local work over the cluster's cores.
+
+Text rules and page parsing cost far more per row than scanning.  When a
+scan yields fewer partitions than the cluster has task slots (small tables
+stored as one row group), rows are redistributed round-robin before that
+work; when the input already has enough partitions, as large tables do,
+nothing changes and no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

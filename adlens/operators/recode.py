@@ -57,15 +57,18 @@ def memberships(slotted: DataFrame, key: list[str]) -> DataFrame:
     """(key, kind, category) for each vocabulary category equal to any of a
     row's three slots of that kind; a category in two slots counts once.
 
-    Slots are unpivoted row-locally, then semi-joined to the vocabulary of
-    first-slot categories, which is small (categories, not rows).
+    Slots are unpivoted and de-duplicated row-locally, then semi-joined to
+    the vocabulary of first-slot categories, which is small (categories, not
+    rows), so only the vocabulary is aggregated.
     """
-    long = slotted.select(*key, F.explode(F.array(
+    slots = F.array_distinct(F.filter(F.array(
         *[F.struct(F.lit("role").alias("kind"), F.col(f"role{i}").alias("category")) for i in (1, 2, 3)],
         *[F.struct(F.lit("industry").alias("kind"), F.col(f"industry{i}").alias("category")) for i in (1, 2, 3)],
-    )).alias("s")).select(*key, "s.kind", "s.category").filter(F.col("category").isNotNull())
+    ), lambda s: s["category"].isNotNull()))
+    long = (slotted.select(*key, F.explode_outer(slots).alias("s"))
+            .filter(F.col("s").isNotNull()).select(*key, "s.kind", "s.category"))
     vocab = (slotted.select(F.explode(F.array(
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
         F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
         .select("v.*").filter(F.col("category").isNotNull()).distinct())
-    return long.join(vocab, ["kind", "category"], "left_semi").distinct()
+    return long.join(vocab, ["kind", "category"], "left_semi")

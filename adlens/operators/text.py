@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import text as tx
 from adlens.operators.lookup import bounded_values
+from adlens.operators.parallel import spread_for_cpu
 
 
 def stopwords_from(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORDS) -> list[str]:
@@ -37,6 +38,7 @@ def _lit_array(values: Sequence[str]) -> F.Column:
 
 def add_tokens(df: DataFrame, stopwords: Sequence[str], items: str = "requirements") -> DataFrame:
     """requirements_clean, tokens and n_tokens of each row."""
+    df = spread_for_cpu(df)
     df = df.withColumn("requirements_clean", tx.normalized_requirements(F.col(items)))
     df = df.withColumn("tokens", tx.content_tokens(F.col("requirements_clean"), stopwords))
     return df.withColumn("n_tokens", F.coalesce(F.size("tokens"), F.lit(0)).cast("int"))
@@ -53,8 +55,7 @@ def add_term_stats(df: DataFrame, k: int = 30) -> DataFrame:
 def add_top_nouns(df: DataFrame, non_nouns: Sequence[str]) -> DataFrame:
     """top_nouns (top terms that are nouns, rank kept) and top_noun_bigrams
     (top pairs whose w1 is a top noun, or whose w2 is one and differs from w1)."""
-    nn = _lit_array(non_nouns)
-    df = df.withColumn("top_nouns", F.filter("top_terms", lambda t: tx.is_noun(t["term"], nn)))
+    df = df.withColumn("top_nouns", F.filter("top_terms", lambda t: tx.is_noun(t["term"], non_nouns)))
     df = df.withColumn("_noun_terms", F.transform("top_nouns", lambda t: t["term"]))
     df = df.withColumn("top_noun_bigrams", tx.let(F.col("_noun_terms"), lambda nouns: F.filter(
         "top_bigrams", lambda p: F.array_contains(nouns, p["w1"])
@@ -88,7 +89,7 @@ def role_members(slotted: DataFrame, key: Sequence[str]) -> DataFrame:
     any of its three role slots, once per role."""
     vocab = slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct()
     roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
-    members = slotted.select("*", F.explode(roles).alias("role"))
+    members = slotted.select("*", F.explode_outer(roles).alias("role")).filter(F.col("role").isNotNull())
     return members.join(vocab, "role", "left_semi")
 
 
@@ -98,7 +99,8 @@ def pooled_term_counts(members: DataFrame) -> DataFrame:
     ``first`` orders occurrences by (uniqueid, postdate, downloaddate, tier,
     token position); 'archive' sorts before 'live'.
     """
-    terms = members.select("role", *ORDER_FIELDS, F.posexplode("tokens").alias("pos", "term"))
+    terms = (members.select("role", *ORDER_FIELDS, F.posexplode_outer("tokens").alias("pos", "term"))
+             .filter(F.col("term").isNotNull()))
     return (terms.groupBy("role", "term")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min(F.struct(*ORDER_FIELDS, "pos")).alias("first")))
@@ -107,7 +109,8 @@ def pooled_term_counts(members: DataFrame) -> DataFrame:
 def pooled_bigram_counts(members: DataFrame) -> DataFrame:
     """(role, w1, w2, n, first) over adjacent pairs within each row; no pair
     spans two rows."""
-    pairs = members.select("role", *ORDER_FIELDS, F.inline("bigram_stats"))
+    pairs = (members.select("role", *ORDER_FIELDS, F.inline_outer("bigram_stats"))
+             .filter(F.col("w1").isNotNull()))
     return (pairs.groupBy("role", "w1", "w2")
             .agg(F.sum("n").alias("n"),
                  F.min(F.struct(*ORDER_FIELDS, F.col("first_pos").alias("pos"))).alias("first")))

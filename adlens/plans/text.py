@@ -23,6 +23,17 @@ def _features(spark, root, extra=()):
                                          read_table(spark, root, "word_tags"))
 
 
+def _rows(df: DataFrame, array_col: str, first_field: str) -> DataFrame:
+    """One row per element of a per-row array of structs.
+
+    ``inline_outer`` plus a NULL filter rather than ``inline``: for a plain
+    generator the optimizer adds a non-empty filter that repeats the whole
+    array expression, which would compute the text statistics twice.
+    """
+    return (df.select(*HISTORY_KEY, F.inline_outer(array_col))
+            .filter(F.col(first_field).isNotNull()))
+
+
 def normalized_requirements(spark: SparkSession, root: str) -> DataFrame:
     """Requirement items rewritten into one normalised text per history row."""
     h = _history(spark, root)
@@ -43,29 +54,29 @@ def _stats(spark, root):
 
 def requirement_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency and first position of each token per history row."""
-    return _stats(spark, root).select(*HISTORY_KEY, F.inline("term_stats"))
+    return _rows(_stats(spark, root), "term_stats", "term")
 
 
 def requirement_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency and first position of each adjacent token pair per row."""
-    return _stats(spark, root).select(*HISTORY_KEY, F.inline("bigram_stats"))
+    return _rows(_stats(spark, root), "bigram_stats", "w1")
 
 
 def top_terms_per_ad(spark: SparkSession, root: str) -> DataFrame:
     """The 30 most frequent tokens per row, ties by first occurrence."""
-    return _stats(spark, root).select(*HISTORY_KEY, F.inline("top_terms")).select(
+    return _rows(_stats(spark, root), "top_terms", "term").select(
         *HISTORY_KEY, "term", "n", "rank")
 
 
 def top_nouns_per_ad(spark: SparkSession, root: str) -> DataFrame:
     """Of each row's 30 most frequent tokens, the nouns (rank kept)."""
-    return _features(spark, root).select(*HISTORY_KEY, F.inline("top_nouns")).select(
+    return _rows(_features(spark, root), "top_nouns", "term").select(
         *HISTORY_KEY, "term", "n", "rank")
 
 
 def top_noun_bigrams_per_ad(spark: SparkSession, root: str) -> DataFrame:
     """Of each row's 30 most frequent pairs, those anchored on a top noun."""
-    return _features(spark, root).select(*HISTORY_KEY, F.inline("top_noun_bigrams")).select(
+    return _rows(_features(spark, root), "top_noun_bigrams", "w1").select(
         *HISTORY_KEY, "w1", "w2", "n", "rank")
 
 
@@ -100,7 +111,7 @@ def role_keywords(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     word_tags = read_table(spark, root, "word_tags")
     rows = ops.add_term_stats(_role_members(spark, root), k)
     members = ops.role_members(rows, HISTORY_KEY)
-    non_nouns = F.array(*[F.lit(w) for w in ops.non_nouns_from(word_tags)]).cast("array<string>")
+    non_nouns = ops.non_nouns_from(word_tags)
     terms = ops.top_per_role(ops.pooled_term_counts(members), k)
     nouns = terms.filter(tx.is_noun(F.col("term"), non_nouns))
     noun_lists = nouns.groupBy("role").agg(F.collect_set("term").alias("_nouns"))
