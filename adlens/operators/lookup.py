@@ -16,7 +16,12 @@ MAX_LOOKUP_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``
+    (an ordinary shuffle join, split by adaptive execution if skewed).
+
+    Used for category vocabularies: joining a hot category through a shuffle
+    would put all of its rows into one task, a broadcast never does.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import slot
-from adlens.operators.lookup import MAX_LOOKUP_ROWS
+from adlens.operators.lookup import MAX_LOOKUP_ROWS, bounded_broadcast
 
 
 def resolve_mapping(category_map: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def memberships(slotted: DataFrame, key: list[str]) -> DataFrame:
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
         F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
         .select("v.*").filter(F.col("category").isNotNull()).distinct())
-    return long.join(vocab, ["kind", "category"], "left_semi")
+    return long.join(bounded_broadcast(vocab), ["kind", "category"], "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import text as tx
-from adlens.operators.lookup import bounded_values
+from adlens.operators.lookup import bounded_broadcast, bounded_values
 from adlens.operators.parallel import spread_for_cpu
 
 
@@ -87,7 +87,8 @@ ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]
 def role_members(slotted: DataFrame, key: Sequence[str]) -> DataFrame:
     """(role, row) pairs: a row belongs to each first-slot role that equals
     any of its three role slots, once per role."""
-    vocab = slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct()
+    vocab = bounded_broadcast(
+        slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct())
     roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
     members = slotted.select("*", F.explode_outer(roles).alias("role")).filter(F.col("role").isNotNull())
     return members.join(vocab, "role", "left_semi")

@@ -68,17 +68,21 @@ def search_next_links(spark: SparkSession, root: str) -> DataFrame:
     return X.next_search_links(_pages(spark, root))
 
 
-def pages_until_watermark(cards: DataFrame, watermarks: DataFrame) -> DataFrame:
+def pages_until_watermark(cards: DataFrame, watermarks: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Per listing group, pages in order up to and including the first whose
     last dated card is older than the group's watermark.
 
-    The running count of earlier stopping pages is a window over each
-    group's pages only (a group has a handful of pages, however many ads).
+    Each page number counts once, as first fetched (among fetches with
+    html); a first fetch without dated cards is skipped.  The running count
+    of earlier stopping pages is a window over each group's pages only (a
+    group has a handful of pages, however many ads).
     """
     group = ["region", "subregion", "sector"]
-    dated = cards.filter(F.col("postdate").isNotNull()).withColumnRenamed("jobsector", "sector")
-    first_fetch = dated.groupBy(*group, "page_no").agg(F.min("fetched_at").alias("_f"))
-    dated = dated.join(first_fetch, group + ["page_no"]).filter(F.col("fetched_at") == F.col("_f"))
+    first = (listing_pages.groupBy(*group, "page_no")
+             .agg(F.min_by("url", F.struct("fetched_at", "url")).alias("url"),
+                  F.min("fetched_at").alias("fetched_at")))
+    dated = (cards.filter(F.col("postdate").isNotNull()).withColumnRenamed("jobsector", "sector")
+             .join(first, group + ["page_no", "url", "fetched_at"], "left_semi"))
     last = dated.groupBy(*group, "page_no").agg(F.max_by("postdate", "pos").alias("last_card_date"))
     pages = last.join(watermarks.select(*group, "watermark"), group, "inner")
     w = Window.partitionBy(*group).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,6 +91,12 @@ def pages_until_watermark(cards: DataFrame, watermarks: DataFrame) -> DataFrame:
     return pages.withColumn("_stops", stops_before).filter(F.col("_stops") == 0).drop("_stops")
 
 
+def listing_fetches(pages_df: DataFrame) -> DataFrame:
+    """(region, subregion, sector, page_no, url, fetched_at) of listing fetches with html."""
+    return (pages_df.filter((F.col("kind") == "listing") & F.col("html").isNotNull())
+            .select("region", "subregion", "sector", "page_no", "url", "fetched_at"))
+
+
 def listing_pages_until_watermark(spark: SparkSession, root: str, run_date=COLLECTION_DAY,
                                   lookback_days: int = 30) -> DataFrame:
     """Listing pages to walk per group, stopping at the group's watermark."""
@@ -95,7 +105,7 @@ def listing_pages_until_watermark(spark: SparkSession, root: str, run_date=COLLE
     index = read_table(spark, root, "ad_index", ["uniqueadid", "region", "subregion", "jobsector"])
     snaps = read_table(spark, root, "ad_snapshots", ["uniqueadid", "downloaddate"])
     wm = group_watermarks(groups, index, snaps, run_date - dt.timedelta(days=lookback_days))
-    out = pages_until_watermark(cards, wm)
+    out = pages_until_watermark(cards, wm, listing_fetches(_pages(spark, root)))
     return out.select("region", "subregion", "sector", "page_no", "last_card_date", "watermark")
 
 

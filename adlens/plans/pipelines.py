@@ -14,7 +14,7 @@ from adlens.operators import extract as X
 from adlens.operators.incremental import due_for_revisit, exclude_finished, table_watermark
 from adlens.operators.maintenance import insert_if_absent
 from adlens.plans.maintenance import archive_and_purge, attach
-from adlens.plans.pages import pages_until_watermark
+from adlens.plans.pages import listing_fetches, pages_until_watermark
 from adlens.operators.incremental import group_watermarks
 from adlens.schemas import KEYS, SCHEMAS
 from adlens.sources.store import TableStore
@@ -129,7 +129,7 @@ def next_fetch_urls(spark: SparkSession, root: str, run_date=RUN_DAY, lookback_d
     groups = cards.select("region", "subregion", F.col("jobsector").alias("sector")).distinct()
     wm = group_watermarks(groups, ad_index.select("uniqueadid", "region", "subregion", "jobsector"),
                           snaps.select("uniqueadid", "downloaddate"), run_date - dt.timedelta(days=lookback_days))
-    walk = pages_until_watermark(cards, wm)
+    walk = pages_until_watermark(cards, wm, listing_fetches(pages))
     urls = X.expand_page_urls(pages)
     first = (pages.filter((F.col("kind") == "listing") & (F.col("page_no") == 1))
              .select(F.col("url").alias("source_url"), "region", "subregion", "sector").distinct())

@@ -29,12 +29,14 @@ WITH p AS (
   SELECT * FROM cards WHERE uniqueadid IS NOT NULL AND postdate IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY uniqueadid, postdate ORDER BY fetched_at, page_no, pos) = 1
 ),
-dated AS (
-  SELECT region, subregion, jobsector AS sector, page_no, fetched_at, pos, postdate FROM cards WHERE postdate IS NOT NULL
+firstfetch AS (
+  SELECT region, subregion, sector, page_no, url, fetched_at FROM p
+  QUALIFY row_number() OVER (PARTITION BY region, subregion, sector, page_no ORDER BY fetched_at, url) = 1
 ), firstpage AS (
-  SELECT * FROM dated
-  WHERE fetched_at = (SELECT min(d2.fetched_at) FROM dated d2 WHERE d2.region = dated.region
-                      AND d2.subregion = dated.subregion AND d2.sector = dated.sector AND d2.page_no = dated.page_no)
+  SELECT c.region, c.subregion, c.jobsector AS sector, c.page_no, c.pos, c.postdate
+  FROM cards c JOIN firstfetch f ON c.region = f.region AND c.subregion = f.subregion AND c.jobsector = f.sector
+   AND c.page_no = f.page_no AND c.url = f.url AND c.fetched_at = f.fetched_at
+  WHERE c.postdate IS NOT NULL
 ), last AS (
   SELECT region, subregion, sector, page_no, arg_max(postdate, pos) AS last_card_date
   FROM firstpage GROUP BY region, subregion, sector, page_no
