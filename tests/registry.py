@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, text
+from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, text, trends
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -61,4 +61,8 @@ JOBS = {
         "search_next_links": pages.search_next_links,
         "listing_pages_until_watermark": pages.listing_pages_until_watermark,
         "ingest_delta_by_group": pages.ingest_delta_by_group,
+        "ad_lifetimes": trends.ad_lifetimes,
+        "job_applicant_growth": trends.job_applicant_growth,
+        "sector_daily_shares": trends.sector_daily_shares,
+        "poster_activity": trends.poster_activity,
 }
