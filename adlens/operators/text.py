@@ -32,10 +32,6 @@ def non_nouns_from(word_tags: DataFrame, noun_tags: Sequence[str] = tx.NOUN_TAGS
     return bounded_values(word_tags.filter(~F.col("tag").isin(list(noun_tags))), "word")
 
 
-def _lit_array(values: Sequence[str]) -> F.Column:
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
-
-
 def add_tokens(df: DataFrame, stopwords: Sequence[str], items: str = "requirements") -> DataFrame:
     """requirements_clean, tokens and n_tokens of each row."""
     df = spread_for_cpu(df)

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators.incremental import (changed_groups, due_for_revisit, exclude_finished,
                                           group_watermarks, recent_regions, table_watermark)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.columns import pack_list, trim_ws, unpack_list
+from adlens.functions.columns import trim_ws, unpack_list
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
                "encoding": "UTF-8"}
