@@ -29,12 +29,17 @@ SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),
                         T.StructField("rows_after", T.LongType())])
 
 
-def _insert(store: TableStore, name: str, rows: DataFrame, order_by) -> tuple[str, int, int, int]:
-    """Insert-if-absent of ``rows`` into table ``name``; returns counts."""
+def _insert(store: TableStore, name: str, rows: DataFrame, order_by,
+            also_in: tuple[str, ...] = ()) -> tuple[str, int, int, int]:
+    """Insert-if-absent of ``rows`` into table ``name`` (keys stored in the
+    ``also_in`` tables count as present too); returns counts."""
     existing = store.read(name)
     before = existing.count()
     cols = [f.name for f in SCHEMAS[name].fields]
-    new = insert_if_absent(existing, rows, KEYS[name], order_by).select(*cols)
+    present = existing.select(*KEYS[name])
+    for other in also_in:
+        present = present.unionByName(store.read(other).select(*KEYS[name]))
+    new = insert_if_absent(present, rows, KEYS[name], order_by).select(*cols)
     store.append(name, new)
     after = store.read(name).count()
     return name, before, after - before, after
@@ -85,12 +90,13 @@ def ad_snapshot_page_insert(spark: SparkSession, root: str, store_root: str | No
 
 def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) -> list[tuple]:
     """New search cards (posted on or after the index watermark) and job
-    pages inserted, then finished ads archived and purged."""
+    pages inserted, then finished ads archived and purged.  A snapshot key
+    already archived is not inserted into the live table again."""
     wm = table_watermark(store.read("job_index"), "postdate", run_date).first()["watermark"]
     cards = X.extract_job_cards(pages).filter(F.col("postdate") >= F.lit(wm))
     details = X.extract_job_details(pages).filter(F.col("uniqueid").isNotNull() & F.col("postdate").isNotNull())
     out = [_insert(store, "job_index", cards, KEYS["job_index"]),
-           _insert(store, "job_snapshots", details, ["fetched_at", "url"])]
+           _insert(store, "job_snapshots", details, ["fetched_at", "url"], also_in=("job_archive",))]
     before = {n: store.read(n).count() for n in ["job_index", "job_snapshots", "job_archive"]}
     archive_and_purge(store, run_date)
     after = {n: store.read(n).count() for n in before}
