@@ -187,16 +187,24 @@ def unpack_list(text: ColumnOrName, sep: str = ">") -> Column:
             .otherwise(F.split(t, re.escape(sep), -1)))
 
 
-def list_count(items: ColumnOrName) -> Column:
-    """Number of items, 0 for NULL."""
-    return F.when(_c(items).isNull(), 0).otherwise(F.size(_c(items))).cast("int")
+def list_count(items: ColumnOrName, compat: bool = False) -> Column:
+    """Number of items, 0 for NULL.  With ``compat`` an empty list counts 1,
+    as its packed text '' splits into one empty item."""
+    n = F.size(_c(items))
+    if compat:
+        n = F.greatest(n, F.lit(1))
+    return F.when(_c(items).isNull(), 0).otherwise(n).cast("int")
 
 
-def slot(items: ColumnOrName, i: int) -> Column:
+def slot(items: ColumnOrName, i: int, compat: bool = False) -> Column:
     """Item ``i`` (0-based) trimmed of whitespace, brackets and quotes; NULL if
-    missing or left empty."""
+    missing or left empty.  With ``compat`` the first slot of an empty list
+    is '' (its packed text splits into one empty item)."""
     item = F.get(_c(items), i)
-    return F.nullif(strip_chars(item, r"\s\[\]\"'"), F.lit(""))
+    out = F.nullif(strip_chars(item, r"\s\[\]\"'"), F.lit(""))
+    if compat and i == 0:
+        out = F.when(F.size(_c(items)) == 0, F.lit("")).otherwise(out)
+    return out
 
 
 def first_slots(items: ColumnOrName, prefix: str, n: int = 3) -> list[Column]:
@@ -220,18 +228,22 @@ def absent(c: ColumnOrName) -> Column:
     return _c(c).isNull() | (_c(c) == "NA")
 
 
-def parse_experience(text: ColumnOrName) -> Column:
+def parse_experience(text: ColumnOrName, compat: bool = False) -> Column:
     """Years asked: struct(min, max).
 
     'a to b years' is (a, b); 'More than a years' (a, 30); 'Less than b years'
-    (0, b); 'a years' (a, a); anything else (0, 30); NULL stays NULL.
+    (0, b); 'a years' (a, a); anything else (0, 30); NULL stays NULL.  With
+    ``compat`` the original one-digit prefix patterns apply, so '5 to 10
+    years' gives (0, 30).
     """
     t = trim_ws(text)
+    d = "[0-9]" if compat else "[0-9]+"
+    end = "" if compat else "$"
     rules = [
-        (r"^([0-9]+) to ([0-9]+) years$", 1, 2),
-        (r"^More than ([0-9]+) years$", 1, None),
-        (r"^Less than ([0-9]+) years$", None, 1),
-        (r"^([0-9]+) years$", 1, 1),
+        (rf"^({d}) to ({d}) years{end}", 1, 2),
+        (rf"^More than ({d}) years{end}", 1, None),
+        (rf"^Less than ({d}) years{end}", None, 1),
+        (rf"^({d}) years{end}", 1, 1),
     ]
     lo = hi = None
     for pattern, gmin, gmax in reversed(rules):
@@ -246,10 +258,12 @@ def parse_experience(text: ColumnOrName) -> Column:
     return F.when(t.isNotNull(), F.struct(lo.alias("min"), hi.alias("max")))
 
 
-def parse_vacancies(text: ColumnOrName) -> Column:
-    """Open positions from 'n open position(s)'; 1 otherwise; NULL stays NULL."""
+def parse_vacancies(text: ColumnOrName, compat: bool = False) -> Column:
+    """Open positions from 'n open position(s)'; 1 otherwise; NULL stays NULL.
+    With ``compat`` the original one-digit prefix pattern applies, so '12
+    open positions' gives 1."""
     t = trim_ws(text)
-    pattern = r"^([0-9]+) open positions?$"
+    pattern = r"^([0-9]) open position" if compat else r"^([0-9]+) open positions?$"
     return (F.when(t.isNull(), F.lit(None).cast("long"))
             .when(t.rlike(pattern), F.regexp_extract(t, pattern, 1).try_cast("long"))
             .otherwise(F.lit(1).cast("long")))

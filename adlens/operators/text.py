@@ -80,12 +80,15 @@ def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int =
 ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]
 
 
-def role_members(slotted: DataFrame, key: Sequence[str]) -> DataFrame:
+def role_members(slotted: DataFrame, key: Sequence[str], compat: bool = False) -> DataFrame:
     """(role, row) pairs: a row belongs to each first-slot role that equals
-    any of its three role slots, once per role."""
+    any of its three role slots, once per role (with ``compat``, once per
+    matching slot, as the original pooling did)."""
     vocab = bounded_broadcast(
         slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct())
-    roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
+    roles = F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull())
+    if not compat:
+        roles = F.array_distinct(roles)
     members = slotted.select("*", F.explode_outer(roles).alias("role")).filter(F.col("role").isNotNull())
     return members.join(vocab, "role", "left_semi")
 
