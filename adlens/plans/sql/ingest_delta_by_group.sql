@@ -1,5 +1,5 @@
 WITH p AS (
-  SELECT url, fetched_at, page_no, region, subregion, sector, html, CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE) AS fday
+  SELECT url, fetched_at, page_no, region, subregion, sector, html, CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE) AS fday
   FROM fetched_pages WHERE kind = 'listing' AND html IS NOT NULL
 ), arr AS (
   SELECT *, regexp_extract_all(html, '<div class="ads__item__info">(.*?)(</div>|$)', 1) AS infos,

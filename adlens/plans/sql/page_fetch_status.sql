@@ -2,7 +2,7 @@ WITH p AS (
   SELECT DISTINCT url, fetched_at, kind, ad_id, job_id, html FROM fetched_pages WHERE kind IN ('ad', 'job')
 )
 SELECT url, fetched_at, kind, CASE WHEN kind = 'ad' THEN ad_id ELSE job_id END AS id,
-  CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE) AS downloaddate,
+  CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE) AS downloaddate,
   CASE WHEN html IS NULL THEN 'NOT FOUND'
        WHEN kind = 'ad' AND NOT regexp_matches(html, '<div class="[^"]*\bofferheadinner\b[^"]*"') THEN 'NOT FOUND'
        WHEN kind = 'job' AND NOT regexp_matches(html, '<div class="[^"]*\bjob-main-card\b[^"]*"') THEN 'NOT FOUND'

@@ -19,9 +19,9 @@ WITH p AS (
     TRY_CAST(replace(regexp_extract(stext, '\(([0-9,]+)\)\s*$', 1), ',', '') AS BIGINT) AS subposts
   FROM items
 )
-SELECT CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE) AS downloaddate, strftime(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR, '%H:%M') AS downloadtime, region,
+SELECT CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE) AS downloaddate, strftime(make_timestamp(epoch_us(fetched_at) + 7200000000), '%H:%M') AS downloadtime, region,
   regexp_replace(lower(region), '\s+(\+ )?', '-', 'g') AS freg, subregion,
   regexp_replace(regexp_replace(lower(subregion), '[\s()+?|''.]', '-', 'g'), '-+', '-', 'g') AS fsubreg,
   totalregposts, subposts
 FROM parsed
-QUALIFY row_number() OVER (PARTITION BY CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE), region, subregion ORDER BY fetched_at, gpos, ipos) = 1
+QUALIFY row_number() OVER (PARTITION BY CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE), region, subregion ORDER BY fetched_at, gpos, ipos) = 1

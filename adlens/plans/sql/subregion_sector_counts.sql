@@ -13,6 +13,6 @@ WITH p AS (
 ), perpage AS (
   SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY url, fetched_at, region, subregion, sector ORDER BY pos DESC) = 1
 )
-SELECT CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE) AS downloaddate, strftime(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR, '%H:%M') AS downloadtime, region, subregion, sector, urlregsector, totalposts
+SELECT CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE) AS downloaddate, strftime(make_timestamp(epoch_us(fetched_at) + 7200000000), '%H:%M') AS downloadtime, region, subregion, sector, urlregsector, totalposts
 FROM perpage
-QUALIFY row_number() OVER (PARTITION BY CAST(CAST(fetched_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE), region, subregion, sector ORDER BY fetched_at, url) = 1
+QUALIFY row_number() OVER (PARTITION BY CAST(make_timestamp(epoch_us(fetched_at) + 7200000000) AS DATE), region, subregion, sector ORDER BY fetched_at, url) = 1

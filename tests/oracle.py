@@ -17,7 +17,8 @@ TABLES = ["region_counts", "sector_counts", "ad_index", "ad_snapshots", "job_ind
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC: the reference SQL must not depend on the session zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         p = Path(root) / f"{t}.parquet"
         if p.exists():

@@ -47,8 +47,7 @@ def test_job_post_time(spark):
 
 
 def test_download_stamp_is_cairo_time(spark):
-    df = spark.createDataFrame([(dt.datetime(2017, 12, 17, 22, 30),)], "t timestamp")
-    # The session runs in UTC, so the literal is a UTC instant.
+    df = spark.createDataFrame([(dt.datetime(2017, 12, 17, 22, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     row = df.select(C.download_date("t").alias("d"), C.download_time("t").alias("h")).first()
     assert (row.d, row.h) == (dt.date(2017, 12, 18), "00:30")
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from adlens.operators import extract as X
 from adlens.schemas import FETCHED_PAGES
 
-FETCHED = dt.datetime(2017, 12, 31, 23, 30)  # 2018-01-01 01:30 in Cairo
+FETCHED = dt.datetime(2017, 12, 31, 23, 30, tzinfo=dt.timezone.utc)  # 2018-01-01 01:30 in Cairo
 
 SITEMAP = ('<html><body><div class="content text">'
            '<div class="bgef pding5_10 marginbott10 margintop20 clr"><a>Red Sea (1,204)</a></div>'

@@ -101,3 +101,9 @@ def test_store_versions(spark):
     assert sorted(r.k for r in store.read("t").collect()) == [2, 3]
     assert sorted(r.k for r in store.read("t", 3).collect()) == [1, 2, 3]
     assert store.versions("t") == [1, 2, 3, 4]
+    for k in range(4, 8):
+        store.append("t", spark.createDataFrame([(k,)], schema))
+    assert store.compact("t", max_folders=10) is None
+    v = store.compact("t", max_folders=2)
+    assert len(store.manifest("t")["folders"]) == 1 and v == store.versions("t")[-1]
+    assert sorted(r.k for r in store.read("t").collect()) == [2, 3, 4, 5, 6, 7]
