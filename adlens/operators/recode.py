@@ -15,21 +15,28 @@ def resolve_mapping(category_map: DataFrame) -> DataFrame:
             .agg(F.max_by("mapped_value", "line_no").alias("mapped_value")))
 
 
-def mapping_literal(resolved: DataFrame, kind: str, max_rows: int = MAX_LOOKUP_ROWS):
-    """The resolved mapping of one kind as a map literal (size checked).
+def mapping_literals(resolved: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> dict:
+    """The resolved mapping as one map literal per kind (size checked, one
+    small collect).
 
     The category file is a fixed list of a few dozen lines, so recoding is a
     per-row map lookup with no join at all.
     """
-    rows = (resolved.filter(F.col("kind") == kind).select("raw_value", "mapped_value")
-            .limit(max_rows + 1).collect())
+    rows = resolved.select("kind", "raw_value", "mapped_value").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"mapping of kind {kind} has more than {max_rows} entries")
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r[0]) for r in rows])
-    vals = F.array(*[F.lit(r[1]) for r in rows])
-    return F.map_from_arrays(keys, vals)
+        raise ValueError(f"category mapping has more than {max_rows} entries")
+    out = {}
+    for kind in sorted({r[0] for r in rows}):
+        pairs = [(r[1], r[2]) for r in rows if r[0] == kind]
+        out[kind] = F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]),
+                                      F.array(*[F.lit(v) for _, v in pairs]))
+    return out
+
+
+def mapping_literal(resolved: DataFrame, kind: str, max_rows: int = MAX_LOOKUP_ROWS):
+    """The resolved mapping of one kind as a map literal (empty if absent)."""
+    return mapping_literals(resolved.filter(F.col("kind") == kind), max_rows).get(
+        kind, F.create_map().cast("map<string,string>"))
 
 
 def recode_items(items, mapping) -> F.Column:

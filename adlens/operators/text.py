@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import text as tx
-from adlens.operators.lookup import bounded_broadcast, bounded_values
+from adlens.operators.lookup import MAX_LOOKUP_ROWS, bounded_broadcast, bounded_values
 from adlens.operators.parallel import spread_for_cpu
 
 
@@ -67,11 +67,23 @@ def add_skill_scores(df: DataFrame) -> DataFrame:
         F.col("_noun_terms"), F.col("top_noun_bigrams"), tx.SOFT_SKILL_WORDS, tx.SOFT_SKILL_PAIRS))
 
 
+def lexicon_sets(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORDS,
+                 noun_tags: Sequence[str] = tx.NOUN_TAGS, max_rows: int = MAX_LOOKUP_ROWS):
+    """(stop words, non-noun words) from the lexicon in one small, size-checked collect."""
+    rows = word_tags.select("word", "tag").limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"word lexicon has more than {max_rows} entries")
+    stop = sorted({w for w, t in rows if t == "STOP" and w is not None} | set(extra))
+    non_nouns = sorted({w for w, t in rows if w is not None and t not in set(noun_tags)})
+    return stop, non_nouns
+
+
 def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int = 30) -> DataFrame:
     """Every per-row text statistic in one pass over the history."""
-    df = add_tokens(history, stopwords_from(word_tags))
+    stop, non_nouns = lexicon_sets(word_tags)
+    df = add_tokens(history, stop)
     df = add_term_stats(df, k)
-    df = add_top_nouns(df, non_nouns_from(word_tags))
+    df = add_top_nouns(df, non_nouns)
     return add_skill_scores(df)
 
 

@@ -11,7 +11,7 @@ from adlens.functions.columns import (days_posted, list_count, parse_experience,
 from adlens.functions.flags import CAREER_RULES, category_flags, job_text_flags
 from adlens.operators import text as tops
 from adlens.operators.lookup import MAX_LOOKUP_ROWS
-from adlens.operators.recode import mapping_literal, recode_items, resolve_mapping, slot_columns
+from adlens.operators.recode import mapping_literals, recode_items, resolve_mapping, slot_columns
 from adlens.operators.regression import fit_ols
 from adlens.plans.jobboard import location_columns
 from adlens.schemas import HISTORY_KEY
@@ -30,20 +30,29 @@ def dummy_columns(df: DataFrame, kind: str, vocabulary: list[str]) -> list:
             .alias(f"{kind}_{_safe(v)}") for v in vocabulary]
 
 
-def first_slot_vocabulary(df: DataFrame, kind: str, max_values: int = MAX_LOOKUP_ROWS) -> list[str]:
-    """Sorted distinct non-NULL first-slot categories (bounded: categories, not rows)."""
-    rows = df.select(f"{kind}1").filter(F.col(f"{kind}1").isNotNull()).distinct().limit(max_values + 1).collect()
+def first_slot_vocabularies(df: DataFrame, max_values: int = MAX_LOOKUP_ROWS) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL first-slot categories per kind, in one small
+    collect (bounded: categories, not rows)."""
+    firsts = df.select(F.explode(F.array(
+        F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
+        F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
+    rows = (firsts.select("v.*").filter(F.col("category").isNotNull()).distinct()
+            .limit(max_values + 1).collect())
     if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} {kind} categories")
-    return sorted(r[0] for r in rows)
+        raise ValueError(f"more than {max_values} first-slot categories")
+    out: dict[str, list[str]] = {}
+    for kind, cat in rows:
+        out.setdefault(kind, []).append(cat)
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def job_features(history: DataFrame, category_map: DataFrame, word_tags: DataFrame) -> DataFrame:
     """One row per history row: the label, ad, candidate, place and text
     features, skill scores, recoded first slots and multi-hot dummies."""
-    resolved = resolve_mapping(category_map)
-    h = history.withColumn("roles", recode_items(F.col("roles"), mapping_literal(resolved, "role")))
-    h = h.withColumn("industries", recode_items(F.col("industries"), mapping_literal(resolved, "industry")))
+    maps = mapping_literals(resolve_mapping(category_map))
+    empty = F.create_map().cast("map<string,string>")
+    h = history.withColumn("roles", recode_items(F.col("roles"), maps.get("role", empty)))
+    h = h.withColumn("industries", recode_items(F.col("industries"), maps.get("industry", empty)))
     h = slot_columns(h)
     h = tops.requirement_text_features(h, word_tags)
     exp = parse_experience("experience_needed")
@@ -57,8 +66,8 @@ def job_features(history: DataFrame, category_map: DataFrame, word_tags: DataFra
         *location_columns(),
         "role1", "role2", "role3", "industry1", "industry2", "industry3",
         "hard_skills", "soft_skills")
-    roles = first_slot_vocabulary(base, "role")
-    industries = first_slot_vocabulary(base, "industry")
+    vocab = first_slot_vocabularies(base)
+    roles, industries = vocab.get("role", []), vocab.get("industry", [])
     return base.select("*", *dummy_columns(base, "role", roles), *dummy_columns(base, "industry", industries))
 
 

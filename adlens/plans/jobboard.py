@@ -10,7 +10,7 @@ from adlens.functions.columns import (assign_place, days_posted, flag, list_coun
                                       normalize_address, pack_list, parse_experience,
                                       parse_vacancies, MAIN_CITIES)
 from adlens.functions.flags import job_text_flags as job_flag_columns
-from adlens.operators.recode import (mapping_literal, memberships, recode_items,
+from adlens.operators.recode import (mapping_literals, memberships, recode_items,
                                      resolve_mapping, slot_columns)
 from adlens.operators.reports import non_null_counts, summary_stats
 from adlens.schemas import HISTORY_KEY
@@ -91,8 +91,9 @@ def category_map_resolve(spark: SparkSession, root: str) -> DataFrame:
 def job_category_recode(spark: SparkSession, root: str) -> DataFrame:
     """Roles and industries recoded into broad classes; unmapped values pass."""
     resolved = resolve_mapping(read_table(spark, root, "category_map"))
-    roles_map = mapping_literal(resolved, "role")
-    ind_map = mapping_literal(resolved, "industry")
+    maps = mapping_literals(resolved)
+    empty = F.create_map().cast("map<string,string>")
+    roles_map, ind_map = maps.get("role", empty), maps.get("industry", empty)
     h = read_history(spark, root, ["uniqueid", "postdate", "downloaddate", "roles", "industries"])
     return h.select(*HISTORY_KEY, recode_items(F.col("roles"), roles_map).alias("roles_mapped"),
                     recode_items(F.col("industries"), ind_map).alias("industries_mapped"))

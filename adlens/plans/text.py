@@ -85,10 +85,11 @@ def job_skill_scores(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root).select(*HISTORY_KEY, "hard_skills", "soft_skills")
 
 
-def _role_members(spark, root):
+def _role_members(spark, root, stop=None):
     h = read_history(spark, root, REQ_COLUMNS + ["roles"])
-    words = ops.stopwords_from(read_table(spark, root, "word_tags"))
-    return ops.add_tokens(slot_columns(h), words)
+    if stop is None:
+        stop = ops.stopwords_from(read_table(spark, root, "word_tags"))
+    return ops.add_tokens(slot_columns(h), stop)
 
 
 def role_term_weights(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -109,9 +110,9 @@ def role_keywords(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     'bigram' holds a pair anchored on one of the role's top nouns.
     """
     word_tags = read_table(spark, root, "word_tags")
-    rows = ops.add_term_stats(_role_members(spark, root), k)
+    stop, non_nouns = ops.lexicon_sets(word_tags)
+    rows = ops.add_term_stats(_role_members(spark, root, stop), k)
     members = ops.role_members(rows, HISTORY_KEY)
-    non_nouns = ops.non_nouns_from(word_tags)
     terms = ops.top_per_role(ops.pooled_term_counts(members), k)
     nouns = terms.filter(tx.is_noun(F.col("term"), non_nouns))
     noun_lists = nouns.groupBy("role").agg(F.collect_set("term").alias("_nouns"))
