@@ -66,11 +66,61 @@ def classifieds_update(store: TableStore, pages: DataFrame) -> list[tuple]:
     ]
 
 
-def classifieds_daily_update(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """One classifieds collection day over the fetched pages; returns rows
-    before, added and after for each of the four tables."""
+RUN_REPORT = ["record", "table_name", "rows_before", "rows_added", "rows_after", "source", "id", "url"]
+
+
+def _report(spark, summary_rows, urls: DataFrame) -> DataFrame:
+    """The run's table counts ('table' records) followed by the URLs due
+    next ('next_url' records), in one frame."""
+    counts = _summary(spark, summary_rows).select(
+        F.lit("table").alias("record"), "*", F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("url"))
+    nxt = urls.select(F.lit("next_url").alias("record"), F.lit(None).cast("string").alias("table_name"),
+                      *[F.lit(None).cast("long").alias(c) for c in ["rows_before", "rows_added", "rows_after"]],
+                      "source", "id", "url")
+    return counts.unionByName(nxt).select(*RUN_REPORT)
+
+
+def classifieds_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date,
+                          lookback_days: int = 30) -> DataFrame:
+    """Ads due for their weekly revisit on ``next_day`` (without closed or
+    too old ads) and the listing pages to walk down to each group's
+    watermark, from the updated tables."""
+    index = store.read("ad_index")
+    snaps = store.read("ad_snapshots")
+    ads = exclude_finished(due_for_revisit(index, next_day, weeks=15), snaps, next_day)
+    ads = ads.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
+                     F.concat(F.lit(AD_URL_BASE), F.regexp_replace("urllinkshort", "^/?ad/", "")).alias("url"))
+    return ads.unionByName(listing_walk(pages, index, snaps, next_day, lookback_days)).distinct()
+
+
+def listing_walk(pages: DataFrame, index: DataFrame, snaps: DataFrame, run_date: dt.date,
+                 lookback_days: int = 30) -> DataFrame:
+    """Listing page URLs to fetch: each group's result pages down to its watermark."""
+    cards = X.listing_cards(pages)
+    groups = cards.select("region", "subregion", F.col("jobsector").alias("sector")).distinct()
+    wm = group_watermarks(groups, index.select("uniqueadid", "region", "subregion", "jobsector"),
+                          snaps.select("uniqueadid", "downloaddate"), run_date - dt.timedelta(days=lookback_days))
+    walk = pages_until_watermark(cards, wm, listing_fetches(pages))
+    urls = X.expand_page_urls(pages)
+    first = (pages.filter((F.col("kind") == "listing") & (F.col("page_no") == 1))
+             .select(F.col("url").alias("source_url"), "region", "subregion", "sector").distinct())
+    return (urls.join(first, "source_url")
+            .join(walk.select("region", "subregion", "sector", "page_no"),
+                  ["region", "subregion", "sector", "page_no"], "left_semi")
+            .select(F.lit("listing_page").alias("source"), F.col("page_no").cast("long").alias("id"), "url"))
+
+
+def classifieds_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
+                             store_root: str | None = None) -> DataFrame:
+    """One classifieds collection day over the fetched pages: rows before,
+    added and after for each of the four tables, then the URLs due the
+    next day."""
     store = attach(spark, root, ["region_counts", "sector_counts", "ad_index", "ad_snapshots"], store_root)
-    return _summary(spark, classifieds_update(store, read_table(spark, root, "fetched_pages")))
+    pages = read_table(spark, root, "fetched_pages")
+    counts = classifieds_update(store, pages)
+    urls = classifieds_next_urls(store, pages, run_date + dt.timedelta(days=1))
+    return _report(spark, counts, urls)
 
 
 def ad_snapshot_page_insert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -109,20 +159,33 @@ def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) ->
     return out
 
 
+def job_board_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date) -> DataFrame:
+    """Job ads due for their weekly revisit on ``next_day`` from the updated
+    (purged) index, and the next search pages linked from today's pages."""
+    jobs = due_for_revisit(store.read("job_index"), next_day, weeks=8)
+    jobs = jobs.select(F.lit("job_revisit").alias("source"), F.col("uniqueid").alias("id"),
+                       F.col("urls").alias("url"))
+    nxt = (X.next_search_links(pages).filter(F.col("next_url").isNotNull())
+           .select(F.lit("search_page").alias("source"), F.col("page_no").cast("long").alias("id"),
+                   F.col("next_url").alias("url")))
+    return jobs.unionByName(nxt).distinct()
+
+
 def job_board_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
                            store_root: str | None = None) -> DataFrame:
-    """One job-board collection day; returns rows before, added (negative
-    for purges) and after for each step."""
+    """One job-board collection day: rows before, added (negative for
+    purges) and after for each step, then the URLs due the next day."""
     store = attach(spark, root, ["job_index", "job_snapshots", "job_archive"], store_root)
-    return _summary(spark, job_board_update(store, read_table(spark, root, "fetched_pages"), run_date))
+    pages = read_table(spark, root, "fetched_pages")
+    counts = job_board_update(store, pages, run_date)
+    return _report(spark, counts, job_board_next_urls(store, pages, run_date + dt.timedelta(days=1)))
 
 
 def next_fetch_urls(spark: SparkSession, root: str, run_date=RUN_DAY, lookback_days: int = 30) -> DataFrame:
     """URLs the outside fetcher must get next: ads due for their weekly
     revisit, job ads due for theirs, and listing pages to walk down to each
     group's watermark.  Rows are (source, id, url)."""
-    ad_index = read_table(spark, root, "ad_index", ["uniqueadid", "postdate", "urllinkshort", "region",
-                                                    "subregion", "jobsector"])
+    ad_index = read_table(spark, root, "ad_index")
     snaps = read_table(spark, root, "ad_snapshots", ["uniqueadid", "postdate", "adstatus", "downloaddate"])
     ads = exclude_finished(due_for_revisit(ad_index, run_date, weeks=15), snaps, run_date)
     ads = ads.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
@@ -131,15 +194,5 @@ def next_fetch_urls(spark: SparkSession, root: str, run_date=RUN_DAY, lookback_d
                            run_date, weeks=8)
     jobs = jobs.select(F.lit("job_revisit").alias("source"), F.col("uniqueid").alias("id"), F.col("urls").alias("url"))
     pages = read_table(spark, root, "fetched_pages")
-    cards = X.listing_cards(pages)
-    groups = cards.select("region", "subregion", F.col("jobsector").alias("sector")).distinct()
-    wm = group_watermarks(groups, ad_index.select("uniqueadid", "region", "subregion", "jobsector"),
-                          snaps.select("uniqueadid", "downloaddate"), run_date - dt.timedelta(days=lookback_days))
-    walk = pages_until_watermark(cards, wm, listing_fetches(pages))
-    urls = X.expand_page_urls(pages)
-    first = (pages.filter((F.col("kind") == "listing") & (F.col("page_no") == 1))
-             .select(F.col("url").alias("source_url"), "region", "subregion", "sector").distinct())
-    listing = (urls.join(first, "source_url").join(walk.select("region", "subregion", "sector", "page_no"),
-                                                   ["region", "subregion", "sector", "page_no"], "left_semi")
-               .select(F.lit("listing_page").alias("source"), F.col("page_no").cast("long").alias("id"), "url"))
+    listing = listing_walk(pages, ad_index, snaps, run_date, lookback_days)
     return ads.unionByName(jobs).unionByName(listing).distinct()

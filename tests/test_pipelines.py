@@ -5,7 +5,7 @@ import tempfile
 
 from adlens.operators.maintenance import archive_finished
 from adlens.plans.maintenance import archive_and_purge, attach
-from adlens.plans.pipelines import classifieds_update, job_board_update
+from adlens.plans.pipelines import classifieds_update, job_board_next_urls, job_board_update
 from adlens.schemas import JOB_KEY
 from adlens.sources.tables import read_table
 
@@ -30,6 +30,8 @@ def test_job_day_twice_adds_nothing(spark, sf001):
     job_board_update(store, pages, RUN)
     second = job_board_update(store, pages, RUN)
     assert [added for _, _, added, _ in second] == [0, 0, 0, 0, 0]
+    urls = job_board_next_urls(store, pages, RUN + dt.timedelta(days=1)).collect()
+    assert all(r.url for r in urls)
     live_ids = {r.uniqueid for r in store.read("job_snapshots").select("uniqueid").distinct().collect()}
     archived = {r.uniqueid for r in store.read("job_archive").select("uniqueid").distinct().collect()}
     assert not live_ids & archived
