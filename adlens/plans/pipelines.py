@@ -130,11 +130,9 @@ def ad_snapshot_page_insert(spark: SparkSession, root: str, store_root: str | No
     details = X.extract_ad_details(read_table(spark, root, "fetched_pages"))
     details = details.filter(F.col("uniqueadid").isNotNull() & F.col("postdate").isNotNull())
     cols = [f.name for f in SCHEMAS["ad_snapshots"].fields]
-    new = insert_if_absent(store.read("ad_snapshots"), details, KEYS["ad_snapshots"], ["fetched_at", "url"])
-    path = f"{store.root}/_inserted"
-    new.select(*cols).write.mode("errorifexists").parquet(path)
-    inserted = spark.read.schema(SCHEMAS["ad_snapshots"]).parquet(path)
-    store.append("ad_snapshots", inserted)
+    new = insert_if_absent(store.read("ad_snapshots"), details, KEYS["ad_snapshots"], ["fetched_at", "url"],
+                           prune_on="downloaddate")
+    _, inserted = store.append_returning("ad_snapshots", new.select(*cols))
     return inserted
 
 

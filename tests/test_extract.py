@@ -140,3 +140,20 @@ def test_search_cards_and_next_link(spark):
     got = X.extract_job_cards(df).collect()
     assert [(r.uniqueid, r.urls, r.postdate) for r in got] == [(55, "https://j/jobs/p/55-x", dt.date(2018, 1, 1))]
     assert X.next_search_links(df).first().next_url == "https://j/search?start=1"
+
+
+def test_selector_helper_survives_messy_pages(sf001):
+    import pyarrow.parquet as pq
+
+    from adlens.functions.html import parse
+    from adlens.operators import pages as P
+
+    html = [h for h in pq.read_table(f"{sf001}/pages.parquet", columns=["html"]).column("html").to_pylist() if h]
+    assert html
+    for h in html:
+        root = parse(h)
+        assert isinstance(root.text(), str)
+        for parser in (P.sitemap, P.subregion, P.listing, P.search, P.ad_page, P.job_page):
+            assert isinstance(parser(h), list)
+        for half in (h[: len(h) // 2], h[: len(h) // 3]):
+            parse(half).find_all("div")
