@@ -36,7 +36,7 @@ def add_tokens(df: DataFrame, stopwords: Sequence[str], items: str = "requiremen
     """requirements_clean, tokens and n_tokens of each row."""
     df = spread_for_cpu(df)
     df = df.withColumn("requirements_clean", tx.normalized_requirements(F.col(items)))
-    df = df.withColumn("tokens", tx.content_tokens(F.col("requirements_clean"), stopwords))
+    df = df.withColumn("tokens", tx.content_tokens(F.col("requirements_clean"), stopwords).cast("array<string>"))
     return df.withColumn("n_tokens", F.coalesce(F.size("tokens"), F.lit(0)).cast("int"))
 
 
