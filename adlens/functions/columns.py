@@ -233,7 +233,7 @@ def parse_experience(text: ColumnOrName, compat: bool = False) -> Column:
 
     'a to b years' is (a, b); 'More than a years' (a, 30); 'Less than b years'
     (0, b); 'a years' (a, a); anything else (0, 30); NULL stays NULL.  With
-    ``compat`` the original one-digit prefix patterns apply, so '5 to 10
+    ``compat`` one-digit prefix patterns apply, so '5 to 10
     years' gives (0, 30).
     """
     t = trim_ws(text)
@@ -260,7 +260,7 @@ def parse_experience(text: ColumnOrName, compat: bool = False) -> Column:
 
 def parse_vacancies(text: ColumnOrName, compat: bool = False) -> Column:
     """Open positions from 'n open position(s)'; 1 otherwise; NULL stays NULL.
-    With ``compat`` the original one-digit prefix pattern applies, so '12
+    With ``compat`` a one-digit prefix pattern applies, so '12
     open positions' gives 1."""
     t = trim_ws(text)
     pattern = r"^([0-9]) open position" if compat else r"^([0-9]+) open positions?$"

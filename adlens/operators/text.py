@@ -95,7 +95,7 @@ ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]
 def role_members(slotted: DataFrame, key: Sequence[str], compat: bool = False) -> DataFrame:
     """(role, row) pairs: a row belongs to each first-slot role that equals
     any of its three role slots, once per role (with ``compat``, once per
-    matching slot, as the original pooling did)."""
+    matching slot)."""
     vocab = bounded_broadcast(
         slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct())
     roles = F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull())

@@ -88,7 +88,7 @@ BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "
 
 
 def baseline(features: DataFrame, kind: str, prefix_cols: list[str]) -> str | None:
-    """The reference category of a kind: its most frequent first slot
+    """The baseline category of a kind: its most frequent first slot
     (ties by name), whose dummy is left out of the design."""
     top = (features.filter(F.col(f"{kind}1").isNotNull()).groupBy(f"{kind}1").count()
            .orderBy(F.desc("count"), F.asc(f"{kind}1")).first())
