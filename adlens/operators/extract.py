@@ -17,10 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from adlens.functions import columns as C
+from adlens.functions import html as _html
 from adlens.operators import pages
 from adlens.operators.parallel import spread_for_cpu
 
+# The page parsers travel with the UDFs by value, so executors can run them
+# without the package being installed or shipped separately.
+cloudpickle.register_pickle_by_value(_html)
+cloudpickle.register_pickle_by_value(pages)
+
 S = T.StringType()
 
 

@@ -157,3 +157,26 @@ def test_selector_helper_survives_messy_pages(sf001):
             assert isinstance(parser(h), list)
         for half in (h[: len(h) // 2], h[: len(h) // 3]):
             parse(half).find_all("div")
+
+
+def test_page_parsers_travel_by_value(tmp_path):
+    """Executors need not have the package: the pickled parser UDF runs in a
+    fresh interpreter that cannot import it."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from adlens.operators import extract
+
+    blob = tmp_path / "udf.pkl"
+    blob.write_bytes(cloudpickle.dumps(extract.LISTING.func))
+    code = ("import sys, pandas as pd; from pyspark import cloudpickle\n"
+            "sys.path = [p for p in sys.path if 'repo' not in p]\n"
+            "f = cloudpickle.loads(open(sys.argv[1], 'rb').read())\n"
+            "out = f(pd.Series([sys.argv[2]]))\n"
+            "print(out[0][0]['date_text'])\n")
+    res = subprocess.run([sys.executable, "-c", code, str(blob), LISTING], cwd=tmp_path,
+                         capture_output=True, text=True, timeout=120)
+    assert res.returncode == 0, res.stderr[-2000:]
+    assert res.stdout.strip() == "Today"
