@@ -33,6 +33,24 @@ def collapse_ws(c: ColumnOrName) -> Column:
     return trim_ws(F.regexp_replace(_c(c), r"(?U)\s+", " "))
 
 
+def clean_field_text(c: ColumnOrName, style: str) -> Column:
+    """Text cleaning by field kind.
+
+    'body': carriage returns become spaces and line feeds become '>' (the
+    stored line separator).  'attribute': whitespace runs, line breaks
+    included, collapse to one space and the ends are trimmed.  'item':
+    lower case, surrounding whitespace and dots trimmed, ';' removed.
+    """
+    t = _c(c)
+    if style == "body":
+        return F.regexp_replace(F.regexp_replace(t, "\r", " "), "\n", ">")
+    if style == "attribute":
+        return collapse_ws(t)
+    if style == "item":
+        return F.regexp_replace(F.regexp_replace(F.lower(t), ";", ""), r"(?U)^[\s.]+|[\s.]+$", "")
+    raise ValueError(f"unknown style {style}")
+
+
 # -- slugs and counts ------------------------------------------------------------
 
 def slugify_region(name: ColumnOrName) -> Column:

@@ -274,7 +274,7 @@ def extract_ad_details(pages_df: DataFrame) -> DataFrame:
     open_ = found & (r["has_header"] == "1")
     status = F.when(~found, "NOT FOUND").when(open_, "OPEN").otherwise("CLOSED")
     posted = C.ad_posted_at(r["header"])
-    body = F.regexp_replace(F.regexp_replace(r["body"], "\r", " "), "\n", ">")
+    body = C.clean_field_text(r["body"], "body")
     pairs = r["attrs"]
     comp_attr = attribute(pairs, "Compensation")
     pay = F.coalesce(C.parse_number(r["price"]), C.parse_number(comp_attr))

@@ -35,12 +35,16 @@ def pack_arrays(df: DataFrame, sep: str = ">") -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str | None = None) -> str:
-    """Write ``df`` with a header; arrays are packed first.  Returns the path.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str | None = None,
+              run_date: dt.date | None = None) -> str:
+    """Write ``df`` with a header; arrays are packed first.  With ``run_date``
+    the output folder name is stamped '<path>_MMddyyyy'.  Returns the path.
 
     Each task writes its own part file, so the export scales with the data;
     text with quotes, commas, line breaks or non-Latin script is quoted.
     """
+    if run_date is not None:
+        path = f"{path.rstrip('/')}_{stamp(run_date)}"
     w = pack_arrays(df).write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k != "multiLine":

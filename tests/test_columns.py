@@ -105,3 +105,9 @@ def test_compat_modes(spark):
     df = spark.createDataFrame([([],)], "v array<string>")
     row = df.select(C.list_count("v", compat=True).alias("n"), C.slot("v", 0, compat=True).alias("s")).first()
     assert (row.n, row.s) == (1, "")
+
+
+def test_clean_field_text(spark):
+    assert one(spark, C.clean_field_text("v", "body"), "line one\r\nline two") == "line one >line two"
+    assert one(spark, C.clean_field_text("v", "attribute"), "  Full\n  time ") == "Full time"
+    assert one(spark, C.clean_field_text("v", "item"), " Teamwork; skills. ") == "teamwork skills"
