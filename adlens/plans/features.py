@@ -77,7 +77,19 @@ def _inputs(spark, root):
 
 
 def job_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Regression-ready features, one row per live or archived snapshot."""
+    """Regression-ready features, one row per live or archived snapshot.
+
+    Columns: the history key (tier, uniqueid, postdate, downloaddate);
+    num_applicants (the label); days_posted; the text flags
+    (no_company_identity, fulltime, parttime, contract, min_bachelors,
+    gender_female, gender_male, some_travel, language_english,
+    language_arabic, requirement_bachelor); career_manager, career_entry;
+    experience_min/max; open_positions; requirements_num; address, place and
+    the cairo/giza/alexandria/other_region flags; role1..3 and industry1..3
+    after recoding through the category map; hard_skills, soft_skills; and
+    one 0/1 column role_<category> / industry_<category> per first-slot
+    category, set when any of the three slots names it.
+    """
     return job_features(*_inputs(spark, root))
 
 

@@ -39,7 +39,12 @@ def ad_page_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_page_details(spark: SparkSession, root: str) -> DataFrame:
-    """Ad pages to ad snapshot rows with a page status."""
+    """Ad pages to ad snapshot rows with a page status: url, fetched_at and
+    the 21 snapshot columns (download date and time in Cairo time, ad id and
+    post date from the request, post time and views from the header, title,
+    four attributes, pay from the price label or the attribute, description
+    with lines joined by '>', language, poster, join month and year, email
+    and phone flags, and adstatus OPEN / CLOSED / NOT FOUND)."""
     return X.extract_ad_details(_pages(spark, root))
 
 
@@ -49,7 +54,10 @@ def job_search_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_page_details(spark: SparkSession, root: str) -> DataFrame:
-    """Job pages to live snapshot rows with a page status."""
+    """Job pages to live snapshot rows with a page status: url, fetched_at
+    and the 27 snapshot columns; counters default to 0, absent attributes
+    are 'NA', lists are arrays, and a page without its main card is a
+    NOT FOUND stub holding only keys, download stamp and status."""
     return X.extract_job_details(_pages(spark, root))
 
 
