@@ -349,7 +349,7 @@ def extract_job_details(pages_df: DataFrame) -> DataFrame:
         na(r["jobtitle"]).alias("jobtitle"), na(r["company"]).alias("company"),
         na(r["location"]).alias("location"),
         F.when(found, _counter(r["applicants"])).alias("num_applicants"),
-        F.when(found, C.parse_vacancies(r["vacancies"]).cast("long")).alias("num_vacancies"),
+        F.when(found, _counter(r["vacancies"])).alias("num_vacancies"),
         F.when(found, _counter(r["seen"])).alias("num_seen"),
         F.when(found, _counter(r["shortlisted"])).alias("num_shortlisted"),
         F.when(found, _counter(r["rejected"])).alias("num_rejected"),
