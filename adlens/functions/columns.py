@@ -230,13 +230,14 @@ def first_slots(items: ColumnOrName, prefix: str, n: int = 3) -> list[Column]:
 
 
 def normalize_salary(text: ColumnOrName) -> Column:
-    """A list of the comma-separated items when one of them is 'Negotiable',
-    else one item with the thousands commas removed."""
+    """A list of the comma-separated items (kept as written, leading spaces
+    included) when one of them is exactly 'Negotiable'; otherwise one item
+    with the thousands commas removed."""
     t = _c(text)
-    items = F.transform(F.split(t, ","), lambda x: trim_ws(x))
+    items = F.split(t, ",")
     return (F.when(t.isNull(), F.lit(None).cast("array<string>"))
             .when(F.array_contains(items, "Negotiable"), items)
-            .otherwise(F.array(trim_ws(F.regexp_replace(t, ",", "")))))
+            .otherwise(F.array(F.regexp_replace(t, ",", ""))))
 
 
 # -- job attributes ----------------------------------------------------------------------

@@ -360,8 +360,8 @@ def extract_job_details(pages_df: DataFrame) -> DataFrame:
         na(attribute(attrs, "education_level")).alias("education_level"),
         na(attribute(attrs, "gender")).alias("gender"),
         na(attribute(attrs, "travel_frequency")).alias("travel_frequency"),
-        F.when(found & languages.isNotNull(),
-               F.transform(F.split(languages, ","), lambda x: C.trim_ws(x))).alias("languages"),
+        # Language items are stored as written after splitting on commas.
+        F.when(found & languages.isNotNull(), F.split(languages, ",")).alias("languages"),
         F.when(found, F.coalesce(r["vacancies"], F.lit("NA"))).alias("vacancies"),
         F.when(found, r["roles"]).alias("roles"),
         F.when(found, r["keywords"]).alias("keywords"),

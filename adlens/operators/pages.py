@@ -194,7 +194,8 @@ def job_page(html: str) -> list[dict]:
     rec["roles"] = [a.text().strip() for a in roles_box.find_all("a")] if roles_box else None
     req = root.find("div", ["job-requirements"])
     meta = req.find("meta") if req is not None else None
-    rec["keywords"] = meta.get("content", "").split(", ") if meta is not None and meta.get("content") else None
+    content = meta.get("content", "") if meta is not None else None
+    rec["keywords"] = (content.split(", ") if content else []) if meta is not None else None
     rec["requirements"] = [li.text() for li in req.find_all("li")] if req is not None else None
     ind = root.find("div", ["industries", "labels-wrapper"])
     rec["industries"] = [a.text().strip() for a in ind.find_all("a")] if ind is not None else None

@@ -131,7 +131,7 @@ def test_job_page(spark):
     r = X.extract_job_details(df).first()
     assert (r.stat, r.num_applicants, r.num_seen, r.num_shortlisted, r.num_vacancies) == ("CLOSED", 1474, 10, 0, 3)
     assert (r.postdate, r.posttime, r.career_level, r.job_type) == (dt.date(2017, 11, 13), "22:15", "Student", "NA")
-    assert r.salary == ["Negotiable", "plus bonus"] and r.languages == ["English", "Arabic"]
+    assert r.salary == ["Negotiable", " plus bonus"] and r.languages == ["English", " Arabic"]
     assert r.keywords == ["a", "b"] and r.requirements == ["One", "Two"] and r.roles is None
 
 
