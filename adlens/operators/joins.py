@@ -1,0 +1,52 @@
+"""A lookup join that splits hot keys off to a broadcast.
+
+When many rows share one key (the same description posted on thousands of
+ads, say), a shuffle join sends all of them to one task.  Keys carried by at
+least ``hot_rows`` rows are few by construction (at most rows / hot_rows);
+their lookup rows are broadcast after a size check and joined without a
+shuffle, while the remaining keys take the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adlens.operators.lookup import MAX_LOOKUP_ROWS
+
+HOT_ROWS = 1_000_000
+
+
+def hot_keys(left: DataFrame, key: str, hot_rows: int = HOT_ROWS,
+             max_keys: int = MAX_LOOKUP_ROWS) -> list:
+    """Values of ``key`` carried by at least ``hot_rows`` rows of ``left``
+    (one partial-aggregate pass; raises if there are more than ``max_keys``)."""
+    rows = (left.groupBy(key).count().filter(F.col("count") >= hot_rows)
+            .select(key).limit(max_keys + 1).collect())
+    if len(rows) > max_keys:
+        raise ValueError(f"more than {max_keys} keys with {hot_rows} or more rows")
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def split_lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                      extra: Column | None = None, how: str = "left",
+                      hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``left`` joined to ``right`` on ``left_key == right_key`` (and
+    ``extra``), with hot keys answered by a broadcast of their few right rows.
+
+    ``right`` must hold at most one row per key.  ``how`` is 'left',
+    'left_anti' or 'inner'.
+    """
+    hot = hot_keys(left, left_key, hot_rows)
+    def cond_of(lft: DataFrame, rgt: DataFrame) -> Column:
+        cond = lft[left_key] == rgt[right_key]
+        return cond & extra if extra is not None else cond
+    if not hot:
+        return left.join(right, cond_of(left, right), how)
+    is_hot = F.col(left_key).isin(hot)
+    left_hot, left_cold = left.filter(is_hot), left.filter(~is_hot | F.col(left_key).isNull())
+    right_hot = right.filter(F.col(right_key).isin(hot))
+    joined_hot = left_hot.join(F.broadcast(right_hot), cond_of(left_hot, right_hot), how)
+    joined_cold = left_cold.join(right, cond_of(left_cold, right), how)
+    return joined_hot.unionByName(joined_cold)
+
