@@ -79,3 +79,20 @@ def poster_activity(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("jobsector").alias("sectors"),
         F.min("downloaddate").alias("first_seen"),
         F.max("downloaddate").alias("last_seen"))
+
+
+def regional_vacancy_share(spark: SparkSession, root: str, seekers: str = "Jobs Wanted") -> DataFrame:
+    """Per download date and region: job-sector ads offering work (every
+    sector but the job-seekers one), ads of people seeking work, all ads of
+    the region (its total, read once, never summed over its subregions) and
+    the share of all ads that offer work.  Both count tables aggregate
+    partially before their shuffles; the join is on (date, region)."""
+    sc = read_table(spark, root, "sector_counts", ["downloaddate", "region", "sector", "totalposts"])
+    jobs = sc.groupBy("downloaddate", "region").agg(
+        F.sum(F.when(~F.col("sector").eqNullSafe(seekers), F.col("totalposts"))).alias("vacancy_ads"),
+        F.sum(F.when(F.col("sector") == seekers, F.col("totalposts"))).alias("seeker_ads"))
+    rc = read_table(spark, root, "region_counts", ["downloaddate", "region", "totalregposts"])
+    totals = rc.groupBy("downloaddate", "region").agg(F.max("totalregposts").alias("region_ads"))
+    out = jobs.join(totals, ["downloaddate", "region"], "left")
+    return out.select("downloaddate", "region", "vacancy_ads", "seeker_ads", "region_ads",
+                      (F.col("vacancy_ads") / F.col("region_ads")).cast("double").alias("vacancy_share"))

@@ -65,4 +65,5 @@ JOBS = {
         "job_applicant_growth": trends.job_applicant_growth,
         "sector_daily_shares": trends.sector_daily_shares,
         "poster_activity": trends.poster_activity,
+        "regional_vacancy_share": trends.regional_vacancy_share,
 }
