@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from adlens.functions import columns as C
@@ -111,3 +112,41 @@ def test_clean_field_text(spark):
     assert one(spark, C.clean_field_text("v", "body"), "line one\r\nline two") == "line one >line two"
     assert one(spark, C.clean_field_text("v", "attribute"), "  Full\n  time ") == "Full time"
     assert one(spark, C.clean_field_text("v", "item"), " Teamwork; skills. ") == "teamwork skills"
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _python_listing_date(text, fetched):
+    if text == "Today":
+        return fetched
+    if text == "Yesterday":
+        return fetched - dt.timedelta(days=1)
+    day, mon = text.split()
+    m = MONTHS.index(mon) + 1
+    year = fetched.year - 1 if m > fetched.month else fetched.year
+    try:
+        return dt.date(year, m, int(day))
+    except ValueError:
+        return None
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.just("Today"), st.just("Yesterday"),
+              st.builds(lambda d, m: f"{d} {m}", st.integers(1, 31), st.sampled_from(MONTHS))),
+    st.dates(dt.date(2016, 1, 1), dt.date(2019, 12, 31))), min_size=1, max_size=20))
+def test_listing_dates_match_python(spark, cases):
+    df = spark.createDataFrame(cases, "t string, d date")
+    got = [r[0] for r in df.select(C.resolve_listing_date(F.col("t"), F.col("d"))).collect()]
+    assert got == [_python_listing_date(t, d) for t, d in cases]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="abAB .'()+?|-xا", min_size=1, max_size=12), min_size=1, max_size=10))
+def test_subregion_slug_matches_python(spark, names):
+    import re
+    df = spark.createDataFrame([(n,) for n in names], "v string")
+    got = [r[0] for r in df.select(C.slugify_subregion("v")).collect()]
+    want = [re.sub("-+", "-", re.sub(r"[\s()+?|'.]", "-", n.lower())) for n in names]
+    assert got == want
