@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 
 from adlens.functions.columns import slugify_region, slugify_subregion
 from adlens.operators import extract as X
-from adlens.operators.incremental import due_for_revisit, exclude_finished, table_watermark
+from adlens.operators.incremental import (due_for_revisit, exclude_finished, group_watermarks,
+                                          table_watermark)
 from adlens.operators.maintenance import insert_if_absent
 from adlens.plans.maintenance import archive_and_purge, attach
 from adlens.plans.pages import listing_fetches, pages_until_watermark
-from adlens.operators.incremental import group_watermarks
 from adlens.schemas import KEYS, SCHEMAS
 from adlens.sources.store import TableStore
 from adlens.sources.tables import read_table
