@@ -35,10 +35,12 @@ def pack_arrays(df: DataFrame, sep: str = ">") -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str | None = None,
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str | None = None,
               run_date: dt.date | None = None) -> str:
     """Write ``df`` with a header; arrays are packed first.  With ``run_date``
     the output folder name is stamped '<path>_MMddyyyy'.  Returns the path.
+    An existing folder is an error unless the caller asks for another
+    ``mode`` ('append', or 'overwrite' to replace it).
 
     Each task writes its own part file, so the export scales with the data;
     text with quotes, commas, line breaks or non-Latin script is quoted.
@@ -173,7 +175,8 @@ def read_legacy_export(spark: SparkSession, path: str | Sequence[str]) -> DataFr
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> str:
     """Write one file set per value of ``by``; only the written values'
-    partitions are replaced (dynamic partition overwrite)."""
+    partitions are replaced (dynamic partition overwrite), so a rerun for one
+    subregion rewrites that subregion's part of the folder and nothing else."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
     return path
