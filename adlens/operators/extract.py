@@ -235,17 +235,28 @@ def extract_ad_attributes(pages_df: DataFrame) -> DataFrame:
     return one_per(out, ["url", "fetched_at"])
 
 
+def _status_udf():
+    rtype = T.StructType([T.StructField("has_main", T.BooleanType()), T.StructField("closed", T.BooleanType())])
+
+    def run(kind: pd.Series, html: pd.Series) -> pd.DataFrame:
+        rows = [pages.status_fields(k, h) if h is not None else {"has_main": False, "closed": False}
+                for k, h in zip(kind, html)]
+        return pd.DataFrame(rows, columns=["has_main", "closed"])
+
+    return F.pandas_udf(run, rtype)
+
+
+PAGE_STATUS = _status_udf()
+
+
 def page_status(pages_df: DataFrame) -> DataFrame:
     """OPEN, CLOSED or NOT FOUND for every fetched ad and job page row."""
     p = of_kind(pages_df, ["ad", "job"], need_html=False).select(
         "url", "fetched_at", "kind", "ad_id", "job_id", "html")
-    ad = AD_PAGE(F.col("html"))
-    job = JOB_PAGE(F.col("html"))
     is_ad = F.col("kind") == "ad"
-    main = F.when(is_ad, F.get(ad, 0)["has_main"]).otherwise(F.get(job, 0)["has_main"])
-    closed = F.when(is_ad, F.get(ad, 0)["has_header"] == "0").otherwise(F.get(job, 0)["closed"] == "1")
-    status = (F.when(F.col("html").isNull() | (F.coalesce(main, F.lit("0")) != "1"), "NOT FOUND")
-              .when(closed, "CLOSED").otherwise("OPEN"))
+    st = PAGE_STATUS(F.col("kind"), F.col("html"))
+    status = (F.when(F.col("html").isNull() | ~st["has_main"], "NOT FOUND")
+              .when(st["closed"], "CLOSED").otherwise("OPEN"))
     out = p.select("url", "fetched_at", "kind",
                    F.when(is_ad, F.col("ad_id")).otherwise(F.col("job_id")).alias("id"),
                    C.download_date("fetched_at").alias("downloaddate"), status.alias("status"))

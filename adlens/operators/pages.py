@@ -100,6 +100,18 @@ def next_link(html: str) -> list[dict]:
     return [{"next_url": a.get("href") if a is not None else None}]
 
 
+def status_fields(kind: str, html: str) -> dict:
+    """Only what the page status needs: whether the main block is there and
+    whether the page says the ad is closed (one parse per page)."""
+    root = parse(html)
+    if kind == "ad":
+        header = root.find("span", ["pdingleft10", "brlefte5"])
+        has_header = header is not None and _HEADER.search(header.text()) is not None
+        return {"has_main": root.find("div", ["offerheadinner"]) is not None, "closed": not has_header}
+    return {"has_main": root.find("div", ["job-main-card"]) is not None,
+            "closed": root.find("div", ["alert-danger", "alert-job"]) is not None}
+
+
 def ad_attributes(root) -> list[tuple[str, str]]:
     box = root.find("div", ["descriptioncontent"])
     if box is None:
