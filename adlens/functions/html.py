@@ -15,13 +15,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "closed")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        # False while the element's end tag has not been seen (a page cut
+        # off inside it); void elements are complete at once.
+        self.closed = tag in VOID
 
     @property
     def classes(self) -> list[str]:
@@ -100,6 +103,12 @@ class _Builder(HTMLParser):
         while n is not None and n.tag != tag:
             n = n.parent
         if n is not None and n.parent is not None:
+            # Elements left open inside it were implicitly closed by the markup.
+            m = self.cur
+            while m is not n:
+                m.closed = True
+                m = m.parent
+            n.closed = True
             self.cur = n.parent
 
     def handle_data(self, data):

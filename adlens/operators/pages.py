@@ -120,7 +120,8 @@ def ad_attributes(root) -> list[tuple[str, str]]:
     for td in box.find_all("td", ["col"]):
         th = td.find("th")
         val = td.find("td")
-        if th is not None and val is not None:
+        # A value cut off by a truncated page is not taken.
+        if th is not None and val is not None and val.closed:
             pairs.append((th.text().strip(), _clean(val.text())))
     return pairs
 
@@ -196,7 +197,7 @@ def job_page(html: str) -> list[dict]:
     if summary is not None:
         for dl in summary.find_all("dl"):
             dt, dd = dl.find("dt"), dl.find("dd")
-            if dt is None or dd is None:
+            if dt is None or dd is None or not dd.closed:
                 continue
             label = dt.text().strip().rstrip(":").strip().lower().replace(" ", "_")
             attrs.append({"label": label, "value": _clean(dd.text())})

@@ -180,3 +180,10 @@ def test_page_parsers_travel_by_value(tmp_path):
                          capture_output=True, text=True, timeout=120)
     assert res.returncode == 0, res.stderr[-2000:]
     assert res.stdout.strip() == "Today"
+
+
+def test_value_cut_off_by_truncation_is_not_taken(spark):
+    cut = AD_OPEN[: AD_OPEN.index("3,500") + 2]  # page ends inside the pay value
+    df = pages(spark, [dict(url="t", html=cut, kind="ad", ad_id=1, post_date=dt.date(2017, 12, 7))])
+    r = X.extract_ad_attributes(df).first()
+    assert r.type == "Part-time" and r.compensation_text is None
