@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, text, trends
+from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, pipelines, text, trends
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -66,4 +66,5 @@ JOBS = {
         "sector_daily_shares": trends.sector_daily_shares,
         "poster_activity": trends.poster_activity,
         "regional_vacancy_share": trends.regional_vacancy_share,
+        "ad_snapshot_page_insert": pipelines.ad_snapshot_page_insert,
 }
