@@ -99,7 +99,7 @@ BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "
                  "other_region", "requirements_num", "requirement_bachelor"]
 
 
-def baseline(features: DataFrame, kind: str, prefix_cols: list[str]) -> str | None:
+def baseline(features: DataFrame, kind: str) -> str | None:
     """The baseline category of a kind: its most frequent first slot
     (ties by name), whose dummy is left out of the design."""
     top = (features.filter(F.col(f"{kind}1").isNotNull()).groupBy(f"{kind}1").count()
@@ -114,7 +114,7 @@ def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
     and the fit's R squared."""
     feats = job_features(*_inputs(spark, root)).cache()
     dummies = [c for c in feats.columns if c.startswith("role_") or c.startswith("industry_")]
-    drop = {baseline(feats, "role", dummies), baseline(feats, "industry", dummies)}
+    drop = {baseline(feats, "role"), baseline(feats, "industry")}
     design = BASE_FEATURES + [c for c in dummies if c not in drop]
     out = fit_ols(spark, feats, "num_applicants", design)
     feats.unpersist()
