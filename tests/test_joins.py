@@ -1,0 +1,20 @@
+"""The hot-key split join returns what a plain join returns."""
+
+from pyspark.sql import functions as F
+
+from adlens.operators.joins import hot_keys, split_lookup_join
+
+
+def test_split_join_equals_plain_join(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 3 else ("cold" if i % 2 else None)) for i in range(30)],
+                                 "id long, k string")
+    right = spark.createDataFrame([("hot", 1), ("cold", 2), ("unused", 3)], "rk string, v long")
+    assert hot_keys(left, "k", hot_rows=10) == ["hot"]
+    for how in ["left", "left_anti", "inner"]:
+        plain = left.join(right, left["k"] == right["rk"], how)
+        split = split_lookup_join(left, right, "k", "rk", how=how, hot_rows=10)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect())), how
+    extra = F.col("v") > 1
+    plain = left.join(right, (left["k"] == right["rk"]) & extra, "left")
+    split = split_lookup_join(left, right, "k", "rk", extra=extra, how="left", hot_rows=10)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
