@@ -1,6 +1,7 @@
 """Jobs under test, by name."""
 
-from adlens.plans import classifieds, incremental, jobboard, maintenance, pages, pipelines, text, trends
+from adlens.plans import (classifieds, features, incremental, jobboard, maintenance, pages, pipelines,
+                          text, trends)
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -68,4 +69,5 @@ JOBS = {
         "regional_vacancy_share": trends.regional_vacancy_share,
         "ad_snapshot_page_insert": pipelines.ad_snapshot_page_insert,
         "next_fetch_urls": pipelines.next_fetch_urls,
+        "job_feature_table": features.job_feature_table,
 }
