@@ -32,3 +32,18 @@ def test_t_p_values():
     assert abs(t_two_sided_p(1.96, 1e6) - 0.05) < 1e-3
     assert abs(t_two_sided_p(2.228, 10) - 0.05) < 1e-3
     assert t_two_sided_p(0.0, 5) == 1.0
+
+
+def test_applicant_regression_matches_numpy_on_the_feature_table(spark, sf001):
+    from adlens.plans import features
+
+    out = {r.term: r for r in features.applicant_regression(spark, sf001).collect()}
+    kept = [t for t, r in out.items() if r.status == "estimated"]
+    cols = [t for t in kept if t != "intercept"]
+    pdf = features.job_feature_table(spark, sf001).select("num_applicants", *cols).toPandas().dropna()
+    x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
+    y = pdf["num_applicants"].to_numpy(dtype=float)
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    assert out["intercept"].n_obs == len(pdf)
+    for name, c in zip(["intercept"] + cols, coef):
+        assert abs(out[name].coefficient - c) < 1e-6 * max(1.0, abs(c)), name
