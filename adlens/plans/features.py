@@ -99,12 +99,16 @@ BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "
                  "other_region", "requirements_num", "requirement_bachelor"]
 
 
-def baseline(features: DataFrame, kind: str) -> str | None:
-    """The baseline category of a kind: its most frequent first slot
-    (ties by name), whose dummy is left out of the design."""
-    top = (features.filter(F.col(f"{kind}1").isNotNull()).groupBy(f"{kind}1").count()
-           .orderBy(F.desc("count"), F.asc(f"{kind}1")).first())
-    return f"{kind}_{_safe(top[0])}" if top else None
+def baselines(features: DataFrame) -> set[str]:
+    """The baseline dummy of each kind: its most frequent first slot (ties by
+    name), left out of the design.  One small aggregate for both kinds."""
+    firsts = features.select(F.explode(F.array(
+        F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
+        F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
+    counts = firsts.select("v.*").filter(F.col("category").isNotNull()).groupBy("kind", "category").count()
+    # Smallest (-count, name): the most frequent category, ties by name.
+    best = counts.groupBy("kind").agg(F.min(F.struct((-F.col("count")).alias("c"), F.col("category"))).alias("top"))
+    return {f"{r['kind']}_{_safe(r['top']['category'])}" for r in best.collect()}
 
 
 def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +118,7 @@ def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
     and the fit's R squared."""
     feats = job_features(*_inputs(spark, root)).cache()
     dummies = [c for c in feats.columns if c.startswith("role_") or c.startswith("industry_")]
-    drop = {baseline(feats, "role"), baseline(feats, "industry")}
+    drop = baselines(feats)
     design = BASE_FEATURES + [c for c in dummies if c not in drop]
     out = fit_ols(spark, feats, "num_applicants", design)
     feats.unpersist()
