@@ -35,7 +35,6 @@ class Slices:
 
     def __init__(self, data: np.ndarray):
         powers = np.full(len(data) + 1, BASE, np.uint64)
-        powers[0] = 1
         self.back = np.full(len(data) + 1, INVERSE, np.uint64)
         self.back[0] = 1
         np.multiply.accumulate(powers, out=powers)
@@ -43,8 +42,12 @@ class Slices:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=self.sums[1:])
 
+    def plain(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Unmixed hashes: good for short slices, and only in their high bits."""
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+        return mix(self.plain(starts, ends))
 
     def grams(self, width: int) -> np.ndarray:
         """Hash of the ``width`` bytes at each position that has so many."""
