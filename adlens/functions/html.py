@@ -126,5 +126,3 @@ def parse(html: str) -> Node:
     return b.root
 
 
-def text_of(node: Node | None) -> str | None:
-    return node.text() if node is not None else None

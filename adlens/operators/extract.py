@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from adlens.functions import columns as C
 from adlens.functions import html as _html
 from adlens.operators import pages
-from adlens.operators.parallel import spread_for_cpu
 
 # The page parsers travel with the UDFs by value, so executors can run them
 # without the package being installed or shipped separately.
@@ -70,12 +69,10 @@ JOB_PAGE = page_udf(pages.job_page, _record_type(
 
 
 def of_kind(pages_df: DataFrame, kinds: str | Sequence[str], need_html: bool = True) -> DataFrame:
-    """Pages of the given kinds (with html unless ``need_html`` is False),
-    spread over the cores before parsing."""
+    """Pages of the given kinds (with html unless ``need_html`` is False)."""
     kinds = [kinds] if isinstance(kinds, str) else list(kinds)
     out = pages_df.filter(F.col("kind").isin(kinds))
-    out = out.filter(F.col("html").isNotNull()) if need_html else out
-    return spread_for_cpu(out)
+    return out.filter(F.col("html").isNotNull()) if need_html else out
 
 
 def explode_records(pages_df: DataFrame, udf, context: Sequence[str]) -> DataFrame:
@@ -320,10 +317,6 @@ def extract_ad_details(pages_df: DataFrame) -> DataFrame:
 
 # -- X6 job details ------------------------------------------------------------------------
 
-JOB_ATTRIBUTES = ["experience_needed", "career_level", "job_type", "salary", "education_level",
-                  "gender", "travel_frequency", "languages"]
-
-
 def _counter(c: Column) -> Column:
     return F.coalesce(C.parse_number(F.regexp_extract(c, r"([0-9][0-9,]*)", 1)), F.lit(0).cast("long"))
 

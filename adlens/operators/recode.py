@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import slot
-from adlens.operators.lookup import MAX_LOOKUP_ROWS, bounded_broadcast
 
 
 def resolve_mapping(category_map: DataFrame) -> DataFrame:
@@ -15,16 +14,13 @@ def resolve_mapping(category_map: DataFrame) -> DataFrame:
             .agg(F.max_by("mapped_value", "line_no").alias("mapped_value")))
 
 
-def mapping_literals(resolved: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> dict:
-    """The resolved mapping as one map literal per kind (size checked, one
-    small collect).
+def mapping_literals(resolved: DataFrame) -> dict:
+    """The resolved mapping as one map literal per kind.
 
     The category file is a fixed list of a few dozen lines, so recoding is a
     per-row map lookup with no join at all.
     """
-    rows = resolved.select("kind", "raw_value", "mapped_value").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"category mapping has more than {max_rows} entries")
+    rows = resolved.select("kind", "raw_value", "mapped_value").collect()
     out = {}
     for kind in sorted({r[0] for r in rows}):
         pairs = [(r[1], r[2]) for r in rows if r[0] == kind]
@@ -33,12 +29,6 @@ def mapping_literals(resolved: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> di
     return out
 
 
-def mapping_literal(resolved: DataFrame, kind: str, max_rows: int = MAX_LOOKUP_ROWS):
-    """The resolved mapping of one kind as a map literal (empty if absent)."""
-    return mapping_literals(resolved.filter(F.col("kind") == kind), max_rows).get(
-        kind, F.create_map().cast("map<string,string>"))
-
-
 def recode_items(items, mapping) -> F.Column:
     """Each item replaced by its mapped class; unmapped items pass through."""
     return F.transform(items, lambda x: F.coalesce(F.try_element_at(mapping, x), x))
@@ -54,12 +44,6 @@ def slot_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *cols)
 
 
-def slot_vocabulary(slotted: DataFrame, kind: str) -> DataFrame:
-    """Distinct non-NULL first-slot categories of one kind ('role' or 'industry')."""
-    first = f"{kind}1"
-    return slotted.select(F.col(first).alias("category")).filter(F.col("category").isNotNull()).distinct()
-
-
 def memberships(slotted: DataFrame, key: list[str]) -> DataFrame:
     """(key, kind, category) for each vocabulary category equal to any of a
     row's three slots of that kind; a category in two slots counts once.
@@ -78,4 +62,4 @@ def memberships(slotted: DataFrame, key: list[str]) -> DataFrame:
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
         F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
         .select("v.*").filter(F.col("category").isNotNull()).distinct())
-    return long.join(bounded_broadcast(vocab), ["kind", "category"], "left_semi")
+    return long.join(vocab, ["kind", "category"], "left_semi")

@@ -16,28 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions import text as tx
-from adlens.operators.lookup import MAX_LOOKUP_ROWS, bounded_broadcast, bounded_values
-from adlens.operators.parallel import spread_for_cpu
-
-
-def stopwords_from(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORDS) -> list[str]:
-    """English stop words of the lexicon (tag 'STOP') plus the domain list."""
-    stop = bounded_values(word_tags.filter(F.col("tag") == "STOP"), "word")
-    return sorted(set(stop) | set(extra))
-
-
-def non_nouns_from(word_tags: DataFrame, noun_tags: Sequence[str] = tx.NOUN_TAGS) -> list[str]:
-    """Lexicon words whose tag is not a noun tag; words absent from the
-    lexicon count as nouns."""
-    return bounded_values(word_tags.filter(~F.col("tag").isin(list(noun_tags))), "word")
 
 
 def add_tokens(df: DataFrame, stopwords: Sequence[str], items: str = "requirements") -> DataFrame:
     """requirements_clean, tokens and n_tokens of each row."""
-    df = spread_for_cpu(df)
     df = df.withColumn("requirements_clean", tx.normalized_requirements(F.col(items)))
     df = df.withColumn("tokens", tx.content_tokens(F.col("requirements_clean"), stopwords).cast("array<string>"))
-    return df.withColumn("n_tokens", F.coalesce(F.size("tokens"), F.lit(0)).cast("int"))
+    return df.withColumn("n_tokens", F.when(F.col("tokens").isNull(), 0).otherwise(F.size("tokens")).cast("int"))
 
 
 def add_term_stats(df: DataFrame, k: int = 30) -> DataFrame:
@@ -68,11 +53,9 @@ def add_skill_scores(df: DataFrame) -> DataFrame:
 
 
 def lexicon_sets(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORDS,
-                 noun_tags: Sequence[str] = tx.NOUN_TAGS, max_rows: int = MAX_LOOKUP_ROWS):
-    """(stop words, non-noun words) from the lexicon in one small, size-checked collect."""
-    rows = word_tags.select("word", "tag").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"word lexicon has more than {max_rows} entries")
+                 noun_tags: Sequence[str] = tx.NOUN_TAGS):
+    """(stop words, non-noun words) from the lexicon (a fixed file, read whole)."""
+    rows = word_tags.select("word", "tag").collect()
     stop = sorted({w for w, t in rows if t == "STOP" and w is not None} | set(extra))
     non_nouns = sorted({w for w, t in rows if w is not None and t not in set(noun_tags)})
     return stop, non_nouns
@@ -92,15 +75,11 @@ def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int =
 ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]
 
 
-def role_members(slotted: DataFrame, key: Sequence[str], compat: bool = False) -> DataFrame:
+def role_members(slotted: DataFrame, key: Sequence[str]) -> DataFrame:
     """(role, row) pairs: a row belongs to each first-slot role that equals
-    any of its three role slots, once per role (with ``compat``, once per
-    matching slot)."""
-    vocab = bounded_broadcast(
-        slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct())
-    roles = F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull())
-    if not compat:
-        roles = F.array_distinct(roles)
+    any of its three role slots, once per role."""
+    vocab = slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct()
+    roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
     members = slotted.select("*", F.explode_outer(roles).alias("role")).filter(F.col("role").isNotNull())
     return members.join(vocab, "role", "left_semi")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.flags import AD_CATEGORY_RULES, category_flags
-from adlens.operators.joins import HOT_ROWS, split_lookup_join
 from adlens.operators.reports import (add_ad_flags, daily_profile, enrich_snapshots,
                                       sector_summary, vacancies_only, value_counts)
 from adlens.session import new_work_dir
@@ -92,47 +91,40 @@ def ad_daily_profile(spark: SparkSession, root: str) -> DataFrame:
     return daily_profile(snaps, "downloaddate", AD_MEAN_COLUMNS)
 
 
-def attach_translations(snapshots: DataFrame, translations: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def attach_translations(snapshots: DataFrame, translations: DataFrame) -> DataFrame:
     """English text per snapshot description and its language tag.
 
     The translation table is first reduced to one English text per source
-    text (the smallest), then joined on the text's SHA-256 so the shuffle key
-    stays short for descriptions of many kilobytes; the texts themselves are
-    compared too, so a hash collision cannot attach a wrong translation.  A
-    description repeated on ``hot_rows`` or more snapshots is looked up
-    through a broadcast instead of the shuffle.
+    text (the smallest), then joined on the text's SHA-256 alone, so the shuffle
+    key stays short for descriptions of many kilobytes; the texts are compared
+    after the join.  Snapshots without a description bypass the join.  A
+    description repeated on very many snapshots meets one translation row, so
+    adaptive execution can split its partition.
     """
     tr = (translations.filter(F.col("text").isNotNull())
-          .groupBy("text").agg(F.min("english").alias("english_tr"))
-          .select(F.sha2("text", 256).alias("_th"), F.col("text").alias("_text"), "english_tr"))
-    s = snapshots.withColumn("_h", F.sha2("description", 256))
-    j = split_lookup_join(s, tr, "_h", "_th", extra=F.col("description") == F.col("_text"),
-                          how="left", hot_rows=hot_rows)
-    english = (F.when(F.col("description").isNull(), F.lit(None).cast("string"))
-               .when(F.col("english_tr").isNotNull(), F.col("english_tr"))
-               .when(F.col("textlanguage") == "EN", F.col("description")))
-    return (j.withColumn("english", english)
-            .withColumn("tag", F.when(F.col("english").isNotNull(), "EN").otherwise("AR"))
-            .drop("english_tr", "_text", "_h", "_th"))
-
-
-def description_translations(spark: SparkSession, root: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+          .groupBy("text").agg(F.min("english").alias("_english"))
+          .select(F.sha2("text", 256).alias("_h"), F.col("text").alias("_text"), "_english"))
+    described = snapshots.filter(F.col("description").isNotNull()).withColumn("_h", F.sha2("description", 256))
+    known = F.when(F.col("description") == F.col("_text"), F.col("_english"))
+    english = F.coalesce(known, F.when(F.col("textlanguage") == "EN", F.col("description")))
+    joined = described.join(tr, "_h", "left").withColumn("english", english).drop("_h", "_text", "_english")
+    bare = snapshots.filter(F.col("description").isNull()).withColumn("english", F.lit(None).cast("string"))
+    return joined.unionByName(bare).withColumn("tag", F.when(F.col("english").isNotNull(), "EN").otherwise("AR"))
+
+
+def description_translations(spark: SparkSession, root: str) -> DataFrame:
     """English text for each snapshot's description, tagged 'EN' or 'AR'."""
     snaps = read_table(spark, root, "ad_snapshots", SNAPSHOT_KEY + ["description", "textlanguage"])
-    tr = read_table(spark, root, "translations")
-    return attach_translations(snaps, tr, hot_rows).select(*SNAPSHOT_KEY, "english", "tag")
+    return attach_translations(snaps, read_table(spark, root, "translations")).select(*SNAPSHOT_KEY, "english", "tag")
 
 
-def translation_backlog(spark: SparkSession, root: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+def translation_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Distinct Arabic descriptions without a translation, with how many
     snapshots and ads carry each."""
-    snaps = (read_table(spark, root, "ad_snapshots", ["uniqueadid", "description", "textlanguage"])
-             .filter((F.col("textlanguage") == "AR") & F.col("description").isNotNull()))
+    texts = (read_table(spark, root, "ad_snapshots", ["uniqueadid", "description", "textlanguage"])
+             .filter((F.col("textlanguage") == "AR") & F.col("description").isNotNull())
+             .groupBy(F.col("description").alias("text"))
+             .agg(F.count(F.lit(1)).alias("n_snapshots"), F.count_distinct("uniqueadid").alias("n_ads")))
     known = (read_table(spark, root, "translations", ["text"]).filter(F.col("text").isNotNull())
-             .select(F.sha2("text", 256).alias("_th"), F.col("text").alias("_text")).distinct())
-    s = snaps.withColumn("_h", F.sha2("description", 256))
-    missing = split_lookup_join(s, known, "_h", "_th", extra=F.col("description") == F.col("_text"),
-                                how="left_anti", hot_rows=hot_rows)
-    return (missing.groupBy(F.col("description").alias("text"))
-            .agg(F.count(F.lit(1)).alias("n_snapshots"),
-                 F.count_distinct("uniqueadid").alias("n_ads")))
+             .select(F.sha2("text", 256).alias("_h")))
+    return texts.withColumn("_h", F.sha2("text", 256)).join(known, "_h", "left_anti").drop("_h")

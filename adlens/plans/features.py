@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from adlens.functions.columns import (days_posted, list_count, parse_experience, parse_vacancies)
 from adlens.functions.flags import CAREER_RULES, category_flags, job_text_flags
 from adlens.operators import text as tops
-from adlens.operators.lookup import MAX_LOOKUP_ROWS
 from adlens.operators.recode import mapping_literals, recode_items, resolve_mapping, slot_columns
 from adlens.operators.regression import fit_ols
 from adlens.plans.jobboard import location_columns
@@ -18,28 +19,35 @@ from adlens.schemas import HISTORY_KEY
 from adlens.sources.tables import read_history, read_table
 
 
-def _safe(name: str) -> str:
-    return re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_")
+def _names(kind: str, category: str) -> tuple[str, str]:
+    """The readable column name of a category, and the one that no other category can have."""
+    plain = f"{kind}_" + re.sub(r"[^0-9A-Za-z]+", "_", category).strip("_")
+    return plain, f"{plain.rstrip('_')}_{hashlib.md5(category.encode()).hexdigest()[:12]}"
+
+
+def dummy_names(kind: str, vocabulary: list[str]) -> dict[str, str]:
+    """Column name of each category.  Categories that differ only in punctuation,
+    case or letters outside A to Z get names ending in a hash of the category."""
+    shared = Counter(_names(kind, v)[0].lower() for v in vocabulary)
+    return {v: plain if shared[plain.lower()] == 1 and plain != f"{kind}_" else exact
+            for v in vocabulary for plain, exact in [_names(kind, v)]}
 
 
 def dummy_columns(df: DataFrame, kind: str, vocabulary: list[str]) -> list:
     """One 0/1 column per vocabulary category, set when any of the row's
     three slots of that kind equals it."""
     slots = [F.col(f"{kind}{i}") for i in (1, 2, 3)]
-    return [F.when(F.array_contains(F.array(*slots), v), 1).otherwise(0).cast("int")
-            .alias(f"{kind}_{_safe(v)}") for v in vocabulary]
+    return [F.when(F.array_contains(F.array(*slots), v), 1).otherwise(0).cast("int").alias(name)
+            for v, name in dummy_names(kind, vocabulary).items()]
 
 
-def first_slot_vocabularies(df: DataFrame, max_values: int = MAX_LOOKUP_ROWS) -> dict[str, list[str]]:
+def first_slot_vocabularies(df: DataFrame) -> dict[str, list[str]]:
     """Sorted distinct non-NULL first-slot categories per kind, in one small
-    collect (bounded: categories, not rows)."""
+    collect (categories, not rows)."""
     firsts = df.select(F.explode(F.array(
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
         F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
-    rows = (firsts.select("v.*").filter(F.col("category").isNotNull()).distinct()
-            .limit(max_values + 1).collect())
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} first-slot categories")
+    rows = (firsts.select("v.*").filter(F.col("category").isNotNull()).distinct().collect())
     out: dict[str, list[str]] = {}
     for kind, cat in rows:
         out.setdefault(kind, []).append(cat)
@@ -99,8 +107,8 @@ BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "
                  "other_region", "requirements_num", "requirement_bachelor"]
 
 
-def baselines(features: DataFrame) -> set[str]:
-    """The baseline dummy of each kind: its most frequent first slot (ties by
+def baselines(features: DataFrame) -> set[tuple[str, str]]:
+    """The baseline (kind, category) of each kind: its most frequent first slot (ties by
     name), left out of the design.  One small aggregate for both kinds."""
     firsts = features.select(F.explode(F.array(
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
@@ -108,7 +116,7 @@ def baselines(features: DataFrame) -> set[str]:
     counts = firsts.select("v.*").filter(F.col("category").isNotNull()).groupBy("kind", "category").count()
     # Smallest (-count, name): the most frequent category, ties by name.
     best = counts.groupBy("kind").agg(F.min(F.struct((-F.col("count")).alias("c"), F.col("category"))).alias("top"))
-    return {f"{r['kind']}_{_safe(r['top']['category'])}" for r in best.collect()}
+    return {(r["kind"], r["top"]["category"]) for r in best.collect()}
 
 
 def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +126,7 @@ def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
     and the fit's R squared."""
     feats = job_features(*_inputs(spark, root)).cache()
     dummies = [c for c in feats.columns if c.startswith("role_") or c.startswith("industry_")]
-    drop = baselines(feats)
+    drop = {name for kind, category in baselines(feats) for name in _names(kind, category)}
     design = BASE_FEATURES + [c for c in dummies if c not in drop]
     out = fit_ols(spark, feats, "num_applicants", design)
     feats.unpersist()

@@ -62,7 +62,7 @@ def sector_daily_shares(spark: SparkSession, root: str) -> DataFrame:
                                                     F.count(F.lit(1)).alias("subregions"))
     day_total = F.sum("total").over(Window.partitionBy("downloaddate"))
     return daily.select("downloaddate", "sector", "subregions", "total",
-                        (F.col("total") / day_total).cast("double").alias("share"))
+                        F.try_divide("total", day_total).cast("double").alias("share"))
 
 
 def poster_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -89,10 +89,10 @@ def regional_vacancy_share(spark: SparkSession, root: str, seekers: str = "Jobs
     partially before their shuffles; the join is on (date, region)."""
     sc = read_table(spark, root, "sector_counts", ["downloaddate", "region", "sector", "totalposts"])
     jobs = sc.groupBy("downloaddate", "region").agg(
-        F.sum(F.when(~F.col("sector").eqNullSafe(seekers), F.col("totalposts"))).alias("vacancy_ads"),
+        F.sum(F.when(~F.col("sector").eqNullSafe(seekers), F.col("totalposts")).otherwise(0)).alias("vacancy_ads"),
         F.sum(F.when(F.col("sector") == seekers, F.col("totalposts"))).alias("seeker_ads"))
     rc = read_table(spark, root, "region_counts", ["downloaddate", "region", "totalregposts"])
     totals = rc.groupBy("downloaddate", "region").agg(F.max("totalregposts").alias("region_ads"))
     out = jobs.join(totals, ["downloaddate", "region"], "left")
     return out.select("downloaddate", "region", "vacancy_ads", "seeker_ads", "region_ads",
-                      (F.col("vacancy_ads") / F.col("region_ads")).cast("double").alias("vacancy_share"))
+                      F.try_divide("vacancy_ads", "region_ads").cast("double").alias("vacancy_share"))

@@ -101,4 +101,3 @@ STORED_TABLES = ["region_counts", "sector_counts", "ad_index", "ad_snapshots",
 
 JOB_KEY = KEYS["job_snapshots"]
 HISTORY_KEY = ["tier"] + JOB_KEY
-ARRAY_COLUMNS = [f.name for f in JOB_SNAPSHOTS.fields if isinstance(f.dataType, T.ArrayType)]

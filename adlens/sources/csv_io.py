@@ -60,10 +60,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value:
     return path
 
 
-def dated_path(folder: str, name: str, run_date: dt.date | None) -> str:
-    return f"{folder.rstrip('/')}/{name}_{stamp(run_date)}" if run_date else f"{folder.rstrip('/')}/{name}"
-
-
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                    null_value: str | None = None, sep: str = ">") -> DataFrame:
     """Read CSV exports with an explicit schema; packed array columns are

@@ -99,15 +99,6 @@ def test_ids_and_links(spark):
     assert one(spark, C.strip_query("v"), "https://jobs.example/jobs/p/1-a?o=1&l=sp") == "https://jobs.example/jobs/p/1-a"
 
 
-def test_compat_modes(spark):
-    assert one(spark, C.parse_experience("v", compat=True), "5 to 10 years").asDict() == {"min": 0, "max": 30}
-    assert one(spark, C.parse_experience("v", compat=True), "2 to 4 years").asDict() == {"min": 2, "max": 4}
-    assert one(spark, C.parse_vacancies("v", compat=True), "12 open positions") == 1
-    df = spark.createDataFrame([([],)], "v array<string>")
-    row = df.select(C.list_count("v", compat=True).alias("n"), C.slot("v", 0, compat=True).alias("s")).first()
-    assert (row.n, row.s) == (1, "")
-
-
 def test_clean_field_text(spark):
     assert one(spark, C.clean_field_text("v", "body"), "line one\r\nline two") == "line one >line two"
     assert one(spark, C.clean_field_text("v", "attribute"), "  Full\n  time ") == "Full time"

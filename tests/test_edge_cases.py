@@ -86,3 +86,9 @@ def test_one_row_day_has_null_deviation(spark):
     got = {r.downloaddate.day: r for r in summary_stats(df, ["n"]).collect()}
     assert got[1].mean == 5.0 and got[1].stddev is None
     assert got[2].mean == 2.0 and abs(got[2].stddev - 2 ** 0.5) < 1e-12
+
+
+def test_categories_alike_get_their_own_dummies():
+    from adlens.plans.features import dummy_names
+    names = dummy_names("role", ["IT/Software", "IT-Software", "it software", "تسويق", "مبيعات", "Sales"])
+    assert len({n.lower() for n in names.values()}) == 6 and names["Sales"] == "role_Sales"

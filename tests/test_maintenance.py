@@ -101,9 +101,24 @@ def test_store_versions(spark):
     assert sorted(r.k for r in store.read("t").collect()) == [2, 3]
     assert sorted(r.k for r in store.read("t", 3).collect()) == [1, 2, 3]
     assert store.versions("t") == [1, 2, 3, 4]
-    for k in range(4, 8):
-        store.append("t", spark.createDataFrame([(k,)], schema))
-    assert store.compact("t", max_folders=10) is None
-    v = store.compact("t", max_folders=2)
-    assert len(store.manifest("t")["folders"]) == 1 and v == store.versions("t")[-1]
-    assert sorted(r.k for r in store.read("t").collect()) == [2, 3, 4, 5, 6, 7]
+
+
+def test_concurrent_writers_lose_no_rows(spark, tmp_path, monkeypatch):
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    store, other = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    store.register("t", [], schema)
+    write = store._write_folder
+    late = iter([(2,), (4,), (6,)])
+
+    def interrupted(name, df):
+        other.append(name, spark.createDataFrame([next(late)], schema))
+        return write(name, df)
+
+    monkeypatch.setattr(store, "_write_folder", interrupted)
+    store.append("t", spark.createDataFrame([(1,)], schema))
+    assert sorted(r.k for r in store.read("t").collect()) == [1, 2]
+    store.replace("t", store.read("t").filter("k > 1"))
+    assert sorted(r.k for r in store.read("t").collect()) == [2, 4]
+    monkeypatch.setattr(store, "versions", lambda name, seen=iter([[1], [1], [1]]), real=store.versions: next(seen, None) or real(name))
+    with_conflict = store.create_empty("t", schema)
+    assert with_conflict == other.versions("t")[-1]

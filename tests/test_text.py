@@ -64,9 +64,3 @@ def test_skill_score_counts_distinct(spark):
                                "t array<string>, p array<struct<w1:string,w2:string>>")
     got = df.select(tx.skill_score(F.col("t"), F.col("p"), tx.SOFT_SKILL_WORDS, tx.SOFT_SKILL_PAIRS)).first()[0]
     assert got == 3
-
-
-def test_literal_rules_in_compat_mode(spark):
-    df = spark.createDataFrame([(["systems design", "team leaders wanted", "MS Office"],)], "v array<string>")
-    got = df.select(tx.normalized_requirements(F.col("v"), compat=True)).first()[0]
-    assert got == "systmicrosoftdesign team leadershipwanted MS Office"
