@@ -31,6 +31,7 @@ from adlens.llm.hashing import Slices, chunks
 
 WORD_BYTES = 240
 FILTER_BITS = 20
+CHUNK = 1 << 20           # bytes of text whose lattices are held at once
 MODEL = "piece_bpe_32k.model"
 
 
@@ -175,7 +176,7 @@ def encode(text: Column | str, table: PieceTable) -> Column:
     def run(column: pa.Array) -> pa.Array:
         texts = [(t or "").encode("utf-8", "replace") for t in column.to_pylist()]
         ids, counts, exact = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
-        for a, b in chunks(texts, 1 << 22):
+        for a, b in chunks(texts, CHUNK):
             piece, count = encode_texts(texts[a:b], table)
             back = decode_pieces(piece, table)
             end = np.concatenate(([0], np.cumsum(table.size[piece])))[np.cumsum(count)]
