@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adlens.session import checkpoint_root
 
 STEPS = 16
+SALTS = 64
 
 
 def _place(id_column: Column, epoch: Column) -> Column:
@@ -29,6 +30,12 @@ def _place(id_column: Column, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(id_column, epoch), 11) / F.lit(2.0 ** 53)
 
 
+def _join_source(rows: DataFrame, plan: DataFrame, id_column: Column) -> DataFrame:
+    """Rows with the plan of their ``origin``; a large source is spread over :data:`SALTS` keys."""
+    salted = plan.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.hash(id_column), F.lit(SALTS))).join(salted, ["origin", "salt"]).drop("salt")
+
+
 def find_exponent(shares: DataFrame, size: float = 1.0, max_repeats: float | None = None,
                   entropy: float | None = None) -> float:
     """The exponent in [0, 1] for ``shares`` (column ``share``), by bisection in parallel steps.
@@ -80,7 +87,7 @@ def mix(docs: DataFrame, size: float = 1.0, max_repeats: float | None = 2.0, ent
     plan = budget.select("origin", "n", F.floor(F.col("budget") / F.col("held") + 1e-9).alias("full"),
                          (F.col("budget") % F.col("held")).alias("rest")).checkpoint()
 
-    placed = counted.join(plan, "origin").withColumn("place", _place(F.col("id"), F.col("full") + 1))
+    placed = _join_source(counted, plan, F.col("id")).withColumn("place", _place(F.col("id"), F.col("full") + 1))
     placed = placed.withColumn("block", F.floor(F.col("place") * F.ceil(F.sqrt("n"))))
     running = Window.partitionBy("origin").orderBy("block")
     blocks = (placed.groupBy("origin", "block").agg(F.sum("tokens").alias("in_block"), F.first("rest").alias("rest"))
@@ -92,8 +99,10 @@ def mix(docs: DataFrame, size: float = 1.0, max_repeats: float | None = 2.0, ent
              .filter("reached > rest").groupBy("origin").agg(F.min("place").alias("stop")))
     plan = plan.join(stops, "origin", "left").select("origin", "full", F.coalesce("stop", F.lit(0.0)).alias("stop"))
 
-    rows = docs.withColumn("_origin", origin).filter(words > 0)
-    rows = rows.join(plan.select(F.struct("full", "stop").alias("_plan"), F.col("origin").alias("_origin")), "_origin")
-    last = F.col("_plan.full") + F.when(_place(ids, F.col("_plan.full") + 1) < F.col("_plan.stop"), 1).otherwise(0)
+    # The columns of docs travel in a struct, so none can clash with the names used here.
+    rows = docs.filter(words > 0).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                                         ids.alias("id"), origin.alias("origin"))
+    rows = _join_source(rows, plan, F.col("id"))
+    last = F.col("full") + F.when(_place(F.col("id"), F.col("full") + 1) < F.col("stop"), 1).otherwise(0)
     return (rows.withColumn("epoch", F.explode(F.when(last > 0, F.sequence(F.lit(1).cast("long"), last))))
-            .withColumn("place", _place(ids, F.col("epoch"))).drop("_origin", "_plan"))
+            .select("row.*", "epoch", _place(F.col("id"), F.col("epoch")).alias("place")))
