@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from adlens.functions import text as tx
 
 
+def stopwords_from(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORDS) -> list[str]:
+    """English stop words of the lexicon (tag 'STOP') plus the domain list."""
+    return lexicon_sets(word_tags, extra)[0]
+
+
 def add_tokens(df: DataFrame, stopwords: Sequence[str], items: str = "requirements") -> DataFrame:
     """requirements_clean, tokens and n_tokens of each row."""
     df = df.withColumn("requirements_clean", tx.normalized_requirements(F.col(items)))
