@@ -57,6 +57,9 @@ LISTING = page_udf(pages.listing, _record_type(["id_class", "href", "date_text",
 PAGER = page_udf(pages.pager, _record_type(["pager_class"]))
 SEARCH = page_udf(pages.search, _record_type(["href", "time_title"]))
 NEXT_LINK = page_udf(pages.next_link, _record_type(["next_url"]))
+LISTING_OUTLINE = page_udf(pages.listing_outline, _record_type(["pager_class"], [T.StructField("date_texts", LIST)]))
+SEARCH_OUTLINE = page_udf(pages.search_outline, _record_type(
+    ["next_url"], [T.StructField("cards", _record_type(["href", "time_title"]))]))
 AD_ATTRS = page_udf(pages.ad_attribute_records, _record_type(["label", "value"]))
 AD_PAGE = page_udf(pages.ad_page, _record_type(
     ["has_main", "has_header", "header", "title", "body", "views", "price", "userhref", "username",
@@ -175,23 +178,61 @@ def extract_ad_cards(pages_df: DataFrame) -> DataFrame:
 
 # -- X9 paging -----------------------------------------------------------------------------
 
+def page_count(pager_class: Column) -> Column:
+    """Number of result pages that a pager class names, at least 1."""
+    return F.greatest(F.coalesce(F.regexp_extract(pager_class, r"([0-9]+)", 1).try_cast("int"), F.lit(1)), F.lit(1))
+
+
+def result_page_url(first_url: Column, page_no: Column) -> Column:
+    """URL of a result page, given that of page 1."""
+    return F.when(page_no == 1, first_url).otherwise(F.concat(first_url, F.lit("?page="), page_no.cast("string")))
+
+
 def expand_page_urls(pages_df: DataFrame) -> DataFrame:
-    """First listing pages to the URLs of all their result pages."""
-    firsts = first_by(of_kind(pages_df, "listing").filter(F.col("page_no") == 1).select("url", "fetched_at", "html"),
-                      ["url"], ["fetched_at"])
-    rec = explode_records(firsts, PAGER, ["url"])
-    n = F.coalesce(F.regexp_extract("pager_class", r"([0-9]+)", 1).try_cast("int"), F.lit(1))
-    n = F.when(n < 1, 1).otherwise(n)
-    return (rec.select(F.col("url").alias("source_url"), F.explode(F.sequence(F.lit(1), n)).alias("page_no"))
-            .withColumn("url", F.when(F.col("page_no") == 1, F.col("source_url"))
-                        .otherwise(F.concat(F.col("source_url"), F.lit("?page="), F.col("page_no").cast("string")))))
+    """First listing pages to the URLs of all their result pages.  The page
+    count is read before the first fetch is chosen, so no html is shuffled."""
+    rec = explode_records(of_kind(pages_df, "listing").filter(F.col("page_no") == 1), PAGER, ["url", "fetched_at"])
+    counted = rec.select("url", "fetched_at", page_count(F.col("pager_class")).alias("n"))
+    return (first_by(counted, ["url"], ["fetched_at", "n"])
+            .select(F.col("url").alias("source_url"), F.explode(F.sequence(F.lit(1), F.col("n"))).alias("page_no"))
+            .withColumn("url", result_page_url(F.col("source_url"), F.col("page_no"))))
 
 
 def next_search_links(pages_df: DataFrame) -> DataFrame:
-    firsts = first_by(of_kind(pages_df, "search").select("url", "fetched_at", "page_no", "html"),
-                      ["url"], ["fetched_at"])
-    rec = explode_records(firsts, NEXT_LINK, ["url", "page_no"])
-    return rec.select("url", "page_no", "next_url")
+    """The next-page link of each search page, from its first fetch."""
+    rec = explode_records(of_kind(pages_df, "search"), NEXT_LINK, ["url", "fetched_at", "page_no"])
+    return (first_by(rec.drop("pos"), ["url"], ["fetched_at", "page_no", "next_url"])
+            .select("url", "page_no", "next_url"))
+
+
+def listing_outlines(pages_df: DataFrame) -> DataFrame:
+    """Per listing URL: ``n_pages`` and ``last_card_date`` of its earliest fetch with
+    html (``read_at``; all three NULL if there is none) and the number of failed fetches."""
+    p = of_kind(pages_df, "listing", need_html=False).select(
+        "url", "fetched_at", F.get(LISTING_OUTLINE(F.col("html")), 0).alias("r"))
+    fetched_on = C.download_date("fetched_at")
+    dates = F.transform(F.col("r.date_texts"), lambda d: C.resolve_listing_date(d, fetched_on))
+    last = F.try_element_at(F.filter(dates, lambda d: d.isNotNull()), F.lit(-1))
+    read = F.struct(F.col("fetched_at").alias("read_at"), page_count(F.col("r.pager_class")).alias("n_pages"),
+                    last.alias("last_card_date"))
+    rows = p.select("url", "fetched_at", F.when(F.col("r").isNotNull(), read).alias("read"))
+    return (rows.groupBy("url")
+            .agg(F.min("read").alias("read"),
+                 F.count_distinct(F.when(F.col("read").isNull(), F.col("fetched_at"))).alias("failed_fetches"))
+            .select("url", "read.*", "failed_fetches"))
+
+
+def search_outlines(pages_df: DataFrame) -> DataFrame:
+    """Per search URL read: its next-page link and the post date of its last
+    valid card, from the earliest fetch with html."""
+    p = of_kind(pages_df, "search").select(
+        "url", "fetched_at", F.get(SEARCH_OUTLINE(F.col("html")), 0).alias("r"))
+    dates = F.transform(F.col("r.cards"), lambda c: F.when(
+        C.job_id_from_url(c["href"]).isNotNull(), C.job_post_datetime(c["time_title"])["date"]))
+    last = F.try_element_at(F.filter(dates, lambda d: d.isNotNull()), F.lit(-1))
+    rows = p.select("url", "fetched_at", F.col("r.next_url").alias("next_url"), last.alias("last_post_date"))
+    return (first_by(rows, ["url"], ["fetched_at", "next_url", "last_post_date"])
+            .select("url", "next_url", "last_post_date"))
 
 
 # -- X5 search cards -----------------------------------------------------------------------
@@ -231,28 +272,24 @@ def extract_ad_attributes(pages_df: DataFrame) -> DataFrame:
     return one_per(out, ["url", "fetched_at"])
 
 
-def _status_udf():
-    rtype = T.StructType([T.StructField("has_main", T.BooleanType()), T.StructField("closed", T.BooleanType())])
-
-    def run(kind: pd.Series, html: pd.Series) -> pd.DataFrame:
-        rows = [pages.status_fields(k, h) if h is not None else {"has_main": False, "closed": False}
-                for k, h in zip(kind, html)]
-        return pd.DataFrame(rows, columns=["has_main", "closed"])
-
-    return F.pandas_udf(run, rtype)
+def _has_tag(html: Column, tag: str, *classes: str, then: str = "") -> Column:
+    """Whether the html has an opening ``tag`` with all ``classes``, followed by ``then``."""
+    wanted = "".join(rf"""(?=[^>]*\sclass=["'](?:[^"'>]*\s)?{c}[\s"'])""" for c in classes)
+    return html.rlike(rf"<{tag}\b{wanted}[^>]*>{then}")
 
 
-PAGE_STATUS = _status_udf()
+AD_HEADER = r"[^<]*at\s*[0-9]{1,2}:[0-9]{2},\s*[0-9]{1,2} [A-Za-z]+ [0-9]{4},\s*Ad ID:\s*[0-9]+"
 
 
 def page_status(pages_df: DataFrame) -> DataFrame:
-    """OPEN, CLOSED or NOT FOUND for every fetched ad and job page row."""
-    p = of_kind(pages_df, ["ad", "job"], need_html=False).select(
-        "url", "fetched_at", "kind", "ad_id", "job_id", "html")
-    is_ad = F.col("kind") == "ad"
-    st = PAGE_STATUS(F.col("kind"), F.col("html"))
-    status = (F.when(F.col("html").isNull() | ~st["has_main"], "NOT FOUND")
-              .when(st["closed"], "CLOSED").otherwise("OPEN"))
+    """OPEN, CLOSED or NOT FOUND for every fetched ad and job page row.  Three
+    markers decide, so they are matched as patterns and no page is parsed."""
+    p = of_kind(pages_df, ["ad", "job"], need_html=False)
+    is_ad, html = F.col("kind") == "ad", F.col("html")
+    found = F.when(is_ad, _has_tag(html, "div", "offerheadinner")).otherwise(_has_tag(html, "div", "job-main-card"))
+    closed = (F.when(is_ad, ~_has_tag(html, "span", "pdingleft10", "brlefte5", then=AD_HEADER))
+              .otherwise(_has_tag(html, "div", "alert-danger", "alert-job")))
+    status = F.when(html.isNull() | ~found, "NOT FOUND").when(closed, "CLOSED").otherwise("OPEN")
     out = p.select("url", "fetched_at", "kind",
                    F.when(is_ad, F.col("ad_id")).otherwise(F.col("job_id")).alias("id"),
                    C.download_date("fetched_at").alias("downloaddate"), status.alias("status"))

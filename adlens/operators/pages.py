@@ -71,18 +71,26 @@ def listing(html: str) -> list[dict]:
     return out
 
 
-def pager(html: str) -> list[dict]:
-    """The listing pager's submit input class (holds the page count)."""
-    root = parse(html)
+def _pager_class(root) -> str | None:
     p = root.find("div", ["pager", "rel", "clr"])
     inp = p.find("input", attrs={"type": "submit"}) if p is not None else None
     classes = inp.classes if inp is not None else []
-    return [{"pager_class": classes[1] if len(classes) > 1 else None}]
+    return classes[1] if len(classes) > 1 else None
 
 
-def search(html: str) -> list[dict]:
-    """Job cards and the next-page link of a job-board search page."""
+def pager(html: str) -> list[dict]:
+    """The listing pager's submit input class (holds the page count)."""
+    return [{"pager_class": _pager_class(parse(html))}]
+
+
+def listing_outline(html: str) -> list[dict]:
+    """What a walk over result pages needs of one: the pager class and the cards' date texts."""
     root = parse(html)
+    dates = [info.find("p", ["ads__item__date"]) for info in root.find_all("div", ["ads__item__info"])]
+    return [{"pager_class": _pager_class(root), "date_texts": [d.text() if d is not None else None for d in dates]}]
+
+
+def _search_cards(root) -> list[dict]:
     out = []
     for card in root.find_all("div", ["content-card", "card-has-jobs"]):
         for nt in card.find_all("div", ["new-time"]):
@@ -93,23 +101,26 @@ def search(html: str) -> list[dict]:
     return out
 
 
-def next_link(html: str) -> list[dict]:
-    root = parse(html)
+def _next_url(root) -> str | None:
     li = root.find("li", ["pag-next"])
     a = li.find("a") if li is not None else None
-    return [{"next_url": a.get("href") if a is not None else None}]
+    return a.get("href") if a is not None else None
+
+
+def search(html: str) -> list[dict]:
+    """Job cards of a job-board search page."""
+    return _search_cards(parse(html))
+
+
+def next_link(html: str) -> list[dict]:
+    """The next-page link of a job-board search page."""
+    return [{"next_url": _next_url(parse(html))}]
 
 
-def status_fields(kind: str, html: str) -> dict:
-    """Only what the page status needs: whether the main block is there and
-    whether the page says the ad is closed (one parse per page)."""
+def search_outline(html: str) -> list[dict]:
+    """The next-page link and the job cards of a search page, from one parse."""
     root = parse(html)
-    if kind == "ad":
-        header = root.find("span", ["pdingleft10", "brlefte5"])
-        has_header = header is not None and _HEADER.search(header.text()) is not None
-        return {"has_main": root.find("div", ["offerheadinner"]) is not None, "closed": not has_header}
-    return {"has_main": root.find("div", ["job-main-card"]) is not None,
-            "closed": root.find("div", ["alert-danger", "alert-job"]) is not None}
+    return [{"next_url": _next_url(root), "cards": _search_cards(root)}]
 
 
 def ad_attributes(root) -> list[tuple[str, str]]:

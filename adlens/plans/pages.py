@@ -109,11 +109,12 @@ def listing_pages_until_watermark(spark: SparkSession, root: str, run_date=COLLE
                                   lookback_days: int = 30) -> DataFrame:
     """Listing pages to walk per group, stopping at the group's watermark."""
     cards = X.listing_cards(_pages(spark, root))
-    groups = cards.select("region", "subregion", F.col("jobsector").alias("sector")).distinct()
+    fetches = listing_fetches(_pages(spark, root))
+    groups = fetches.select("region", "subregion", "sector").distinct()
     index = read_table(spark, root, "ad_index", ["uniqueadid", "region", "subregion", "jobsector"])
     snaps = read_table(spark, root, "ad_snapshots", ["uniqueadid", "downloaddate"])
     wm = group_watermarks(groups, index, snaps, run_date - dt.timedelta(days=lookback_days))
-    out = pages_until_watermark(cards, wm, listing_fetches(_pages(spark, root)))
+    out = pages_until_watermark(cards, wm, fetches)
     return out.select("region", "subregion", "sector", "page_no", "last_card_date", "watermark")
 
 

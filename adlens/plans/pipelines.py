@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from adlens.functions.columns import slugify_region, slugify_subregion
 from adlens.operators import extract as X
-from adlens.operators.incremental import (due_for_revisit, exclude_finished, group_watermarks,
-                                          table_watermark)
-from adlens.operators.maintenance import insert_if_absent
+from adlens.operators.incremental import (GROUP, due_for_revisit, exclude_finished, group_watermarks,
+                                          recent_regions, table_watermark)
+from adlens.operators.maintenance import insert_if_absent, rollover_archive
+from adlens.operators.walks import started_groups, walk_listings, walk_search
 from adlens.plans.maintenance import archive_and_purge, attach
-from adlens.plans.pages import listing_fetches, pages_until_watermark
+from adlens.plans.walks import SEARCH_START, changed_group_urls
 from adlens.schemas import KEYS, SCHEMAS
 from adlens.sources.store import TableStore
 from adlens.sources.tables import read_table
@@ -81,34 +82,52 @@ def _report(spark, summary_rows, urls: DataFrame) -> DataFrame:
     return counts.unionByName(nxt).select(*RUN_REPORT)
 
 
+def ad_revisits(index: DataFrame, snaps: DataFrame, day: dt.date) -> DataFrame:
+    """Ads due for their weekly revisit, without closed or too old ones."""
+    due = exclude_finished(due_for_revisit(index, day, weeks=15), snaps, day)
+    return due.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
+                      F.concat(F.lit(AD_URL_BASE), F.regexp_replace("urllinkshort", "^/?ad/", "")).alias("url"))
+
+
+def job_revisits(index: DataFrame, day: dt.date) -> DataFrame:
+    """Job ads due for their weekly revisit."""
+    return due_for_revisit(index, day, weeks=8).select(
+        F.lit("job_revisit").alias("source"), F.col("uniqueid").alias("id"), F.col("urls").alias("url"))
+
+
+def listing_pages_due(pages: DataFrame, counts: DataFrame, index: DataFrame, snaps: DataFrame,
+                      run_date: dt.date, lookback_days: int = 30) -> DataFrame:
+    """Result pages of the groups whose ad total changed and of those already
+    being walked, each down to the group's watermark before ``run_date``;
+    pages not fetched yet or whose fetch failed are among them."""
+    changed = changed_group_urls(counts)
+    started = started_groups(pages).join(changed, GROUP, "left_anti")
+    groups = changed.unionByName(started)
+    marks = group_watermarks(groups, index.select("uniqueadid", "region", "subregion", "jobsector"),
+                             snaps.filter(F.col("downloaddate") < F.lit(run_date)).select("uniqueadid", "downloaddate"),
+                             run_date - dt.timedelta(days=lookback_days))
+    return walk_listings(groups, pages, marks).select(
+        F.lit("listing_page").alias("source"), F.col("page_no").cast("long").alias("id"), "url")
+
+
+def search_pages_due(pages: DataFrame, watermark: dt.date, start: str = SEARCH_START) -> DataFrame:
+    """The first search page, and the page at which the walk over those fetched had to stop."""
+    walk = walk_search(pages, start, watermark)
+    return walk.filter((F.col("step") == 1) | ~F.col("is_read")).select(
+        F.lit("search_page").alias("source"), F.col("step").cast("long").alias("id"), "url")
+
+
 def classifieds_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date,
                           lookback_days: int = 30) -> DataFrame:
-    """Ads due for their weekly revisit on ``next_day`` (without closed or
-    too old ads) and the listing pages to walk down to each group's
-    watermark, from the updated tables."""
-    index = store.read("ad_index")
-    snaps = store.read("ad_snapshots")
-    ads = exclude_finished(due_for_revisit(index, next_day, weeks=15), snaps, next_day)
-    ads = ads.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
-                     F.concat(F.lit(AD_URL_BASE), F.regexp_replace("urllinkshort", "^/?ad/", "")).alias("url"))
-    return ads.unionByName(listing_walk(pages, index, snaps, next_day, lookback_days)).distinct()
-
-
-def listing_walk(pages: DataFrame, index: DataFrame, snaps: DataFrame, run_date: dt.date,
-                 lookback_days: int = 30) -> DataFrame:
-    """Listing page URLs to fetch: each group's result pages down to its watermark."""
-    cards = X.listing_cards(pages)
-    groups = cards.select("region", "subregion", F.col("jobsector").alias("sector")).distinct()
-    wm = group_watermarks(groups, index.select("uniqueadid", "region", "subregion", "jobsector"),
-                          snaps.select("uniqueadid", "downloaddate"), run_date - dt.timedelta(days=lookback_days))
-    walk = pages_until_watermark(cards, wm, listing_fetches(pages))
-    urls = X.expand_page_urls(pages)
-    first = (pages.filter((F.col("kind") == "listing") & (F.col("page_no") == 1))
-             .select(F.col("url").alias("source_url"), "region", "subregion", "sector").distinct())
-    return (urls.join(first, "source_url")
-            .join(walk.select("region", "subregion", "sector", "page_no"),
-                  ["region", "subregion", "sector", "page_no"], "left_semi")
-            .select(F.lit("listing_page").alias("source"), F.col("page_no").cast("long").alias("id"), "url"))
+    """What ``next_day`` must fetch, from the updated tables: ads due for
+    their revisit, the listings of recently seen subregions and the result
+    pages to walk."""
+    index, snaps = store.read("ad_index"), store.read("ad_snapshots")
+    regions = recent_regions(store.read("region_counts"), next_day).select(
+        F.lit("subregion_page").alias("source"), F.lit(None).cast("long").alias("id"), F.col("jobs_url").alias("url"))
+    walk = listing_pages_due(pages, store.read("sector_counts"), index, snaps,
+                             next_day - dt.timedelta(days=1), lookback_days)
+    return ad_revisits(index, snaps, next_day).unionByName(regions).unionByName(walk).distinct()
 
 
 def classifieds_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
@@ -157,40 +176,69 @@ def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) ->
     return out
 
 
-def job_board_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date) -> DataFrame:
+def job_board_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date,
+                        watermark: dt.date | None = None) -> DataFrame:
     """Job ads due for their weekly revisit on ``next_day`` from the updated
-    (purged) index, and the next search pages linked from today's pages."""
-    jobs = due_for_revisit(store.read("job_index"), next_day, weeks=8)
-    jobs = jobs.select(F.lit("job_revisit").alias("source"), F.col("uniqueid").alias("id"),
-                       F.col("urls").alias("url"))
-    nxt = (X.next_search_links(pages).filter(F.col("next_url").isNotNull())
-           .select(F.lit("search_page").alias("source"), F.col("page_no").cast("long").alias("id"),
-                   F.col("next_url").alias("url")))
-    return jobs.unionByName(nxt).distinct()
+    (purged) index, and the search pages to fetch.  ``watermark`` is the
+    latest post date known before the day's pages were inserted."""
+    index = store.read("job_index")
+    if watermark is None:
+        watermark = table_watermark(index, "postdate", next_day).first()["watermark"]
+    return job_revisits(index, next_day).unionByName(search_pages_due(pages, watermark)).distinct()
+
+
+ROLLOVERS = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("exported_rows", T.LongType()),
+                          T.StructField("path", T.StringType())])
+
+
+def roll_over_month(store: TableStore, run_date: dt.date, export_dir: str) -> list[tuple]:
+    """On the first day of a month, export and empty the job archive before the day's ads join it.
+
+    The table ``archive_rollovers`` records each finished rollover, so a rerun
+    of the day leaves the archive alone, and one that was interrupted after
+    its export is done again.  Ads that an interrupted run had archived but
+    not purged are purged first.
+    """
+    if run_date.day != 1:
+        return []
+    if not store.exists("archive_rollovers"):
+        store.create_empty("archive_rollovers", ROLLOVERS)
+    if not store.read("archive_rollovers").filter(F.col("run_date") == F.lit(run_date)).isEmpty():
+        return []
+    archive_and_purge(store, run_date)
+    done = rollover_archive(store, "job_archive", run_date, export_dir)
+    if not done["emptied"]:
+        raise RuntimeError(f"the export {done['path']} does not hold every archived row; the archive is unchanged")
+    store.append("archive_rollovers", store.spark.createDataFrame(
+        [(run_date, done["exported_rows"], done["path"])], ROLLOVERS))
+    return [("job_archive (exported)", done["exported_rows"], -done["exported_rows"], done["archive_rows_after"])]
 
 
 def job_board_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
                            store_root: str | None = None) -> DataFrame:
     """One job-board collection day: rows before, added (negative for
-    purges) and after for each step, then the URLs due the next day."""
+    purges and exports) and after for each step, then the URLs due the next
+    day.  The first day of a month starts with the archive's rollover to CSV
+    in the store's folder ``exports``."""
     store = attach(spark, root, ["job_index", "job_snapshots", "job_archive"], store_root)
     pages = read_table(spark, root, "fetched_pages")
-    counts = job_board_update(store, pages, run_date)
-    return _report(spark, counts, job_board_next_urls(store, pages, run_date + dt.timedelta(days=1)))
+    rolled = roll_over_month(store, run_date, f"{store.root}/exports")
+    known = table_watermark(store.read("job_index"), "postdate", run_date).first()["watermark"]
+    counts = rolled + job_board_update(store, pages, run_date)
+    return _report(spark, counts, job_board_next_urls(store, pages, run_date + dt.timedelta(days=1), known))
 
 
 def next_fetch_urls(spark: SparkSession, root: str, run_date=RUN_DAY, lookback_days: int = 30) -> DataFrame:
-    """URLs the outside fetcher must get next: ads due for their weekly
-    revisit, job ads due for theirs, and listing pages to walk down to each
-    group's watermark.  Rows are (source, id, url)."""
-    ad_index = read_table(spark, root, "ad_index")
+    """URLs the outside fetcher must get next: ads and job ads due for their
+    weekly revisit, listing pages to walk down to each group's watermark and
+    search pages.  Rows are (source, id, url)."""
+    index = read_table(spark, root, "ad_index")
     snaps = read_table(spark, root, "ad_snapshots", ["uniqueadid", "postdate", "adstatus", "downloaddate"])
-    ads = exclude_finished(due_for_revisit(ad_index, run_date, weeks=15), snaps, run_date)
-    ads = ads.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
-                     F.concat(F.lit(AD_URL_BASE), F.regexp_replace("urllinkshort", "^/?ad/", "")).alias("url"))
-    jobs = due_for_revisit(read_table(spark, root, "job_index", ["uniqueid", "postdate", "urls"]),
-                           run_date, weeks=8)
-    jobs = jobs.select(F.lit("job_revisit").alias("source"), F.col("uniqueid").alias("id"), F.col("urls").alias("url"))
+    jobs = read_table(spark, root, "job_index", ["uniqueid", "postdate", "urls"])
     pages = read_table(spark, root, "fetched_pages")
-    listing = listing_walk(pages, ad_index, snaps, run_date, lookback_days)
-    return ads.unionByName(jobs).unionByName(listing).distinct()
+    known = table_watermark(jobs, "postdate", run_date).first()["watermark"]
+    return (ad_revisits(index, snaps, run_date)
+            .unionByName(job_revisits(jobs, run_date))
+            .unionByName(listing_pages_due(pages, read_table(spark, root, "sector_counts"), index, snaps,
+                                           run_date, lookback_days))
+            .unionByName(search_pages_due(pages, known)).distinct())

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,18 +107,27 @@ def read_region_snapshots(spark: SparkSession, paths: str | Sequence[str]) -> Da
 
 # -- headerless key/value mappings ----------------------------------------------------------
 
-def read_mapping(spark: SparkSession, path: str) -> DataFrame:
+def read_mapping(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Headerless raw,mapped CSV; a later line wins for a repeated raw value.
 
-    Line order is taken from the file position of each row (file name and
-    line offset), which is stable however the file is split.
+    Values are kept exactly: case, outer spaces, quotes, line breaks and the
+    text 'NA'; an empty value is empty text.  Files may hold quoted line
+    breaks, so each is read by one task and row ids follow its lines.
     """
     schema = T.StructType([T.StructField("raw_value", T.StringType(), True),
                            T.StructField("mapped_value", T.StringType(), True)])
-    df = spark.read.schema(schema).option("header", "false").csv(path)
-    df = df.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
-    order = F.struct("_file", "_pos")
-    return df.groupBy("raw_value").agg(F.max_by("mapped_value", order).alias("mapped_value"))
+    df = (spark.read.schema(schema).option("header", "false").option("escape", '"').option("multiLine", "true")
+          .option("lineSep", line_sep).csv(path))
+    order = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+    rows = df.select(*[F.coalesce(c, F.lit("")).alias(c) for c in df.columns], order.alias("line"))
+    return rows.groupBy("raw_value").agg(F.max_by("mapped_value", "line").alias("mapped_value"))
+
+
+def read_mappings(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Several mapping files as one table; ``paths`` names the file of each kind."""
+    parts = [read_mapping(spark, path).select(F.lit(kind).alias("kind"), "raw_value", "mapped_value")
+             for kind, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- older job-board export -------------------------------------------------------------------
@@ -132,47 +142,67 @@ LEGACY_COUNT_COLUMNS = ["num_applicants", "num_vacancies", "num_reviewed", "num_
                         "num_rejected"]
 
 
-def unwrap_bytes(c) -> F.Column:
-    """Text of a Python bytes literal such as b'Cairo' (or the text as is)."""
-    return F.regexp_replace(F.regexp_replace(c, r"(?s)^b(['\"])(.*)\1$", "$2"), r"\\(['\"\\])", "$1")
+def literal_text(c: Column, prefix: str = "b") -> Column:
+    """Text of a printed Python literal such as b'Cairo' (other text stays as it is).
+
+    In a bytes literal, runs of escapes such as \\xd8\\xb4 are UTF-8; in a
+    string literal each is one character.
+    """
+    literal = rf"(?s)^{prefix}(['\"])(.*)\1$"
+    is_bytes = c.startswith("b")
+    tokens = F.regexp_extract_all(F.regexp_replace(c, literal, "$2"),
+                                  F.lit(r"(?s)(?:\\x[0-9a-fA-F]{2})+|\\.|[^\\]+|\\$"), F.lit(0))
 
+    def plain(t: Column) -> Column:
+        raw = F.unhex(F.replace(t, F.lit("\\x"), F.lit("")))
+        return (F.when(t.rlike(r"^\\x[0-9a-fA-F]{2}"),
+                       F.when(is_bytes, F.make_valid_utf8(raw.cast("string")))
+                       .otherwise(F.decode(raw, "ISO-8859-1")))
+                .when(t == "\\n", "\n").when(t == "\\t", "\t").when(t == "\\r", "\r")
+                .when(t.startswith("\\") & (F.length(t) == 2), F.substring(t, 2, 1)).otherwise(t))
 
-def bracketed_items(c) -> F.Column:
+    return F.when(c.rlike(literal), F.array_join(F.transform(tokens, plain), "")).otherwise(c)
+
+
+def bracketed_items(c: Column) -> Column:
     """Items of a printed Python list such as "['a', b'c']"; "[]" is empty."""
     inner = F.regexp_replace(trim_ws(c), r"^\[|\]$", "")
     item = "b?'(?:[^'\\\\]|\\\\.)*'" + '|b?"(?:[^"\\\\]|\\\\.)*"'
-    items = F.regexp_extract_all(inner, F.lit(item), 0)
-    return F.when(c.isNull(), F.lit(None).cast("array<string>")).otherwise(
-        F.transform(items, lambda x: F.regexp_replace(
-            F.regexp_replace(x, r"^b?(['\"])(.*)\1$", "$2"), r"\\(['\"\\])", "$1")))
+    items = F.regexp_extract_all(inner, F.lit(item), F.lit(0))
+    return F.when(c.isNotNull(), F.transform(items, lambda x: literal_text(x, "b?")))
 
 
 def read_legacy_export(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """The older job-board export: 19 text columns, byte-string literals,
-    bracketed lists, 'M/d/yyyy' dates and counts with thousands commas."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in LEGACY_COLUMNS])
-    r = spark.read.schema(schema).option("header", "true").option("escape", '"') \
-        .option("multiLine", "true").option("nullValue", "NA").option("enforceSchema", "false")
+    """The older job-board export: byte-string literals, bracketed lists,
+    'M/d/yyyy' dates with or without a time, and counts with thousands commas.
+
+    Its 19 columns are found by their header names; further columns are
+    skipped and absent ones are NULL."""
+    r = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+         .option("nullValue", "NA"))
     df = r.csv(list(path) if not isinstance(path, str) else path)
     cols = []
     for c in LEGACY_COLUMNS:
-        col = F.col(f"`{c}`")
+        col = F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string")
         name = c.replace("-", "_")
         if c in LEGACY_LIST_COLUMNS:
             cols.append(bracketed_items(col).alias(name))
         elif c in LEGACY_COUNT_COLUMNS:
-            cols.append(F.regexp_replace(unwrap_bytes(col), ",", "").try_cast("long").alias(name))
+            cols.append(F.regexp_replace(literal_text(col), ",", "").try_cast("long").alias(name))
         elif c == "postdate":
-            cols.append(F.try_to_date(unwrap_bytes(col), "M/d/yyyy").alias(name))
+            day = F.regexp_extract(literal_text(col), r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?:\s|$)", 1)
+            cols.append(F.try_to_date(day, "M/d/yyyy").alias(name))
         else:
-            cols.append(unwrap_bytes(col).alias(name))
+            cols.append(literal_text(col).alias(name))
     return df.select(*cols)
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> str:
     """Write one file set per value of ``by``; only the written values'
     partitions are replaced (dynamic partition overwrite), so a rerun for one
-    subregion rewrites that subregion's part of the folder and nothing else."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    subregion rewrites that subregion's part of the folder and nothing else.
+    Rows are first brought together by value; adaptive execution splits large
+    values over several tasks, so the files per value follow its size."""
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
     return path

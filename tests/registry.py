@@ -1,7 +1,7 @@
 """Jobs under test, by name."""
 
 from adlens.plans import (classifieds, features, incremental, jobboard, maintenance, pages, pipelines,
-                          text, trends)
+                          text, trends, walks)
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -69,5 +69,7 @@ JOBS = {
         "regional_vacancy_share": trends.regional_vacancy_share,
         "ad_snapshot_page_insert": pipelines.ad_snapshot_page_insert,
         "next_fetch_urls": pipelines.next_fetch_urls,
+        "listing_walk_urls": walks.listing_walk_urls,
+        "job_search_walk": walks.job_search_walk,
         "job_feature_table": features.job_feature_table,
 }

@@ -5,7 +5,8 @@ import tempfile
 
 from adlens.operators.maintenance import archive_finished
 from adlens.plans.maintenance import archive_and_purge, attach
-from adlens.plans.pipelines import classifieds_update, job_board_next_urls, job_board_update
+from adlens.plans.pipelines import (classifieds_update, job_board_next_urls, job_board_update,
+                                     roll_over_month)
 from adlens.schemas import JOB_KEY
 from adlens.sources.tables import read_table
 
@@ -49,3 +50,18 @@ def test_crash_between_archive_and_purge_is_cleared_by_rerun(spark, sf001):
     archive_and_purge(crashed, RUN)
     for name in ["job_archive", "job_snapshots", "job_index"]:
         assert sorted(map(repr, crashed.read(name).collect())) == sorted(map(repr, clean.read(name).collect())), name
+
+
+def test_month_rolls_over_once_and_again_after_an_interrupted_export(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="adlens-month-")
+    store = attach(spark, sf001, ["job_index", "job_snapshots", "job_archive"], folder)
+    assert roll_over_month(store, dt.date(2018, 1, 2), f"{folder}/exports") == []
+    archive_and_purge(store, RUN)
+    archived = store.read("job_archive")
+    # The export lands, then the run stops before emptying the archive.
+    archived.write.parquet(f"{folder}/exports/job_archive_01012018_interrupted")
+    n = archived.count()
+    assert roll_over_month(store, RUN, f"{folder}/exports") == [("job_archive (exported)", n, -n, 0)]
+    store.append("job_archive", archived.limit(3))
+    assert roll_over_month(store, RUN, f"{folder}/exports") == []
+    assert store.read("job_archive").count() == 3
