@@ -109,22 +109,14 @@ def moments(df: DataFrame, label: str, features: Sequence[str]):
 def independent_columns(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Indexes of a maximal set of linearly independent design columns, kept
     in order: a column is dropped when its residual, after projecting on the
-    columns kept so far, is (relatively) zero."""
+    columns kept so far, is (relatively) zero.  One elimination, in which every
+    kept column is swept out of those after it."""
     keep: list[int] = []
-    for j in range(xtx.shape[0]):
-        trial = keep + [j]
-        sub = xtx[np.ix_(trial, trial)]
-        diag = xtx[j, j]
-        if diag <= 0:
-            continue
-        if keep:
-            a = xtx[np.ix_(keep, keep)]
-            b = xtx[np.ix_(keep, [j])]
-            resid = diag - float((b.T @ np.linalg.solve(a, b))[0, 0])
-        else:
-            resid = diag
-        if resid > tol * max(diag, 1.0) and np.isfinite(np.linalg.cond(sub)):
+    left = xtx.astype(float)
+    for j, size in enumerate(np.diag(xtx)):
+        if size > 0 and left[j, j] > tol * max(size, 1.0):
             keep.append(j)
+            left = left - np.outer(left[:, j], left[j] / left[j, j])
     return keep
 
 

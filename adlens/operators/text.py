@@ -80,42 +80,42 @@ def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int =
 ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]
 
 
-def role_members(slotted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """(role, row) pairs: a row belongs to each first-slot role that equals
-    any of its three role slots, once per role."""
-    vocab = slotted.select(F.col("role1").alias("role")).filter(F.col("role").isNotNull()).distinct()
-    roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
-    members = slotted.select("*", F.explode_outer(roles).alias("role")).filter(F.col("role").isNotNull())
-    return members.join(vocab, "role", "left_semi")
-
+def top_per_role(slotted: DataFrame, k: int, pairs: bool = False) -> DataFrame:
+    """The ``k`` most frequent pooled tokens (``kind`` 'term') and, with ``pairs``,
+    adjacent token pairs ('pair') of each role: (role, kind, w1, w2, n, first, rank).
 
-def pooled_term_counts(members: DataFrame) -> DataFrame:
-    """(role, term, n, first) over the pooled token lists of each role.
+    Roles are those that some row names first; a row counts for each of them
+    that it names in any of its three slots, once.  Ties go to the first
+    occurrence by (uniqueid, postdate, downloaddate, tier, position);
+    'archive' sorts before 'live', and no pair spans two rows.
 
-    ``first`` orders occurrences by (uniqueid, postdate, downloaddate, tier,
-    token position); 'archive' sorts before 'live'.
+    One pass: every row emits its own counts and an entry without words that
+    tells whether it names the role first.
     """
-    terms = (members.select("role", *ORDER_FIELDS, F.posexplode_outer("tokens").alias("pos", "term"))
-             .filter(F.col("term").isNotNull()))
-    return (terms.groupBy("role", "term")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.min(F.struct(*ORDER_FIELDS, "pos")).alias("first")))
-
-
-def pooled_bigram_counts(members: DataFrame) -> DataFrame:
-    """(role, w1, w2, n, first) over adjacent pairs within each row; no pair
-    spans two rows."""
-    pairs = (members.select("role", *ORDER_FIELDS, F.inline_outer("bigram_stats"))
-             .filter(F.col("w1").isNotNull()))
-    return (pairs.groupBy("role", "w1", "w2")
-            .agg(F.sum("n").alias("n"),
-                 F.min(F.struct(*ORDER_FIELDS, F.col("first_pos").alias("pos"))).alias("first")))
-
-
-def top_per_role(counts: DataFrame, k: int) -> DataFrame:
-    """Ranks 1..k per role by n descending, then first occurrence."""
-    w = Window.partitionBy("role").orderBy(F.desc("n"), F.asc("first"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    none = F.lit(None).cast("string")
+
+    def entry(kind, w1, w2, n, pos):
+        return F.struct(F.lit(kind).alias("kind"), w1.alias("w1"), w2.alias("w2"), n.cast("long").alias("n"),
+                        pos.cast("int").alias("pos"))
+
+    parts = [F.array(entry("role", none, none, F.lit(1), F.lit(0))),
+             F.transform(tx.term_stats(F.col("tokens")), lambda t: entry("term", t["term"], none, t["n"], t["first_pos"]))]
+    if pairs:
+        parts.append(F.transform(tx.bigram_stats(F.col("tokens")),
+                                 lambda p: entry("pair", p["w1"], p["w2"], p["n"], p["first_pos"])))
+    # NULL tokens have no statistics, but the row still names its roles.
+    parts = [parts[0], *[F.coalesce(p, F.slice(parts[0], 1, 0)) for p in parts[1:]]]
+    roles = F.array_distinct(F.filter(F.array("role1", "role2", "role3"), lambda r: r.isNotNull()))
+    rows = slotted.select(*ORDER_FIELDS, "role1", roles.alias("_roles"), F.concat(*parts).alias("_entries"))
+    members = rows.select(*ORDER_FIELDS, "role1", "_entries", F.explode_outer("_roles").alias("role"))
+    entries = members.select(*ORDER_FIELDS, "role", F.col("role").eqNullSafe(F.col("role1")).alias("named"),
+                             F.inline_outer("_entries")).filter(F.col("role").isNotNull())
+    counts = entries.groupBy("role", "kind", "w1", "w2").agg(
+        F.sum("n").alias("n"), F.min(F.struct(*ORDER_FIELDS, "pos")).alias("first"), F.max("named").alias("named"))
+    by_count = Window.partitionBy("role", "kind").orderBy(F.desc("n"), F.asc("first"))
+    top = counts.withColumn("rank", F.row_number().over(by_count).cast("int")).filter(F.col("rank") <= k)
+    return (top.withColumn("named", F.max("named").over(Window.partitionBy("role")))
+            .filter(F.col("named") & (F.col("kind") != "role")).drop("named"))
 
 
 def role_label(role: F.Column) -> F.Column:

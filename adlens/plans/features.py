@@ -41,28 +41,32 @@ def dummy_columns(df: DataFrame, kind: str, vocabulary: list[str]) -> list:
             for v, name in dummy_names(kind, vocabulary).items()]
 
 
-def first_slot_vocabularies(df: DataFrame) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL first-slot categories per kind, in one small
+def first_slot_counts(df: DataFrame) -> dict[str, dict[str, int]]:
+    """Rows per first-slot category of each kind, categories in order, in one small
     collect (categories, not rows)."""
     firsts = df.select(F.explode(F.array(
         F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
         F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
-    rows = (firsts.select("v.*").filter(F.col("category").isNotNull()).distinct().collect())
-    out: dict[str, list[str]] = {}
-    for kind, cat in rows:
-        out.setdefault(kind, []).append(cat)
-    return {k: sorted(v) for k, v in out.items()}
+    rows = firsts.select("v.*").filter(F.col("category").isNotNull()).groupBy("kind", "category").count().collect()
+    out: dict[str, dict[str, int]] = {"role": {}, "industry": {}}
+    for kind, category, n in sorted(rows):
+        out[kind][category] = n
+    return out
 
 
-def job_features(history: DataFrame, category_map: DataFrame, word_tags: DataFrame) -> DataFrame:
-    """One row per history row: the label, ad, candidate, place and text
-    features, skill scores, recoded first slots and multi-hot dummies."""
+def recoded_slots(history: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The history with its first three roles and industries, recoded through the category map."""
     maps = mapping_literals(resolve_mapping(category_map))
     empty = F.create_map().cast("map<string,string>")
     h = history.withColumn("roles", recode_items(F.col("roles"), maps.get("role", empty)))
-    h = h.withColumn("industries", recode_items(F.col("industries"), maps.get("industry", empty)))
-    h = slot_columns(h)
-    h = tops.requirement_text_features(h, word_tags)
+    return slot_columns(h.withColumn("industries", recode_items(F.col("industries"), maps.get("industry", empty))))
+
+
+def job_features(slotted: DataFrame, word_tags: DataFrame, counts: dict[str, dict[str, int]]) -> DataFrame:
+    """One row per history row: the label, ad, candidate, place and text
+    features, skill scores, recoded first slots and multi-hot dummies of the
+    categories in ``counts``."""
+    h = tops.requirement_text_features(slotted, word_tags)
     exp = parse_experience("experience_needed")
     base = h.select(
         *HISTORY_KEY, "num_applicants",
@@ -74,14 +78,14 @@ def job_features(history: DataFrame, category_map: DataFrame, word_tags: DataFra
         *location_columns(),
         "role1", "role2", "role3", "industry1", "industry2", "industry3",
         "hard_skills", "soft_skills")
-    vocab = first_slot_vocabularies(base)
-    roles, industries = vocab.get("role", []), vocab.get("industry", [])
-    return base.select("*", *dummy_columns(base, "role", roles), *dummy_columns(base, "industry", industries))
+    return base.select("*", *[c for kind in ("role", "industry") for c in dummy_columns(base, kind, list(counts[kind]))])
 
 
-def _inputs(spark, root):
-    history = read_history(spark, root)
-    return history, read_table(spark, root, "category_map"), read_table(spark, root, "word_tags")
+def _features(spark, root) -> tuple[DataFrame, dict[str, dict[str, int]]]:
+    """The feature table and the counts of its first-slot categories."""
+    slotted = recoded_slots(read_history(spark, root), read_table(spark, root, "category_map"))
+    counts = first_slot_counts(slotted)
+    return job_features(slotted, read_table(spark, root, "word_tags"), counts), counts
 
 
 def job_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +102,7 @@ def job_feature_table(spark: SparkSession, root: str) -> DataFrame:
     one 0/1 column role_<category> / industry_<category> per first-slot
     category, set when any of the three slots names it.
     """
-    return job_features(*_inputs(spark, root))
+    return _features(spark, root)[0]
 
 
 BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "some_travel",
@@ -107,27 +111,15 @@ BASE_FEATURES = ["days_posted", "no_company_identity", "parttime", "contract", "
                  "other_region", "requirements_num", "requirement_bachelor"]
 
 
-def baselines(features: DataFrame) -> set[tuple[str, str]]:
-    """The baseline (kind, category) of each kind: its most frequent first slot (ties by
-    name), left out of the design.  One small aggregate for both kinds."""
-    firsts = features.select(F.explode(F.array(
-        F.struct(F.lit("role").alias("kind"), F.col("role1").alias("category")),
-        F.struct(F.lit("industry").alias("kind"), F.col("industry1").alias("category")))).alias("v"))
-    counts = firsts.select("v.*").filter(F.col("category").isNotNull()).groupBy("kind", "category").count()
-    # Smallest (-count, name): the most frequent category, ties by name.
-    best = counts.groupBy("kind").agg(F.min(F.struct((-F.col("count")).alias("c"), F.col("category"))).alias("top"))
-    return {(r["kind"], r["top"]["category"]) for r in best.collect()}
-
-
 def applicant_regression(spark: SparkSession, root: str) -> DataFrame:
     """OLS of applicant counts on ad, candidate, place and text features and
     role and industry dummies (baseline: each kind's most frequent first
-    slot).  Returns one row per term with coefficient, standard error, t, p
-    and the fit's R squared."""
-    feats = job_features(*_inputs(spark, root)).cache()
-    dummies = [c for c in feats.columns if c.startswith("role_") or c.startswith("industry_")]
-    drop = {name for kind, category in baselines(feats) for name in _names(kind, category)}
-    design = BASE_FEATURES + [c for c in dummies if c not in drop]
-    out = fit_ols(spark, feats, "num_applicants", design)
-    feats.unpersist()
-    return out
+    slot, ties by name).  Returns one row per term with coefficient, standard
+    error, t, p and the fit's R squared.  The text features are computed once,
+    in the pass that sums the moments."""
+    feats, counts = _features(spark, root)
+    design = list(BASE_FEATURES)
+    for kind, of in counts.items():
+        baseline = min(of, key=lambda c: (-of[c], c), default=None)
+        design += [name for category, name in dummy_names(kind, list(of)).items() if category != baseline]
+    return fit_ols(spark, feats, "num_applicants", design)

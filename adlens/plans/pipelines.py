@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.columns import slugify_region, slugify_subregion
+from adlens.functions.columns import download_date, slugify_region, slugify_subregion
 from adlens.operators import extract as X
 from adlens.operators.incremental import (GROUP, due_for_revisit, exclude_finished, group_watermarks,
                                           recent_regions, table_watermark)
-from adlens.operators.maintenance import insert_if_absent, rollover_archive
+from adlens.operators.maintenance import insert_if_absent, rollover_archive, value_range
 from adlens.operators.walks import started_groups, walk_listings, walk_search
 from adlens.plans.maintenance import archive_and_purge, attach
 from adlens.plans.walks import SEARCH_START, changed_group_urls
@@ -30,17 +30,24 @@ SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),
                         T.StructField("rows_after", T.LongType())])
 
 
+def fetch_days(pages: DataFrame) -> tuple:
+    """First and last download date of the pages, read from their fetch times alone."""
+    return value_range(pages.select(download_date("fetched_at").alias("day")), "day")
+
+
 def _insert(store: TableStore, name: str, rows: DataFrame, order_by,
-            also_in: tuple[str, ...] = ()) -> tuple[str, int, int, int]:
+            also_in: tuple[str, ...] = (), days: tuple | None = None) -> tuple[str, int, int, int]:
     """Insert-if-absent of ``rows`` into table ``name`` (keys stored in the
-    ``also_in`` tables count as present too); returns counts."""
+    ``also_in`` tables count as present too); returns counts.  ``days`` is the
+    range of the rows' download dates, which limits the stored keys read."""
     existing = store.read(name)
     before = existing.count()
     cols = [f.name for f in SCHEMAS[name].fields]
     present = existing.select(*KEYS[name])
     for other in also_in:
         present = present.unionByName(store.read(other).select(*KEYS[name]))
-    new = insert_if_absent(present, rows, KEYS[name], order_by).select(*cols)
+    new = insert_if_absent(present, rows, KEYS[name], order_by,
+                           prune_on="downloaddate" if days else None, prune_range=days).select(*cols)
     store.append(name, new)
     after = store.read(name).count()
     return name, before, after - before, after
@@ -59,11 +66,12 @@ def classifieds_update(store: TableStore, pages: DataFrame) -> list[tuple]:
     cards = X.extract_ad_cards(pages).select(
         "*", slugify_region("region").alias("freg"), slugify_subregion("subregion").alias("fsubreg"))
     details = X.extract_ad_details(pages).filter(F.col("uniqueadid").isNotNull() & F.col("postdate").isNotNull())
+    days = fetch_days(pages)
     return [
-        _insert(store, "region_counts", region, KEYS["region_counts"]),
-        _insert(store, "sector_counts", sector, KEYS["sector_counts"]),
+        _insert(store, "region_counts", region, KEYS["region_counts"], days=days),
+        _insert(store, "sector_counts", sector, KEYS["sector_counts"], days=days),
         _insert(store, "ad_index", cards, KEYS["ad_index"]),
-        _insert(store, "ad_snapshots", details, ["fetched_at", "url"]),
+        _insert(store, "ad_snapshots", details, ["fetched_at", "url"], days=days),
     ]
 
 
@@ -146,11 +154,12 @@ def ad_snapshot_page_insert(spark: SparkSession, root: str, store_root: str | No
     """Insert the day's extracted ad snapshots into the stored snapshot table
     (stored rows win; the first fetch of each new key); returns the rows inserted."""
     store = attach(spark, root, ["ad_snapshots"], store_root)
-    details = X.extract_ad_details(read_table(spark, root, "fetched_pages"))
+    pages = read_table(spark, root, "fetched_pages")
+    details = X.extract_ad_details(pages)
     details = details.filter(F.col("uniqueadid").isNotNull() & F.col("postdate").isNotNull())
     cols = [f.name for f in SCHEMAS["ad_snapshots"].fields]
     new = insert_if_absent(store.read("ad_snapshots"), details, KEYS["ad_snapshots"], ["fetched_at", "url"],
-                           prune_on="downloaddate")
+                           prune_on="downloaddate", prune_range=fetch_days(pages))
     _, inserted = store.append_returning("ad_snapshots", new.select(*cols))
     return inserted
 
@@ -163,7 +172,8 @@ def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) ->
     cards = X.extract_job_cards(pages).filter(F.col("postdate") >= F.lit(wm))
     details = X.extract_job_details(pages).filter(F.col("uniqueid").isNotNull() & F.col("postdate").isNotNull())
     out = [_insert(store, "job_index", cards, KEYS["job_index"]),
-           _insert(store, "job_snapshots", details, ["fetched_at", "url"], also_in=("job_archive",))]
+           _insert(store, "job_snapshots", details, ["fetched_at", "url"], also_in=("job_archive",),
+                   days=fetch_days(pages))]
     before = {n: store.read(n).count() for n in ["job_index", "job_snapshots", "job_archive"]}
     archive_and_purge(store, run_date)
     after = {n: store.read(n).count() for n in before}

@@ -85,20 +85,14 @@ def job_skill_scores(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root).select(*HISTORY_KEY, "hard_skills", "soft_skills")
 
 
-def _role_members(spark, root, stop=None):
-    h = read_history(spark, root, REQ_COLUMNS + ["roles"])
-    if stop is None:
-        stop = ops.stopwords_from(read_table(spark, root, "word_tags"))
-    return ops.add_tokens(slot_columns(h), stop)
-
-
 def role_term_weights(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Per first-slot role: its k most frequent pooled tokens, each weighted
     by its count over the role's largest count, for word-cloud displays."""
-    members = ops.role_members(_role_members(spark, root), HISTORY_KEY)
-    top = ops.top_per_role(ops.pooled_term_counts(members), k)
+    stop = ops.stopwords_from(read_table(spark, root, "word_tags"))
+    history = slot_columns(read_history(spark, root, REQ_COLUMNS + ["roles"]))
+    top = ops.top_per_role(ops.add_tokens(history, stop), k)
     top = top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy("role")))
-    return top.select("role", ops.role_label(F.col("role")).alias("label"), "term", "n", "rank",
+    return top.select("role", ops.role_label(F.col("role")).alias("label"), F.col("w1").alias("term"), "n", "rank",
                       F.col("weight").cast("double").alias("weight"))
 
 
@@ -109,16 +103,11 @@ def role_keywords(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
     Rows are (role, kind, w1, w2, n, rank): kind 'noun' has w2 NULL; kind
     'bigram' holds a pair anchored on one of the role's top nouns.
     """
-    word_tags = read_table(spark, root, "word_tags")
-    stop, non_nouns = ops.lexicon_sets(word_tags)
-    rows = ops.add_term_stats(_role_members(spark, root, stop), k)
-    members = ops.role_members(rows, HISTORY_KEY)
-    terms = ops.top_per_role(ops.pooled_term_counts(members), k)
-    nouns = terms.filter(tx.is_noun(F.col("term"), non_nouns))
-    noun_lists = nouns.groupBy("role").agg(F.collect_set("term").alias("_nouns"))
-    pairs = ops.top_per_role(ops.pooled_bigram_counts(members), k).join(noun_lists, "role")
-    anchored = pairs.filter(F.array_contains("_nouns", F.col("w1"))
-                            | (F.array_contains("_nouns", F.col("w2")) & (F.col("w1") != F.col("w2"))))
-    return (nouns.select("role", F.lit("noun").alias("kind"), F.col("term").alias("w1"),
-                         F.lit(None).cast("string").alias("w2"), "n", "rank")
-            .unionByName(anchored.select("role", F.lit("bigram").alias("kind"), "w1", "w2", "n", "rank")))
+    stop, non_nouns = ops.lexicon_sets(read_table(spark, root, "word_tags"))
+    history = slot_columns(read_history(spark, root, REQ_COLUMNS + ["roles"]))
+    top = ops.top_per_role(ops.add_tokens(history, stop), k, pairs=True)
+    noun = (F.col("kind") == "term") & tx.is_noun(F.col("w1"), non_nouns)
+    top = top.withColumn("_nouns", F.collect_set(F.when(noun, F.col("w1"))).over(Window.partitionBy("role")))
+    anchored = F.array_contains("_nouns", F.col("w1")) | F.array_contains("_nouns", F.col("w2"))
+    return (top.filter(noun | ((F.col("kind") == "pair") & anchored))
+            .select("role", F.when(noun, "noun").otherwise("bigram").alias("kind"), "w1", "w2", "n", "rank"))

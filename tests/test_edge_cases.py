@@ -11,7 +11,7 @@ from adlens.functions.flags import job_text_flags
 from adlens.operators.maintenance import rollover_archive
 from adlens.operators.recode import memberships, slot_columns
 from adlens.operators.reports import summary_stats
-from adlens.plans.features import dummy_columns, first_slot_vocabularies
+from adlens.plans.features import dummy_columns, first_slot_counts
 from adlens.plans.pages import pages_until_watermark
 from adlens.sources.store import TableStore
 
@@ -35,18 +35,18 @@ def test_second_slot_category_gets_no_dummy(spark):
     df = spark.createDataFrame([(1, ["Sales", "IT"]), (2, ["IT"]), (3, ["Legal", "Sales", "Sales"])],
                                "id long, roles array<string>")
     slotted = slot_columns(df)
-    vocab = first_slot_vocabularies(slotted.withColumn("industry1", F.lit(None).cast("string")))
-    assert vocab == {"role": ["IT", "Legal", "Sales"]}
+    vocab = first_slot_counts(slotted.withColumn("industry1", F.lit(None).cast("string")))
+    assert vocab == {"role": {"IT": 1, "Legal": 1, "Sales": 1}, "industry": {}}
     wide = slotted.withColumn("industry1", F.lit(None).cast("string"))
-    got = {r.id: r for r in wide.select("id", *dummy_columns(wide, "role", vocab["role"])).collect()}
+    got = {r.id: r for r in wide.select("id", *dummy_columns(wide, "role", list(vocab["role"]))).collect()}
     assert (got[1].role_Sales, got[1].role_IT, got[1].role_Legal) == (1, 1, 0)
     long = sorted((r.id, r.category) for r in memberships(
         slotted.select("*", *[F.lit(None).cast("string").alias(f"industry{i}") for i in (1, 2, 3)]), ["id"])
         .collect())
     assert long == [(1, "IT"), (1, "Sales"), (2, "IT"), (3, "Legal"), (3, "Sales")]
     only_second = spark.createDataFrame([(1, ["Sales", "Art"])], "id long, roles array<string>")
-    assert first_slot_vocabularies(slot_columns(only_second).withColumn("industry1", F.lit(None).cast("string"))) \
-        == {"role": ["Sales"]}
+    assert first_slot_counts(slot_columns(only_second).withColumn("industry1", F.lit(None).cast("string"))) \
+        == {"role": {"Sales": 1}, "industry": {}}
 
 
 def test_paging_stops_after_first_page_older_than_watermark(spark):
