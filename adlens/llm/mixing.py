@@ -36,11 +36,12 @@ def _join_source(rows: DataFrame, plan: DataFrame, id_column: Column) -> DataFra
     return rows.withColumn("salt", F.pmod(F.hash(id_column), F.lit(SALTS))).join(salted, ["origin", "salt"]).drop("salt")
 
 
-def find_exponent(shares: DataFrame, size: float = 1.0, max_repeats: float | None = None,
+def find_exponent(shares: DataFrame, size: float | None = 1.0, max_repeats: float | None = None,
                   entropy: float | None = None) -> float:
     """The exponent in [0, 1] for ``shares`` (column ``share``), by bisection in parallel steps.
 
-    ``size`` is the budget over all tokens.  The smallest exponent is taken that
+    ``size`` is the budget over all tokens; None stands for the smallest that
+    holds every source whole, with the largest source once.  The smallest exponent is taken that
     repeats no source more than ``max_repeats`` times and whose mixture has at
     most ``entropy`` nats.  If none does, the answer is 1.
     """
@@ -49,12 +50,13 @@ def find_exponent(shares: DataFrame, size: float = 1.0, max_repeats: float | Non
         grid = [low + (high - low) * i / STEPS for i in range(STEPS + 1)]
         p = F.col("share")
         row = shares.agg(*[F.struct(F.sum(F.pow(p, F.lit(x))), F.sum(F.pow(p, F.lit(x)) * F.log(p)),
-                                    F.max(F.pow(p, F.lit(x - 1)))) for x in grid]).first()
+                                    F.max(F.pow(p, F.lit(x - 1))), F.min(F.pow(p, F.lit(x - 1)))) for x in grid]).first()
         fits = []
-        for x, (total, logs, steepest) in zip(grid, row):
+        for x, (total, logs, steepest, flattest) in zip(grid, row):
             ok = total is not None
             if ok and max_repeats is not None:
-                ok = size * steepest / total <= max_repeats * (1 + 1e-9)
+                repeats = steepest / flattest if size is None else size * steepest / total
+                ok = repeats <= max_repeats * (1 + 1e-9)
             if ok and entropy is not None:
                 ok = math.log(total) - x * logs / total <= entropy + 1e-9
             fits.append(ok)
@@ -67,12 +69,14 @@ def find_exponent(shares: DataFrame, size: float = 1.0, max_repeats: float | Non
     return high
 
 
-def mix(docs: DataFrame, size: float = 1.0, max_repeats: float | None = 2.0, entropy: float | None = None,
+def mix(docs: DataFrame, size: float | None = 1.0, max_repeats: float | None = 2.0, entropy: float | None = None,
         id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that make up the mixture, with their ``epoch`` (from 1) and ``place`` in it.
 
     The mixture holds ``size`` times as many tokens (words) as ``docs``, less at
-    most one document per source.  Ids must be unique.
+    most one document per source.  With ``size`` None it is as large as needed
+    to hold every document once: small sources are repeated and none is cut.
+    Ids must be unique.
     """
     checkpoint_root(docs.sparkSession)
     ids, origin = F.col(id_column), F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
@@ -82,10 +86,13 @@ def mix(docs: DataFrame, size: float = 1.0, max_repeats: float | None = 2.0, ent
     total = sources.agg(F.sum("held")).first()[0] or 0
     shares = sources.withColumn("share", F.col("held") / F.lit(float(total or 1)))
     power = F.pow("share", F.lit(find_exponent(shares, size, max_repeats, entropy)))
-    norm = shares.agg(F.sum(power)).first()[0] or 1.0
-    budget = shares.withColumn("budget", power / F.lit(norm) * F.lit(float(total) * size))
-    plan = budget.select("origin", "n", F.floor(F.col("budget") / F.col("held") + 1e-9).alias("full"),
-                         (F.col("budget") % F.col("held")).alias("rest")).checkpoint()
+    norm, flattest = shares.agg(F.sum(power), F.min(power / F.col("share"))).first()
+    if size is None:
+        size = (norm or 1.0) / (flattest or 1.0)
+    budget = shares.withColumn("budget", power / F.lit(norm or 1.0) * F.lit(float(total) * size))
+    full = F.floor(F.col("budget") / F.col("held") + 1e-9)
+    plan = budget.select("origin", "n", full.alias("full"),
+                         F.greatest(F.col("budget") - full * F.col("held"), F.lit(0.0)).alias("rest")).checkpoint()
 
     placed = _join_source(counted, plan, F.col("id")).withColumn("place", _place(F.col("id"), F.col("full") + 1))
     placed = placed.withColumn("block", F.floor(F.col("place") * F.ceil(F.sqrt("n"))))

@@ -34,8 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sources at flatter weights, none repeated more than twice; a repeated document is a row for each epoch."""
-    return mixing.mix(docs, max_repeats=2.0).select(*docs.columns)
+    """All documents, small sources repeated up to twice for flatter weights; a repeated document is a row for each epoch."""
+    return mixing.mix(docs, size=None, max_repeats=2.0).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,3 +110,13 @@ def test_main_text():
             '<section id="comments"><p>Nice article, thank you very much for it</p></section><footer>&copy; me')
     assert main_text.main_text(page) == "A & B First bold text. Second, longer text of the article."
     assert [main_text.main_text(p) for p in (None, "", "<", "plain")] == ["", "", "<", "plain"]
+
+
+def test_mixture_without_a_size_keeps_every_document(spark):
+    texts = [(i, "big" if i < 400 else "small" if i < 450 else None, "four words are here") for i in range(460)]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, text string")
+    got = mixing.mix(docs, size=None, max_repeats=2.0).groupBy("doc_id", "source").count().toPandas()
+    assert len(got) == 460
+    assert (got[got.source == "big"]["count"] == 1).all() and got["count"].max() == 2
+    assert 60 < got[got.source == "small"]["count"].sum() < 90
+    assert 19 <= got[got.source.isna()]["count"].sum() <= 20
