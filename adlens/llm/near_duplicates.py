@@ -9,8 +9,9 @@ weighted Jaccard similarity.
 
 Documents with the same shingles collapse to one representative before
 anything is compared.  Representatives that share a band of their signatures
-are compared with a few leaders of the band, on their exact shingle sets, and
-connected representatives form a class.  No step lists all pairs of a group.
+are compared with leaders of the band, on their exact shingle sets, and connected
+representatives form a class.  New leaders follow until no two classes are left
+that an unchecked pair of a band could join; pairs within a class are skipped.
 
 Words are lower-cased and lose ASCII punctuation.  A text of fewer words than
 a shingle is one short shingle; texts without words (NULL, empty, only
@@ -33,6 +34,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 COORDINATES = 64
 BANDS = 16
+LEADERS = 4               # of a band in each round
+SETTLING = 0.75           # rounds go on while they leave less than this share of the open rows
+BLOCK_SHINGLES = 250_000
 _IS_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
@@ -155,6 +159,92 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def _link_classes(threshold: float):
+    """Similar pairs that join different classes, among the texts of one cell."""
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("rep")
+        rep, size, block = (cell[c].to_numpy() for c in ("rep", "size", "block"))
+        group = np.unique(cell["root"].to_numpy(), return_inverse=True)[1]
+        low, high = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell["shingles"].combine_chunks()]
+        known, number = np.unique(np.concatenate(sets), return_inverse=True)
+        part = np.split(number, np.cumsum(size)[:-1])
+        others, starts = np.concatenate([part[i] for i in high]), np.cumsum(size[high]) - size[high]
+        found = []
+        for i in low:
+            if (group[high] == group[i]).all():
+                continue
+            mine = np.zeros(len(known), np.int64)
+            mine[part[i]] = 1
+            both = np.add.reduceat(mine[others], starts)
+            for j in high[both >= threshold * (size[high] + size[i] - both)]:
+                if group[j] != group[i]:
+                    found.append((min(rep[i], rep[j]), max(rep[i], rep[j])))
+                    group[group == group[j]] = group[i]
+        one, two = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})
+    return run
+
+
+def _open(rows: DataFrame) -> DataFrame:
+    """The rows of the bands that hold more than one class, with the shingles of the whole band."""
+    several = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("size").alias("total"))
+    return rows.join(several.filter("low != high").select("band", "total"), "band").checkpoint()
+
+
+def _links(texts: DataFrame, bands: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs (a, b) that connect all texts sharing a band, and the ``root`` of every text in them.
+
+    ``bands`` holds ``band``, ``rep`` and ``size``.  A round compares a few leaders of
+    every band, those with most links first, with the texts of the band in other
+    classes; the leaders then leave the band.  When the open bands are small, or
+    rounds no longer settle many rows, what is left of each band is cut into blocks
+    that meet pair by pair.
+    """
+    rest = _open(bands.withColumns({"root": F.col("rep"), "n": F.lit(0).cast("long")}))
+    sets = (texts.join(rest.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
+            .mapInArrow(_shingle_sets, "id long, shingles binary").checkpoint())
+    roots = rest.select("rep", "root").distinct()
+    links = rest.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
+
+    def merged(found: DataFrame) -> DataFrame:
+        if found.isEmpty():
+            return roots
+        ends = [roots.select(F.col("rep").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
+        joined = components(found.join(ends[0], "a").join(ends[1], "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        return (roots.join(joined.select(F.col("id").alias("root"), F.col("root").alias("new")), "root", "left")
+                .select("rep", F.coalesce("new", "root").alias("root")).checkpoint())
+
+    def extent() -> tuple[int, int]:
+        return rest.agg(F.count("*"), F.coalesce(F.max("total"), F.lit(0))).first()
+
+    rounds, before, (now, widest) = 0, 0, extent()
+    while now and (rounds == 0 or widest > BLOCK_SHINGLES and (rounds == 1 or now < SETTLING * before)):
+        spot = F.pmod(F.xxhash64("rep", "band"), F.lit(LEADERS))
+        lead = rest.groupBy("band", spot.alias("spot")).agg(
+            F.max_by(F.struct("rep", "size", "root"), F.struct("n", F.xxhash64("rep"))).alias("l")).select("band", "l").checkpoint()
+        pairs = (rest.join(lead, "band")
+                 .filter((F.col("root") != F.col("l.root")) & (F.least("size", "l.size") >= similarity * F.greatest("size", "l.size")))
+                 .select(F.least("rep", "l.rep").alias("a"), F.greatest("rep", "l.rep").alias("b")).distinct())
+        found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
+                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+                 .select("a", "b", "sa", "sb").mapInArrow(_similar(similarity), "a long, b long").checkpoint())
+        links, roots = links.union(found), merged(found)
+        counts = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n"))
+        rest = _open(rest.select("band", "rep", "size").join(lead.select("band", F.col("l.rep").alias("rep")), ["band", "rep"], "left_anti")
+                     .join(roots, "rep").join(counts, "rep", "left").fillna(0, ["n"]))
+        rounds, before, (now, widest) = rounds + 1, now, extent()
+    if now:
+        blocks = F.ceil(F.col("total") / BLOCK_SHINGLES)
+        cells = (rest.withColumn("block", F.pmod(F.xxhash64("rep"), blocks))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                 .select("band", "rep", "size", "root", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+                 .join(sets.withColumnRenamed("id", "rep"), "rep"))
+        found = cells.groupBy("band", "i", "j").applyInArrow(_link_classes(similarity), "a long, b long").distinct().checkpoint()
+        links, roots = links.union(found), merged(found)
+    return links, roots
+
+
 def classify(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
              similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``class_id`` (smallest id of the class) and ``n_links``.
@@ -169,22 +259,9 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     key = ["size", "one", "two"]
     groups = worded.groupBy(*key).agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     member = worded.select("id", *key).join(groups.select("rep", *key), key).select("id", "rep")
-    bands = groups.select("rep", F.explode("bands").alias("band"))
-    order = F.xxhash64("rep")
-    leaders = bands.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("rep").alias("l1"), F.max("rep").alias("l2"),
-        F.min_by("rep", order).alias("l3"), F.max_by("rep", order).alias("l4")).filter("n > 1")
-    pairs = (bands.join(leaders, "band")
-             .select("rep", F.explode(F.array_distinct(F.array("l1", "l2", "l3", "l4"))).alias("leader"))
-             .filter("rep != leader")
-             .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct().checkpoint())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(involved, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary").checkpoint()
-    links = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-             .select("a", "b", "sa", "sb").mapInArrow(_similar(similarity), "a long, b long").checkpoint())
+    links, roots = _links(texts, groups.select("rep", "size", F.explode("bands").alias("band")), similarity)
     counts = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
-    classes = components(links).withColumnRenamed("id", "rep").join(counts, "rep")
+    classes = roots.join(counts, "rep")
     return (member.join(classes, "rep", "left")
             .select("id", F.coalesce("root", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
             .union(alone.select("id", "id", F.lit(0).cast("long")))

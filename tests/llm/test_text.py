@@ -45,6 +45,19 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.classify(frame(spark).filter("false")).isEmpty()
 
 
+def test_copies_of_one_original_are_one_class(spark):
+    rng = np.random.default_rng(2)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(401):                             # each copy is like the original, few are like each other
+        words = list(original)
+        for at in rng.choice(200, 3, replace=False) if i != 200 else ():
+            words[at] = f"c{i}"
+        texts.append(" ".join(words))
+    got = near_duplicates.classify(frame(spark, texts)).collect()
+    assert len(got) == 401 and {r.class_id for r in got} == {0}
+
+
 def test_weighted_signatures_estimate_similarity():
     items = np.arange(1, 401, dtype=np.uint64)
     a, b = np.ones(400), np.where(np.arange(400) < 200, 1.0, 2.5)
