@@ -214,12 +214,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
-    Ids must be unique and not NULL.  What is left need not be valid UTF-8.
+    Ids must not be NULL.  Rows that repeat an id with the same text count as one
+    document, and each gets its result; different texts need different ids.  What is left need not be valid UTF-8.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     places = texts.mapInArrow(_places, "id long, lo long, more short, gram long, around long")
     by_gram = Window.partitionBy("gram").orderBy("around", "id", "lo")
-    placed = places.withColumns({
+    same = [F.lag(c).over(by_gram).eqNullSafe(F.col(c)) for c in ("lo", "id", "around")]
+    placed = places.withColumn("copy", same[0] & same[1] & same[2]).filter("not copy").withColumns({
         "again": F.lag("around").over(by_gram).eqNullSafe(F.col("around")),
         "several": F.min("around").over(Window.partitionBy("gram")) != F.max("around").over(Window.partitionBy("gram"))})
     told = placed.filter("again or several")

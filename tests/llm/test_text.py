@@ -82,6 +82,14 @@ def test_repeated_spans(spark):
         assert bytes(np.frombuffer(body, np.uint8)[~gone]) == got[i].kept and got[i].n_removed == gone.sum()
 
 
+def test_repeated_rows_are_one_document(spark):
+    rng = np.random.default_rng(4)
+    one, two = ("".join(rng.choice(list("abcdefg hij"), 400)) for _ in range(2))
+    rows = [(1, one), (1, one), (2, two + one[:200]), (2, two + one[:200]), (3, two)]
+    got = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept.decode()) for r in got) == [(1, one), (1, one), (2, two), (2, two), (3, "")]
+
+
 def test_suffix_array():
     rng = np.random.default_rng(1)
     for letters in (2, 4, 256) * 20:
