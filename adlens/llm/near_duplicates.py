@@ -202,7 +202,7 @@ def _links(texts: DataFrame, bands: DataFrame, similarity: float) -> tuple[DataF
     that meet pair by pair.
     """
     rest = _open(bands.withColumns({"root": F.col("rep"), "n": F.lit(0).cast("long")}))
-    sets = (texts.join(rest.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
+    sets = (texts.join(rest.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
             .mapInArrow(_shingle_sets, "id long, shingles binary").checkpoint())
     roots = rest.select("rep", "root").distinct()
     links = rest.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
@@ -250,7 +250,7 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     """One row per document: its id, ``class_id`` (smallest id of the class) and ``n_links``.
 
     ``n_links`` counts the different texts that the document's text was found similar to.
-    Ids must be unique and not NULL.
+    Ids must not be NULL; rows that repeat an id must repeat its text too.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))

@@ -21,9 +21,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies."""
-    first = near_duplicates.classify(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each class of near copies; a missing id comes last.
+
+    Ids may be missing or repeated, so id and text together name a document.
+    Rows equal in both are reduced to one.
+    """
+    named = docs.withColumn("document_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.classify(named, "document_key").select("document_key", "class_id").distinct()
+    first = (named.select("document_key", "doc_id").join(classes, "document_key").groupBy("class_id")
+             .agg(F.min_by("document_key", F.struct(F.col("doc_id").isNull(), "doc_id", "document_key")).alias("document_key")))
+    return named.join(first, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adlens.llm import main_text, mixing, near_duplicates, personal_data, pieces, quality, repeated_spans
 
 SCHEMA = "doc_id long, text string, source string, size long, id long"    # size and id clash with internal names
@@ -58,6 +59,14 @@ def test_copies_of_one_original_are_one_class(spark):
     assert len(got) == 401 and {r.class_id for r in got} == {0}
 
 
+def test_corpus_keeps_one_row_of_each_document(spark):
+    other = PROSE[::-1]
+    rows = [(None, PROSE), (None, PROSE), (5, other), (5, other), (None, other), (7, "one two three four five six"), (7, "quite another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(0, PROSE), (5, other), *rows[5:]])
+
+
 def test_weighted_signatures_estimate_similarity():
     items = np.arange(1, 401, dtype=np.uint64)
     a, b = np.ones(400), np.where(np.arange(400) < 200, 1.0, 2.5)
