@@ -8,7 +8,8 @@ The radius grows for each query until enough codes lie inside; these are then
 ranked by their exact inner products in double precision.
 
 Queries and candidates are cut into blocks of bounded size that meet pair by
-pair in Spark groups.  Vectors that are NULL, zero, of another length than most,
+pair in Spark groups.  A block holds candidates of similar length only, and pads
+them to its own longest, so that a few long vectors do not make all others alike.  Vectors that are NULL, zero, of another length than most,
 or that hold NULL or non-finite components take no part.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 ROTATIONS = 4
 SAMPLE_ROWS = 10_000
 BLOCK = 4_000
+SHELL = 1.25           # longest to shortest vector of a block, at most
 INSIDE = 0.08          # share of a block's codes that the final radius must hold, at least
 
 
@@ -50,9 +52,10 @@ def learn_rotations(sample: np.ndarray, count: int = ROTATIONS, rounds: int = 20
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                 rotations: np.ndarray, longest: float, k: int) -> tuple[np.ndarray, ...]:
+                 rotations: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` nearest found of every query among ``vectors``: query ids, ids, scores."""
-    rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))   # makes inner products comparable as angles
+    squares = (vectors ** 2).sum(axis=1)
+    rest = np.sqrt(squares.max() - squares)          # makes inner products comparable as angles
     codes = np.packbits(np.column_stack((vectors, rest)) @ rotations > 0, axis=1)
     probes = np.packbits(np.column_stack((queries, np.zeros(len(queries)))) @ rotations > 0, axis=1)
     n, parts = codes.shape
@@ -94,33 +97,37 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
                           F.coalesce(is_query, F.lit(False)).alias("q")).filter(usable(F.col("v")))
     common = rows.groupBy(F.size("v").alias("d")).agg(
-        F.count("*").alias("n"), F.sum(F.col("q").cast("long")).alias("queries"),
-        F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("longest")).orderBy(F.desc("n"), "d").first()
+        F.count("*").alias("n"), F.sum(F.col("q").cast("long")).alias("queries")).orderBy(F.desc("n"), "d").first()
     result = "query_id long, id long, score double"
     if common is None:
         found = vectors.sparkSession.createDataFrame([], result)
     else:
-        rows, longest = rows.filter(F.size("v") == common.d), common.longest ** 0.5
-        sample = np.array([r.v for r in rows.select("v").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toLocalIterator()])
-        rest = np.sqrt(np.maximum(longest ** 2 - (sample ** 2).sum(axis=1, keepdims=True), 0))
-        rotations = learn_rotations(np.hstack((sample, rest)))
-        across, down = -(-common.n // block), max(1, -(-common.queries // block))
-        spot = F.xxhash64("id")
-        cells = rows.select("id", "v", F.lit(False).alias("q"), F.pmod(spot, F.lit(across)).alias("i"),
-                            F.explode(_numbers(down)).alias("j")).union(
-            rows.filter("q").select("id", "v", "q", F.explode(_numbers(across)),
-                                    F.pmod(spot, F.lit(down))))
+        square = F.greatest(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x), F.lit(1e-300))
+        rows = rows.filter(F.size("v") == common.d).withColumn("square", square).withColumn(
+            "shell", F.floor(F.log("square") / (2 * np.log(SHELL))))
+        shells = rows.groupBy("shell").agg(F.count("*").alias("n"), F.max("square").alias("longest")).collect()
+        longest = {r.shell: r.longest for r in shells}
+        picked = list(rows.select("v", "square", "shell").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toLocalIterator())
+        rest = np.sqrt([[max(longest[r.shell] - r.square, 0)] for r in picked])
+        rotations = learn_rotations(np.hstack((np.array([r.v for r in picked]), rest)))
+        down, spot = max(1, -(-common.queries // block)), F.xxhash64("id")
+        across = vectors.sparkSession.createDataFrame([(r.shell, -(-r.n // block)) for r in shells], "shell long, across long")
+        places = across.select("shell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("across") - 1)).alias("i"))
+        cells = rows.join(across, "shell").select(
+            "id", "v", F.lit(False).alias("q"), "shell", F.pmod(spot, "across").alias("i"), F.explode(_numbers(down)).alias("j")).union(
+            rows.filter("q").select("id", "v", "q", F.pmod(spot, F.lit(down)).alias("j")).crossJoin(places)
+            .select("id", "v", "q", "shell", "i", "j"))
 
         def run(cell: pa.Table) -> pa.Table:
             ids, asks = cell["id"].to_numpy(), cell["q"].to_numpy()
             flat = cell["v"].combine_chunks()
             values = flat.flatten().to_numpy().reshape(len(ids), -1)
-            parts = search_block(values[asks], ids[asks], values[~asks], ids[~asks], rotations, longest, k) \
+            parts = search_block(values[asks], ids[asks], values[~asks], ids[~asks], rotations, k) \
                 if asks.any() and not asks.all() else (np.zeros(0, np.int64),) * 3
             return pa.table({"query_id": pa.array(parts[0], pa.int64()), "id": pa.array(parts[1], pa.int64()),
                              "score": pa.array(parts[2], pa.float64())})
 
-        found = cells.groupBy("i", "j").applyInArrow(run, result)
+        found = cells.groupBy("shell", "i", "j").applyInArrow(run, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

@@ -23,6 +23,21 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest.nearest(df.filter("vec_id >= 2000 and vec_id < 2004"), F.lit(True)).isEmpty()
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 3
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(df, F.col("vec_id") % 50 == 0, k=10).toPandas()
+    hits = 0
+    for q, rows in got.groupby("query_id"):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score)[:10]) & set(rows.vec_id))
+    assert len(got) == 600 and hits >= 0.9 * len(got), hits
+
+
 def test_urls_by_rule_and_by_trees(spark):
     rows = [(i, f"http://shop{i}.bad.test/a{i * 7919}?x={i}&y=1&z=2") for i in range(120)]
     rows += [(1000 + i, f"https://site.test/news/{'abcdefg'[i % 7]}") for i in range(120)]
