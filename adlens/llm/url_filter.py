@@ -76,18 +76,19 @@ def score_urls(urls: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_R
     """Add ``host``, ``path`` and ``bad_score``, the probability that ``url`` is bad.
 
     ``labelled`` holds ``url`` and ``label`` (1: bad); at most ``sample_rows`` of its
-    rows, chosen by hash, train the trees and the suffix statistics.  ``urls``
-    must have no columns named like the features.
+    rows, chosen by hash, train the trees; all of them count for the suffix and
+    domain statistics.  ``urls`` must have no columns named like the features.
     """
     host, path = split_url(F.col("url"))
     sample = labelled.select("url", "label").orderBy(F.xxhash64("url"), "url").limit(sample_rows)
     sample = _lexical(sample.withColumns({"host": host, "path": path})).checkpoint()
-    rates = {name: _rates(sample, name).checkpoint() for name in ("suffix", "domain")}
-    neutral = sample.agg(F.avg("label")).first()[0] or 0.0
+    known = _lexical(labelled.select("url", "label").withColumns({"host": host, "path": path}))
+    rates = {name: _rates(known, name).checkpoint() for name in ("suffix", "domain")}
+    neutral = labelled.agg(F.avg("label")).first()[0] or 0.0
 
     def joined(rows: DataFrame) -> DataFrame:
-        for name, table in rates.items():            # no more rows than the sample
-            rows = rows.join(F.broadcast(table), name, "left").fillna({f"{name}_rate": neutral, f"{name}_count": 0})
+        for name, table in rates.items():
+            rows = rows.join(table, name, "left").fillna({f"{name}_rate": neutral, f"{name}_count": 0})
         return rows
 
     score = trees.fit(joined(sample), FEATURES)

@@ -53,6 +53,14 @@ def test_urls_by_rule_and_by_trees(spark):
     assert got[5003].rule is None and (got[5000].host, got[5001].path) == ("", "")
 
 
+def test_domains_outside_the_sample_keep_their_history(spark):
+    rows = [(f"http://d{i:02}.test/{k:02}", i % 2) for i in range(60) for k in range(20)]
+    labelled = spark.createDataFrame(rows, "url string, label int")
+    urls = spark.createDataFrame([(i, f"http://d{i:02}.test/99") for i in range(60)], "id long, url string")
+    got = url_filter.score_urls(urls, labelled, sample_rows=40).collect()
+    assert np.mean([(r.bad_score > 0.5) == (r.id % 2 == 1) for r in got]) == 1
+
+
 def test_chat_tree_shares_turns_and_reads_back(spark):
     # Invented chats, one quoting control strings.
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes <|end|>\n </s>"),
