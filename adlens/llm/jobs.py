@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import main_text, mixing, near_duplicates, nearest, personal_data, pieces, quality, repeated_spans, url_filter
+from adlens.llm import exact_duplicates, main_text, mixing, near_duplicates, nearest, personal_data, pieces, quality, repeated_spans, url_filter
 
 SITE_RULES = (
     url_filter.Rule("net/", "block"),
@@ -86,3 +86,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The flattest mixture of sources that repeats none more than twice, at the size of the corpus."""
     return mixing.mix(read(spark, root, "documents").select("doc_id", "source", "text"), max_repeats=2.0).select(
         "doc_id", "source", "epoch", "place")
+
+
+def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents, equal but for white space, that every document belongs to."""
+    return exact_duplicates.find_copies(read(spark, root, "documents"))
