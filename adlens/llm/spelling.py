@@ -6,10 +6,11 @@ the other.  They are found by pivotal grams:
 1. All pairs of neighbouring characters (bigrams) of the vocabulary are ranked, rare ones first.
    A word's prefix is its three rarest bigrams, with all that tie with the third.
 2. Two disjoint bigrams of the prefix, the rarest such pair by dynamic
-   programming, are its pivots.  One edit spoils one pivot at most; the other stands in
-   the near word too, moved by one place at most.  Of two near words, a pivot of the one whose prefix ends
-   earlier in the ranking therefore lies in the other's prefix.
-3. So pivots and prefixes meet by bigram, position and length, and an edit distance checks the pairs.
+   programming, are its pivots.  An edit before the second pivot leaves that one and all
+   after it; any other edit leaves the first pivot and all before the second.  Of two near
+   words, the pivot left of the one whose prefix ends earlier in the ranking lies in the other's prefix.
+3. So words meet by the length and a hash of what stands up to a bigram, or from it on:
+   at the pivots of one, at the prefix of the other.  An edit distance checks the pairs.
 
 A word's form is its most frequent near word (ties: the first by character codes), if
 that is at least twice as frequent as the word.  Its root is where the forms
@@ -22,6 +23,7 @@ the corpus holds; only their counts reach the driver.  NULL texts have no words;
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -74,39 +76,47 @@ def prefix_and_pivots(word: str, ranks: dict[str, int]) -> tuple[int, list[int],
     return last, prefix, list(pair[1:])
 
 
+def _hashes(word: str) -> list[int]:
+    """Hashes of the first 0, 1, 2 ... characters."""
+    return list(accumulate(map(ord, word), lambda h, c: (h * 1000003 + c) & 0xFFFFFFFFFFFF, initial=0))
+
+
 def _index(ranks: dict[str, int], pivots: bool):
-    """Words as rows of (key, last rank, word, n), keyed by bigram, position and length.
+    """Words as rows of (key, last rank, head, word, n).
 
-    A pivot is looked for at every place where one edit can have moved it: at
-    its own for words as long, there or one on for longer ones, there or one back for shorter ones.
+    A key stands for the word's length and what is before the end of a bigram or from its start
+    on.  A pivot is looked for in words one shorter, as long and one longer; those found by the first pivot begin with ``head``.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, lasts, at = [], [], []
+            keys, lasts, heads, at = [], [], [], []
             for row, word in enumerate(batch.column(0).to_pylist()):
-                last, prefix, chosen = prefix_and_pivots(word, ranks)
-                size = len(word)
-                places = ([(i + move, size + longer) for i in chosen for longer, move in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-                          if pivots else [(i, size) for i in prefix])
-                grams = [word[i:i + 2] for i in (chosen if pivots else prefix) for _ in range(5 if pivots else 1)]
-                keys += [f"{gram}{i}:{length}" for gram, (i, length) in zip(grams, places)]
-                lasts += [last] * len(places)
-                at += [row] * len(places)
+                last, prefix, (first, second) = prefix_and_pivots(word, ranks)
+                size, front, back = len(word), _hashes(word), _hashes(word[::-1])
+                if pivots:
+                    found = [(hash((side, length, h)), head) for side, h, head in ((0, front[first + 2], word[:second]), (1, back[size - second], ""))
+                             for length in (size - 1, size, size + 1)]
+                else:
+                    found = [(hash((side, size, h)), "") for i in prefix for side, h in ((0, front[i + 2]), (1, back[size - i]))]
+                keys += [key for key, _ in found]
+                heads += [head for _, head in found]
+                lasts += [last] * len(found)
+                at += [row] * len(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(lasts, pa.int32()), *(batch.column(c).take(pa.array(at, pa.int32())) for c in (0, 1))],
-                names=["key", "last", "word", "n"])
+                [pa.array(keys, pa.int64()), pa.array(lasts, pa.int32()), pa.array(heads, pa.string()),
+                 *(batch.column(c).take(pa.array(at, pa.int32())) for c in (0, 1))], names=["key", "last", "head", "word", "n"])
     return index
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """All pairs of near words of the vocabulary, once: (``word``, ``n``, ``other``, ``other_n``)."""
     ranks = gram_ranks(words)
-    schema = "key string, last int, word string, n long"
+    schema = "key long, last int, head string, word string, n long"
     pivots = words.select("word", "n").mapInArrow(_index(ranks, True), schema)
     prefixes = words.select("word", "n").mapInArrow(_index(ranks, False), schema).select(
         "key", F.col("last").alias("other_last"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     ordered = F.struct("last", "word") < F.struct("other_last", "other")
-    found = pivots.join(prefixes, "key").filter(ordered).filter(F.levenshtein("word", "other", 1) == 1)
+    found = pivots.join(prefixes, "key").filter(F.startswith("other", "head") & ordered & (F.levenshtein("word", "other", 1) == 1))
     return found.select("word", "n", "other", "other_n").distinct()
 
 
@@ -116,9 +126,8 @@ def group_variants(words: DataFrame) -> DataFrame:
     Columns: ``word``, ``form`` (NULL: none), ``root``, ``n``, ``n_near`` and ``form_n``.
     """
     vocab = vocabulary(words).checkpoint()
-    pairs = near_pairs(vocab)
-    links = pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"),
-                                           F.col("word").alias("other"), F.col("n").alias("other_n")))
+    there, back = F.struct("word", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    links = near_pairs(vocab).select(F.inline(F.array(there, back)))
     best = links.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("other_n"), F.col("other"))).alias("best"))
     led = vocab.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "best.other",
                                                   (-F.col("best.col1")).alias("other_n"))
