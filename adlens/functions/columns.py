@@ -184,9 +184,8 @@ def strip_query(url: ColumnOrName) -> Column:
 
 
 def short_ad_link(url: ColumnOrName) -> Column:
-    """The part of an ad link after '/ad/', without '#' fragment or '?' query."""
-    after = F.regexp_extract(_c(url), r"/ad/(.*)$", 1)
-    return F.nullif(F.regexp_replace(after, r"[#?].*$", ""), F.lit(""))
+    """An ad link from '/ad/' on, as the ad index stores it, without '#' fragment or '?' query."""
+    return F.nullif(F.regexp_extract(_c(url), r"/ad/[^#?]*", 0), F.lit(""))
 
 
 # -- lists -------------------------------------------------------------------------------

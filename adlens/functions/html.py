@@ -8,6 +8,7 @@ returns raw strings only; typing happens in Spark expressions afterwards.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -41,45 +42,40 @@ class Node:
             yield n
             stack.extend(reversed([c for c in n.children if isinstance(c, Node)]))
 
-    def find_all(self, tag: str | None = None, classes=(), exact: bool = False,
-                 attrs: dict | None = None) -> list["Node"]:
+    def matches(self, tag: str | None = None, classes=(), exact: bool = False, attrs: dict | None = None):
         """Descendants with ``tag`` whose class tokens include ``classes``
         (or equal them with ``exact``) and whose attributes match ``attrs``."""
         want = set(classes)
-        out = []
         for n in self.iter():
             if tag and n.tag != tag:
                 continue
             if want:
-                have = n.classes
-                if exact and set(have) != want:
-                    continue
-                if not want.issubset(have):
+                have = set(n.classes)
+                if not (have == want if exact else want <= have):
                     continue
             if attrs and any(n.attrs.get(k) != v for k, v in attrs.items()):
                 continue
-            out.append(n)
-        return out
-
-    def find(self, tag: str | None = None, classes=(), exact: bool = False,
-             attrs: dict | None = None) -> "Node | None":
-        for n in self.find_all(tag, classes, exact, attrs):
-            return n
-        return None
+            yield n
 
-    def text(self) -> str:
-        """Text content; a <br> reads as a line break."""
-        return "".join(_texts(self))
+    def find_all(self, *args, **kwargs) -> list["Node"]:
+        return list(self.matches(*args, **kwargs))
 
+    def find(self, *args, **kwargs) -> "Node | None":
+        """The first match; the rest of the page is not searched."""
+        return next(self.matches(*args, **kwargs), None)
 
-def _texts(node: Node):
-    for c in node.children:
-        if isinstance(c, Node):
-            if c.tag == "br":
-                yield "\n"
-            yield from _texts(c)
-        else:
-            yield c
+    def text(self) -> str:
+        """Text content; a <br> reads as a line break.  Elements may be nested to any depth."""
+        out, stack = [], list(reversed(self.children))
+        while stack:
+            c = stack.pop()
+            if isinstance(c, Node):
+                if c.tag == "br":
+                    out.append("\n")
+                stack.extend(reversed(c.children))
+            else:
+                out.append(c)
+        return "".join(out)
 
 
 class _Builder(HTMLParser):
@@ -87,29 +83,29 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.cur = self.root
+        self.open = Counter()
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID:
             self.cur = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
 
     def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            # Elements left open inside it were implicitly closed by the markup.
-            m = self.cur
-            while m is not n:
-                m.closed = True
-                m = m.parent
+        if not self.open[tag]:
+            return
+        # Elements left open inside it were implicitly closed by the markup.
+        while True:
+            n, self.cur = self.cur, self.cur.parent
             n.closed = True
-            self.cur = n.parent
+            self.open[n.tag] -= 1
+            if n.tag == tag:
+                return
 
     def handle_data(self, data):
         self.cur.children.append(data)

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 GROUP = ["region", "subregion", "sector"]
 
 
-def _date(d) -> F.Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
-
-
 def as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 

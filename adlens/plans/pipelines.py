@@ -15,14 +15,13 @@ from adlens.operators.incremental import (GROUP, due_for_revisit, exclude_finish
                                           recent_regions, table_watermark)
 from adlens.operators.maintenance import insert_if_absent, rollover_archive, value_range
 from adlens.operators.walks import started_groups, walk_listings, walk_search
-from adlens.plans.maintenance import archive_and_purge, attach
+from adlens.plans.maintenance import AD_URL_BASE, archive_and_purge, attach
 from adlens.plans.walks import SEARCH_START, changed_group_urls
 from adlens.schemas import KEYS, SCHEMAS
 from adlens.sources.store import TableStore
 from adlens.sources.tables import read_table
 
 RUN_DAY = dt.date(2018, 1, 1)
-AD_URL_BASE = "https://ads.example/en/ad/"
 
 SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),
                         T.StructField("rows_before", T.LongType()),
@@ -94,7 +93,7 @@ def ad_revisits(index: DataFrame, snaps: DataFrame, day: dt.date) -> DataFrame:
     """Ads due for their weekly revisit, without closed or too old ones."""
     due = exclude_finished(due_for_revisit(index, day, weeks=15), snaps, day)
     return due.select(F.lit("ad_revisit").alias("source"), F.col("uniqueadid").alias("id"),
-                      F.concat(F.lit(AD_URL_BASE), F.regexp_replace("urllinkshort", "^/?ad/", "")).alias("url"))
+                      F.concat(F.lit(AD_URL_BASE), F.col("urllinkshort")).alias("url"))
 
 
 def job_revisits(index: DataFrame, day: dt.date) -> DataFrame:

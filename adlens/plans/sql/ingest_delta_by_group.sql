@@ -23,7 +23,7 @@ WITH p AS (
                      ELSE year(fday) END AS VARCHAR) || ' ' || dtext, '%Y %d %b') AS DATE) END AS postdate,
     CASE WHEN ends_with(img, 'jobs-services-thumb.png') THEN 0 ELSE 1 END AS i_photo,
     CASE WHEN contains(info, 'ads__item__paidicon') THEN 1 ELSE 0 END AS i_featured,
-    nullif(regexp_replace(regexp_extract(href, '/ad/(.*)$', 1), '[#?].*$', ''), '') AS urllinkshort
+    nullif(regexp_extract(href, '/ad/[^#?]*'), '') AS urllinkshort
   FROM raw
 ), firstcards AS (
   SELECT * FROM cards WHERE uniqueadid IS NOT NULL AND postdate IS NOT NULL

@@ -1 +1 @@
-SELECT fsubreg, uniqueadid, postdate, 'https://ads.example/en/ad/' || urllinkshort AS url FROM ad_index
+SELECT fsubreg, uniqueadid, postdate, 'https://ads.example/en' || urllinkshort AS url FROM ad_index

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/adlens/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open local paths."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

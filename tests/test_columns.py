@@ -95,7 +95,7 @@ def test_ids_and_links(spark):
     assert one(spark, C.ad_id_from_class("v"), "marginright5 link {id:1017000025} linkWithHash") == 1017000025
     assert one(spark, C.job_id_from_url("v"), "https://jobs.example/internship/1234-x?o=1") == 1234
     assert one(spark, C.job_id_from_url("v"), "https://jobs.example/jobs/x/1234") is None
-    assert one(spark, C.short_ad_link("v"), "https://ads.example/en/ad/abc-ID.html#Daba") == "abc-ID.html"
+    assert one(spark, C.short_ad_link("v"), "https://ads.example/en/ad/abc-ID.html#Daba") == "/ad/abc-ID.html"
     assert one(spark, C.strip_query("v"), "https://jobs.example/jobs/p/1-a?o=1&l=sp") == "https://jobs.example/jobs/p/1-a"
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from adlens.operators import extract as X
+from adlens.operators import pages as P
 from adlens.schemas import FETCHED_PAGES
 
 FETCHED = dt.datetime(2017, 12, 31, 23, 30, tzinfo=dt.timezone.utc)  # 2018-01-01 01:30 in Cairo
@@ -99,7 +100,7 @@ def test_listing_cards(spark):
     assert got[11].postdate == dt.date(2018, 1, 1) and got[11].i_photo == 1 and got[11].i_featured == 0
     assert got[12].postdate == dt.date(2017, 12, 31) and got[12].i_photo == 0 and got[12].i_featured == 1
     assert got[13].postdate == dt.date(2017, 12, 28)
-    assert got[11].urllinkshort == "x-ID1.html"
+    assert got[11].urllinkshort == "/ad/x-ID1.html"
     urls = sorted((r.page_no, r.url) for r in X.expand_page_urls(df).collect())
     assert urls == [(1, "l1"), (2, "l1?page=2"), (3, "l1?page=3")]
 
@@ -187,3 +188,10 @@ def test_value_cut_off_by_truncation_is_not_taken(spark):
     df = pages(spark, [dict(url="t", html=cut, kind="ad", ad_id=1, post_date=dt.date(2017, 12, 7))])
     r = X.extract_ad_attributes(df).first()
     assert r.type == "Part-time" and r.compensation_text is None
+
+
+def test_pages_of_any_depth_are_read():
+    deep = "<div class='offerheadinner'><h1>" + "<b>" * 100_000 + "Title" + "</i>" * 1000 + "</h1></div><div class='pdingtop10'>7</div>"
+    page, = P.ad_page(deep)
+    assert (page["title"], page["views"]) == ("Title", "7")
+    assert P.job_page(deep) and P.listing(deep) == P.sitemap(deep) == P.subregion(deep) == []
