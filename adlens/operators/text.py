@@ -75,6 +75,18 @@ def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int =
     return add_skill_scores(df)
 
 
+# -- shares of ads ------------------------------------------------------------------------
+
+def term_ads(ads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From one row per ad with its distinct ``terms``: the ads of each group that hold a term (``n``).
+
+    The row of a group without a ``term`` counts all its ads, also those without
+    terms.  One aggregate gives both, and ads are counted before the shuffle.
+    """
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("terms", F.array().cast("array<string>")))
+    return ads.select(*by, F.explode(marked).alias("term")).groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
 # -- pooled statistics per role ----------------------------------------------------------
 
 ORDER_FIELDS = ["uniqueid", "postdate", "downloaddate", "tier"]

@@ -1,7 +1,7 @@
 """Jobs under test, by name."""
 
-from adlens.plans import (classifieds, features, incremental, jobboard, maintenance, pages, pipelines,
-                          text, trends, walks)
+from adlens.plans import (classifieds, features, history, incremental, jobboard, maintenance, overview, pages, pipelines,
+                          skills, text, trends, walks)
 
 JOBS = {
     "classifieds_sector_report": classifieds.classifieds_sector_report,
@@ -72,4 +72,12 @@ JOBS = {
         "listing_walk_urls": walks.listing_walk_urls,
         "job_search_walk": walks.job_search_walk,
         "job_feature_table": features.job_feature_table,
+        "ad_version_history": history.ad_version_history,
+        "vacancy_duration_curve": history.vacancy_duration_curve,
+        "collection_coverage": history.collection_coverage,
+        "snapshot_competition": history.snapshot_competition,
+        "demand_shifts": history.demand_shifts,
+        "market_overview": overview.market_overview,
+        "skill_demand_trends": skills.skill_demand_trends,
+        "classifieds_skill_demand": skills.classifieds_skill_demand,
 }
