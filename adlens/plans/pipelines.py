@@ -4,6 +4,7 @@ into the stored tables, retire finished ads and list the URLs due next."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,30 @@ from adlens.operators.incremental import (GROUP, due_for_revisit, exclude_finish
                                           recent_regions, table_watermark)
 from adlens.operators.maintenance import insert_if_absent, rollover_archive, value_range
 from adlens.operators.walks import started_groups, walk_listings, walk_search
-from adlens.plans.maintenance import AD_URL_BASE, archive_and_purge, attach
+from adlens.plans.maintenance import AD_URL_BASE, Change, archive_and_purge, attach
 from adlens.plans.walks import SEARCH_START, changed_group_urls
 from adlens.schemas import KEYS, SCHEMAS
+from adlens.session import side_by_side
 from adlens.sources.store import TableStore
 from adlens.sources.tables import read_table
 
 RUN_DAY = dt.date(2018, 1, 1)
 
-SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),
-                        T.StructField("rows_before", T.LongType()),
-                        T.StructField("rows_added", T.LongType()),
-                        T.StructField("rows_after", T.LongType())])
+COUNTS = ["rows_before", "rows_added", "rows_removed", "rows_after"]
+SUMMARY = T.StructType([T.StructField("table_name", T.StringType()), *[T.StructField(c, T.LongType()) for c in COUNTS]])
+CLASSIFIEDS_TABLES = ["region_counts", "sector_counts", "ad_index", "ad_snapshots"]
+JOB_TABLES = ["job_index", "job_snapshots", "job_archive"]
+
+
+def table_counts(store: TableStore, tables: list[str], run: Callable[[], list[Change]]) -> list[tuple]:
+    """Rows of each table before a run, added and removed by it, and after it."""
+    before = {name: store.read(name).count() for name in tables}
+    changes = run()
+    out = []
+    for name in tables:
+        added, removed = (sum(c[i] for c in changes if c[0] == name) for i in (1, 2))
+        out.append((name, before[name], added, removed, before[name] + added - removed))
+    return out
 
 
 def fetch_days(pages: DataFrame) -> tuple:
@@ -34,29 +47,29 @@ def fetch_days(pages: DataFrame) -> tuple:
     return value_range(pages.select(download_date("fetched_at").alias("day")), "day")
 
 
-def _insert(store: TableStore, name: str, rows: DataFrame, order_by,
-            also_in: tuple[str, ...] = (), days: tuple | None = None) -> tuple[str, int, int, int]:
+def _insert(store: TableStore, name: str, rows: DataFrame, order_by, also_in: tuple[str, ...] = (),
+            prune_on: str = "downloaddate", days: tuple | None = None) -> Change:
     """Insert-if-absent of ``rows`` into table ``name`` (keys stored in the
-    ``also_in`` tables count as present too); returns counts.  ``days`` is the
-    range of the rows' download dates, which limits the stored keys read."""
-    existing = store.read(name)
-    before = existing.count()
-    cols = [f.name for f in SCHEMAS[name].fields]
-    present = existing.select(*KEYS[name])
+    ``also_in`` tables count as present too).  ``days`` is the range of the rows'
+    ``prune_on`` dates, which limits the stored keys read; without it the rows are
+    extracted once, kept, and searched for it."""
+    present = store.read(name).select(*KEYS[name])
     for other in also_in:
         present = present.unionByName(store.read(other).select(*KEYS[name]))
-    new = insert_if_absent(present, rows, KEYS[name], order_by,
-                           prune_on="downloaddate" if days else None, prune_range=days).select(*cols)
-    store.append(name, new)
-    after = store.read(name).count()
-    return name, before, after - before, after
+    if days is None:
+        rows = rows.persist()
+    new = insert_if_absent(present, rows, KEYS[name], order_by, prune_on=prune_on, prune_range=days)
+    _, inserted = store.append_returning(name, new)
+    if days is None:
+        rows.unpersist()
+    return name, inserted.count(), 0
 
 
 def _summary(spark, rows) -> DataFrame:
     return spark.createDataFrame([r for r in rows], SUMMARY)
 
 
-def classifieds_update(store: TableStore, pages: DataFrame) -> list[tuple]:
+def classifieds_update(store: TableStore, pages: DataFrame) -> list[Change]:
     """Region counts, sector counts, listing cards and ad pages of one day,
     each inserted into its table (stored rows win; first fetch per new key)."""
     region = X.extract_region_counts(pages)
@@ -66,15 +79,14 @@ def classifieds_update(store: TableStore, pages: DataFrame) -> list[tuple]:
         "*", slugify_region("region").alias("freg"), slugify_subregion("subregion").alias("fsubreg"))
     details = X.extract_ad_details(pages).filter(F.col("uniqueadid").isNotNull() & F.col("postdate").isNotNull())
     days = fetch_days(pages)
-    return [
-        _insert(store, "region_counts", region, KEYS["region_counts"], days=days),
-        _insert(store, "sector_counts", sector, KEYS["sector_counts"], days=days),
-        _insert(store, "ad_index", cards, KEYS["ad_index"]),
-        _insert(store, "ad_snapshots", details, ["fetched_at", "url"], days=days),
-    ]
+    return side_by_side(
+        lambda: _insert(store, "region_counts", region, KEYS["region_counts"], days=days),
+        lambda: _insert(store, "sector_counts", sector, KEYS["sector_counts"], days=days),
+        lambda: _insert(store, "ad_index", cards, KEYS["ad_index"], prune_on="postdate"),
+        lambda: _insert(store, "ad_snapshots", details, ["fetched_at", "url"], days=days))
 
 
-RUN_REPORT = ["record", "table_name", "rows_before", "rows_added", "rows_after", "source", "id", "url"]
+RUN_REPORT = ["record", "table_name", *COUNTS, "source", "id", "url"]
 
 
 def _report(spark, summary_rows, urls: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def _report(spark, summary_rows, urls: DataFrame) -> DataFrame:
         F.lit("table").alias("record"), "*", F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("url"))
     nxt = urls.select(F.lit("next_url").alias("record"), F.lit(None).cast("string").alias("table_name"),
-                      *[F.lit(None).cast("long").alias(c) for c in ["rows_before", "rows_added", "rows_after"]],
+                      *[F.lit(None).cast("long").alias(c) for c in COUNTS],
                       "source", "id", "url")
     return counts.unionByName(nxt).select(*RUN_REPORT)
 
@@ -139,12 +151,12 @@ def classifieds_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date
 
 def classifieds_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
                              store_root: str | None = None) -> DataFrame:
-    """One classifieds collection day over the fetched pages: rows before,
-    added and after for each of the four tables, then the URLs due the
+    """One classifieds collection day over the fetched pages: rows before, added,
+    removed and after for each of the four tables, then the URLs due the
     next day."""
-    store = attach(spark, root, ["region_counts", "sector_counts", "ad_index", "ad_snapshots"], store_root)
+    store = attach(spark, root, CLASSIFIEDS_TABLES, store_root)
     pages = read_table(spark, root, "fetched_pages")
-    counts = classifieds_update(store, pages)
+    counts = table_counts(store, CLASSIFIEDS_TABLES, lambda: classifieds_update(store, pages))
     urls = classifieds_next_urls(store, pages, run_date + dt.timedelta(days=1))
     return _report(spark, counts, urls)
 
@@ -163,26 +175,17 @@ def ad_snapshot_page_insert(spark: SparkSession, root: str, store_root: str | No
     return inserted
 
 
-def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) -> list[tuple]:
+def job_board_update(store: TableStore, pages: DataFrame, run_date: dt.date) -> list[Change]:
     """New search cards (posted on or after the index watermark) and job
     pages inserted, then finished ads archived and purged.  A snapshot key
     already archived is not inserted into the live table again."""
     wm = table_watermark(store.read("job_index"), "postdate", run_date).first()["watermark"]
     cards = X.extract_job_cards(pages).filter(F.col("postdate") >= F.lit(wm))
     details = X.extract_job_details(pages).filter(F.col("uniqueid").isNotNull() & F.col("postdate").isNotNull())
-    out = [_insert(store, "job_index", cards, KEYS["job_index"]),
-           _insert(store, "job_snapshots", details, ["fetched_at", "url"], also_in=("job_archive",),
-                   days=fetch_days(pages))]
-    before = {n: store.read(n).count() for n in ["job_index", "job_snapshots", "job_archive"]}
-    archive_and_purge(store, run_date)
-    after = {n: store.read(n).count() for n in before}
-    out.append(("job_archive", before["job_archive"], after["job_archive"] - before["job_archive"],
-                after["job_archive"]))
-    out.append(("job_snapshots (after purge)", before["job_snapshots"],
-                after["job_snapshots"] - before["job_snapshots"], after["job_snapshots"]))
-    out.append(("job_index (after purge)", before["job_index"], after["job_index"] - before["job_index"],
-                after["job_index"]))
-    return out
+    inserted = side_by_side(
+        lambda: _insert(store, "job_index", cards, KEYS["job_index"], prune_on="postdate"),
+        lambda: _insert(store, "job_snapshots", details, ["fetched_at", "url"], also_in=("job_archive",), days=fetch_days(pages)))
+    return inserted + archive_and_purge(store, run_date)
 
 
 def job_board_next_urls(store: TableStore, pages: DataFrame, next_day: dt.date,
@@ -200,7 +203,7 @@ ROLLOVERS = T.StructType([T.StructField("run_date", T.DateType()), T.StructField
                           T.StructField("path", T.StringType())])
 
 
-def roll_over_month(store: TableStore, run_date: dt.date, export_dir: str) -> list[tuple]:
+def roll_over_month(store: TableStore, run_date: dt.date, export_dir: str) -> list[Change]:
     """On the first day of a month, export and empty the job archive before the day's ads join it.
 
     The table ``archive_rollovers`` records each finished rollover, so a rerun
@@ -214,26 +217,29 @@ def roll_over_month(store: TableStore, run_date: dt.date, export_dir: str) -> li
         store.create_empty("archive_rollovers", ROLLOVERS)
     if not store.read("archive_rollovers").filter(F.col("run_date") == F.lit(run_date)).isEmpty():
         return []
-    archive_and_purge(store, run_date)
+    moved = archive_and_purge(store, run_date)
     done = rollover_archive(store, "job_archive", run_date, export_dir)
     if not done["emptied"]:
         raise RuntimeError(f"the export {done['path']} does not hold every archived row; the archive is unchanged")
     store.append("archive_rollovers", store.spark.createDataFrame(
         [(run_date, done["exported_rows"], done["path"])], ROLLOVERS))
-    return [("job_archive (exported)", done["exported_rows"], -done["exported_rows"], done["archive_rows_after"])]
+    return [*moved, ("job_archive", 0, done["exported_rows"])]
+
+
+def job_board_day(store: TableStore, pages: DataFrame, run_date: dt.date) -> list[Change]:
+    """All table changes of one job-board day; the first of a month starts with
+    the archive's rollover to CSV in the store's folder ``exports``."""
+    return roll_over_month(store, run_date, f"{store.root}/exports") + job_board_update(store, pages, run_date)
 
 
 def job_board_daily_update(spark: SparkSession, root: str, run_date=RUN_DAY,
                            store_root: str | None = None) -> DataFrame:
-    """One job-board collection day: rows before, added (negative for
-    purges and exports) and after for each step, then the URLs due the next
-    day.  The first day of a month starts with the archive's rollover to CSV
-    in the store's folder ``exports``."""
-    store = attach(spark, root, ["job_index", "job_snapshots", "job_archive"], store_root)
+    """One job-board collection day: rows before, added, removed and after for each
+    of the three tables, then the URLs due the next day."""
+    store = attach(spark, root, JOB_TABLES, store_root)
     pages = read_table(spark, root, "fetched_pages")
-    rolled = roll_over_month(store, run_date, f"{store.root}/exports")
     known = table_watermark(store.read("job_index"), "postdate", run_date).first()["watermark"]
-    counts = rolled + job_board_update(store, pages, run_date)
+    counts = table_counts(store, JOB_TABLES, lambda: job_board_day(store, pages, run_date))
     return _report(spark, counts, job_board_next_urls(store, pages, run_date + dt.timedelta(days=1), known))
 
 

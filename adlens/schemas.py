@@ -83,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "category_map": CATEGORY_MAP,
     "word_tags": WORD_TAGS,
     "fetched_pages": FETCHED_PAGES,
+    "later_pages": FETCHED_PAGES,
 }
 
 KEYS: dict[str, list[str]] = {

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/adlens/{name}/{uuid.uuid4().hex}"
+
+
+def side_by_side(*jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that small ones don't wait for
+    each other; returns their results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]

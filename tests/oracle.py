@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["region_counts", "sector_counts", "ad_index", "ad_snapshots", "job_index",
           "job_snapshots", "job_archive", "job_arrivals", "translations", "category_map",
-          "word_tags", "fetched_pages"]
+          "word_tags", "fetched_pages", "later_pages"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

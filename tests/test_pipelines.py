@@ -3,7 +3,11 @@
 import datetime as dt
 import tempfile
 
-from adlens.operators.maintenance import archive_finished
+import pytest
+from pyspark.sql import functions as F
+
+from adlens.operators.maintenance import archive_finished, purge_stored
+from adlens.plans import backfill
 from adlens.plans.maintenance import archive_and_purge, attach
 from adlens.plans.pipelines import (classifieds_update, job_board_next_urls, job_board_update,
                                      roll_over_month)
@@ -18,10 +22,9 @@ def test_classifieds_day_twice_adds_nothing(spark, sf001):
                    tempfile.mkdtemp(prefix="adlens-day-"))
     pages = read_table(spark, sf001, "fetched_pages")
     first = classifieds_update(store, pages)
-    assert all(added >= 0 for _, _, added, _ in first)
-    assert sum(added for _, _, added, _ in first) > 0
+    assert all(added > 0 and not removed for _, added, removed in first)
     second = classifieds_update(store, pages)
-    assert [added for _, _, added, _ in second] == [0, 0, 0, 0]
+    assert [change[1:] for change in second] == [(0, 0)] * 4
 
 
 def test_job_day_twice_adds_nothing(spark, sf001):
@@ -30,7 +33,7 @@ def test_job_day_twice_adds_nothing(spark, sf001):
     pages = read_table(spark, sf001, "fetched_pages")
     job_board_update(store, pages, RUN)
     second = job_board_update(store, pages, RUN)
-    assert [added for _, _, added, _ in second] == [0, 0, 0, 0, 0]
+    assert [change[1:] for change in second] == [(0, 0)] * 5
     urls = job_board_next_urls(store, pages, RUN + dt.timedelta(days=1)).collect()
     assert all(r.url for r in urls)
     live_ids = {r.uniqueid for r in store.read("job_snapshots").select("uniqueid").distinct().collect()}
@@ -61,7 +64,50 @@ def test_month_rolls_over_once_and_again_after_an_interrupted_export(spark, sf00
     # The export lands, then the run stops before emptying the archive.
     archived.write.parquet(f"{folder}/exports/job_archive_01012018_interrupted")
     n = archived.count()
-    assert roll_over_month(store, RUN, f"{folder}/exports") == [("job_archive (exported)", n, -n, 0)]
+    assert roll_over_month(store, RUN, f"{folder}/exports")[-1] == ("job_archive", 0, n)
     store.append("job_archive", archived.limit(3))
     assert roll_over_month(store, RUN, f"{folder}/exports") == []
     assert store.read("job_archive").count() == 3
+
+
+def test_purge_writes_only_months_that_lose_rows(spark, sf001):
+    store = attach(spark, sf001, ["job_snapshots"], tempfile.mkdtemp(prefix="adlens-purge-"))
+    ids = store.read("job_snapshots").select("uniqueid", "postdate").orderBy("postdate", "uniqueid").limit(2).collect()
+
+    def purge(one):
+        gone = spark.createDataFrame([(one.uniqueid,)], "uniqueid long")
+        before = store.read("job_snapshots")
+        want, n = sorted(map(repr, before.filter(F.col("uniqueid") != one.uniqueid).collect())), before.count()
+        assert purge_stored(store, "job_snapshots", gone) == n - len(want) > 0
+        assert sorted(map(repr, store.read("job_snapshots").collect())) == want
+        assert purge_stored(store, "job_snapshots", gone) == 0
+
+    purge(ids[0])                                    # lays the delivered table out by month
+    months = set(store.manifest("job_snapshots")["folders"])
+    last = store.read("job_snapshots").select("uniqueid", "postdate").orderBy("postdate", "uniqueid").first()
+    purge(last)
+    assert len(months - set(store.manifest("job_snapshots")["folders"])) == 1 < len(months)
+
+
+def test_backfill_resumes_where_it_stopped(spark, sf001, monkeypatch):
+    whole = sorted(backfill.collection_backfill(spark, sf001, until=dt.date(2018, 1, 2)).collect())
+    by_table = {}
+    for r in whole:
+        assert r.rows_after == r.rows_before + r.rows_added - r.rows_removed
+        assert by_table.get(r.table_name, r.rows_before) == r.rows_before
+        by_table[r.table_name] = r.rows_after
+    folder = tempfile.mkdtemp(prefix="adlens-backfill-")
+    run, days = backfill.job_board_day, []
+
+    def stop(store, pages, day):                     # the second date ends in an error after its changes
+        changes = run(store, pages, day)
+        days.append(day)
+        if len(days) == 2:
+            raise RuntimeError("stopped")
+        return changes
+
+    monkeypatch.setattr(backfill, "job_board_day", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill.collection_backfill(spark, sf001, folder, dt.date(2018, 1, 2))
+    assert sorted(backfill.collection_backfill(spark, sf001, folder, dt.date(2018, 1, 2)).collect()) == whole
+    assert days == [dt.date(2018, 1, d) for d in (1, 2, 2)]
