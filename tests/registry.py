@@ -1,6 +1,6 @@
 """Jobs under test, by name."""
 
-from adlens.plans import (classifieds, features, history, incremental, jobboard, maintenance, overview, pages, pipelines,
+from adlens.plans import (classifieds, features, history, incremental, jobboard, maintenance, offers, overview, pages, pipelines,
                           skills, text, trends, walks)
 
 JOBS = {
@@ -77,6 +77,10 @@ JOBS = {
         "collection_coverage": history.collection_coverage,
         "snapshot_competition": history.snapshot_competition,
         "demand_shifts": history.demand_shifts,
+        "pay_by_occupation": offers.pay_by_occupation,
+        "applicant_forecast": offers.applicant_forecast,
+        "distinct_vacancies": offers.distinct_vacancies,
+        "seeker_vacancy_matches": offers.seeker_vacancy_matches,
         "market_overview": overview.market_overview,
         "skill_demand_trends": skills.skill_demand_trends,
         "classifieds_skill_demand": skills.classifieds_skill_demand,
