@@ -66,9 +66,9 @@ def lexicon_sets(word_tags: DataFrame, extra: Sequence[str] = tx.DOMAIN_STOPWORD
     return stop, non_nouns
 
 
-def requirement_text_features(history: DataFrame, word_tags: DataFrame, k: int = 30) -> DataFrame:
-    """Every per-row text statistic in one pass over the history."""
-    stop, non_nouns = lexicon_sets(word_tags)
+def requirement_text_features(history: DataFrame, lexicon: tuple[list[str], list[str]], k: int = 30) -> DataFrame:
+    """Every per-row text statistic in one pass over the history; ``lexicon`` comes from :func:`lexicon_sets`."""
+    stop, non_nouns = lexicon
     df = add_tokens(history, stop)
     df = add_term_stats(df, k)
     df = add_top_nouns(df, non_nouns)

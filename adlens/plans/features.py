@@ -16,6 +16,7 @@ from adlens.operators.recode import mapping_literals, recode_items, resolve_mapp
 from adlens.operators.regression import fit_ols
 from adlens.plans.jobboard import location_columns
 from adlens.schemas import HISTORY_KEY
+from adlens.session import side_by_side
 from adlens.sources.tables import read_history, read_table
 
 
@@ -62,11 +63,11 @@ def recoded_slots(history: DataFrame, category_map: DataFrame) -> DataFrame:
     return slot_columns(h.withColumn("industries", recode_items(F.col("industries"), maps.get("industry", empty))))
 
 
-def job_features(slotted: DataFrame, word_tags: DataFrame, counts: dict[str, dict[str, int]]) -> DataFrame:
+def job_features(slotted: DataFrame, lexicon: tuple[list[str], list[str]], counts: dict[str, dict[str, int]]) -> DataFrame:
     """One row per history row: the label, ad, candidate, place and text
     features, skill scores, recoded first slots and multi-hot dummies of the
     categories in ``counts``."""
-    h = tops.requirement_text_features(slotted, word_tags)
+    h = tops.requirement_text_features(slotted, lexicon)
     exp = parse_experience("experience_needed")
     base = h.select(
         *HISTORY_KEY, "num_applicants",
@@ -82,10 +83,14 @@ def job_features(slotted: DataFrame, word_tags: DataFrame, counts: dict[str, dic
 
 
 def _features(spark, root) -> tuple[DataFrame, dict[str, dict[str, int]]]:
-    """The feature table and the counts of its first-slot categories."""
-    slotted = recoded_slots(read_history(spark, root), read_table(spark, root, "category_map"))
-    counts = first_slot_counts(slotted)
-    return job_features(slotted, read_table(spark, root, "word_tags"), counts), counts
+    """The feature table and the counts of its first-slot categories.  The lexicon is
+    fetched while the categories are counted."""
+    def categories():
+        slotted = recoded_slots(read_history(spark, root), read_table(spark, root, "category_map"))
+        return slotted, first_slot_counts(slotted)
+
+    (slotted, counts), lexicon = side_by_side(categories, lambda: tops.lexicon_sets(read_table(spark, root, "word_tags")))
+    return job_features(slotted, lexicon, counts), counts
 
 
 def job_feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def _history(spark, root, extra=()):
 
 def _features(spark, root, extra=()):
     return ops.requirement_text_features(_history(spark, root, extra),
-                                         read_table(spark, root, "word_tags"))
+                                         ops.lexicon_sets(read_table(spark, root, "word_tags")))
 
 
 def _rows(df: DataFrame, array_col: str, first_field: str) -> DataFrame:
