@@ -24,13 +24,16 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def labelled_urls(urls: DataFrame) -> DataFrame:
+    """The distinct URLs with label 1 where the host's name gives away an unwanted kind of site."""
+    host, _ = url_filter.split_url(F.col("url"))
+    return urls.filter("url is not null").select("url", url_filter.unwanted_site(host).cast("int").alias("label")).distinct()
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by its URL; URLs that the rules block are the trees' bad examples."""
+    """Allow or block every page by its URL: by the site rules, else by trees trained on sites of unwanted kinds."""
     pages = read(spark, root, "pages").select("page_id", "url")
-    host, path = url_filter.split_url(F.col("url"))
-    blocked = url_filter.matching_rule(host, path, SITE_RULES)["verdict"] == "block"
-    labelled = pages.filter("url is not null").select("url", F.coalesce(blocked, F.lit(False)).cast("int").alias("label"))
-    judged = url_filter.filter_urls(pages, labelled, SITE_RULES)
+    judged = url_filter.filter_urls(pages, labelled_urls(pages), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_score")
 
 

@@ -18,6 +18,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["url_chars", "host_chars", "depth", "labels", "digit_ratio", "hyphens", "parameters", "entropy",
             "suffix_rate", "suffix_count", "domain_rate", "domain_count"]
 SAMPLE_ROWS = 20_000
+#: Whole words in host names that give away kinds of site not wanted in a corpus, by kind.
+UNWANTED_SITES = {
+    "gambling": ["bet", "bets", "betting", "casino", "gamble", "jackpot", "lotto", "poker", "slots"],
+    "medicines": ["drugs", "meds", "pharma", "pills", "viagra"],
+    "spam": ["clickbait", "seo", "spam"],
+    "adult": ["adult", "escort", "porn", "sex", "xxx"],
+    "trackers": ["adserver", "ads", "pixel", "track", "tracker", "tracking"],
+}
 
 
 class Rule(NamedTuple):
@@ -46,6 +54,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<prefix:string,verdict:string>")
 
 
+def unwanted_site(host: Column) -> Column:
+    """Whether a word of the host name is one of :data:`UNWANTED_SITES`."""
+    words = [w for kind in UNWANTED_SITES.values() for w in kind]
+    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*[F.lit(w) for w in words]))
+
+
 def _entropy(text: Column) -> Column:
     """Bits per character."""
     size = F.length(text)

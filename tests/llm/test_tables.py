@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from adlens.llm import chat, nearest, url_filter
+from adlens.llm import chat, jobs, nearest, url_filter
 
 
 def test_nearest_vectors_recall_and_odd_rows(spark):
@@ -76,3 +76,17 @@ def test_chat_tree_shares_turns_and_reads_back(spark):
         assert [tuple(a) for a in r.attends] == [tuple(a) for a in above] and r.position == sum(b - a for a, b in above)
     back = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat.read_back(paths, tree).collect()}
     assert back == {c: [(r or "", t or "") for i, _, r, t in rows if i == c] for c in (1, 2, 3)}
+
+
+def test_unwanted_sites_are_known_on_hosts_kept_out_of_training(spark, data_root):
+    urls = jobs.labelled_urls(spark.read.parquet(f"{data_root}/sf0.1/pages.parquet"))
+    host, _ = url_filter.split_url(F.col("url"))
+    right = total = bad = caught = 0
+    for part in range(3):                            # each host is held out once
+        out = F.pmod(F.xxhash64(host), F.lit(3)) == part
+        for r in url_filter.score_urls(urls.filter(out), urls.filter(~out)).select("label", "bad_score").collect():
+            blocked = r.bad_score >= 0.5
+            right, total = right + (blocked == bool(r.label)), total + 1
+            bad, caught = bad + r.label, caught + (blocked and r.label)
+    print(f"accuracy {right / total:.3f}, caught {caught} of {bad}")
+    assert right / total >= 0.95 and caught >= 0.6 * bad > 0

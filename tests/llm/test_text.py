@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -142,6 +143,26 @@ def test_main_text():
     assert [main_text.main_text(p) for p in (None, "", "<", "plain")] == ["", "", "<", "plain"]
 
 
+#: Made-up page parts: paragraphs, and a list of links that no name gives away.
+FIRST, SECOND = ("".join(f"<p>{w} paragraph, long enough to be read as the text of an article.</p>" for w in words) for words in (("One", "Two"), ("Three", "Four", "Five")))
+LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Other page {i}</a></li>' for i in range(9)) + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body>{links}<div><section>{a}</section><section>{b}</section></div>{links}",
+    "<body><div>{links}<h2></h2><div>{a}</div><div>{b}</div></div><div class='site-footer'>Imprint</div>",
+    "<body><div class='content no-sidebar'>{a}{b}</div><div id='sidebar'>Latest news of all kinds</div>",
+    "<body><div class='post with-comments'>{a}{b}</div><div class='comments'><p>I liked it</p></div>",
+    "<body><div class='entry related'>{a}{b}</div>{links}", "<div class='related'>{a}{b}</div>"])
+def test_pages_without_an_article_element_keep_all_sections(page):
+    whole = " ".join(re.findall("<p>(.*?)</p>", FIRST + SECOND))
+    assert main_text.main_text(page.format(a=FIRST, b=SECOND, links=LINKS)) == whole
+
+
+def test_deep_pages_take_linear_time():
+    assert main_text.main_text("<b>" * 50_000 + "text" + "<p>more</i>" * 50_000).startswith("text more more")
+
+
 def test_mixture_without_a_size_keeps_every_document(spark):
     texts = [(i, "big" if i < 400 else "small" if i < 450 else None, "four words are here") for i in range(460)]
     docs = spark.createDataFrame(texts, "doc_id long, source string, text string")
