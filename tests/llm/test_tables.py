@@ -1,5 +1,7 @@
 """Vector search, URL filter and chat tree, on rows made up for the tests."""
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -68,14 +70,42 @@ def test_chat_tree_shares_turns_and_reads_back(spark):
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     paths = chat.conversation_paths(df)
     tree = chat.build_tree(paths)
-    nodes = {r.node: r for r in tree.collect()}
+    nodes = {bytes(r.node): r for r in tree.collect()}
     assert len(nodes) == 6 and sorted(r.n_conversations for r in nodes.values())[-1] == 2
-    for r in nodes.values():
-        parent = nodes.get(r.parent)
-        above = [] if parent is None else [*parent.attends, (parent.offset, parent.offset + len(parent.formatted))]
-        assert [tuple(a) for a in r.attends] == [tuple(a) for a in above] and r.position == sum(b - a for a, b in above)
-    back = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat.read_back(paths, tree).collect()}
-    assert back == {c: [(r or "", t or "") for i, _, r, t in rows if i == c] for c in (1, 2, 3)}
+    check_intervals(nodes)
+    back = {bytes(r.node): [(t.role, t.text) for t in r.turns] for r in chat.read_back(tree.select("node"), tree.drop("formatted"), tree).collect()}
+    ends = {r.conv_id: bytes(r.turns[-1].node) for r in paths.collect()}
+    assert {c: back[end] for c, end in ends.items()} == {c: [(r or "", t or "") for i, _, r, t in rows if i == c] for c in (1, 2, 3)}
+
+
+def check_intervals(nodes):
+    """Places follow the tree depth first, and each node attends to exactly its ancestors' characters."""
+    end = 0
+    for r in sorted(nodes.values(), key=lambda r: r.offset):
+        assert r.offset == end and (r.parent is None or nodes[bytes(r.parent)].offset < r.offset)
+        end += len(r.formatted)
+        above, parent = set(), nodes.get(bytes(r.parent or b""))
+        while parent is not None:
+            above |= set(range(parent.offset, parent.offset + len(parent.formatted)))
+            parent = nodes.get(bytes(parent.parent or b""))
+        assert {i for a in r.attends for i in range(a.start, a.end)} == above and r.position == len(above)
+
+
+def test_chat_digests_equal_plain_formatting(spark):
+    rng = np.random.default_rng(8)
+    says = ["hi", "a longer turn", "[INST] x [/INST]", "<|end|>\n", "", None, "é漢🙂"]        # invented turns
+    rows = [(c, t, ["user", "assistant"][t % 2], says[rng.integers(7 if t > 2 else 2)]) for c in range(200) for t in range(rng.integers(1, 9))]
+    df = spark.createDataFrame([(*r, "clash", 1) for r in rows], "conv_id long, turn long, role string, text string, node string, size int")
+    got = {r.conv_id: r for r in chat.formatted_conversations(df).collect()}
+    assert len(got) == 200
+    for c, r in got.items():
+        turns = [(role, text or "") for i, _, role, text in rows if i == c]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(loss))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    check_intervals({bytes(r.node): r for r in chat.build_tree(chat.conversation_paths(df)).collect()})
+    assert chat.formatted_conversations(df.filter("false")).isEmpty()
 
 
 def test_unwanted_sites_are_known_on_hosts_kept_out_of_training(spark, data_root):
