@@ -42,12 +42,13 @@ class Rule(NamedTuple):
     high: float | None
 
 
-#: Ratios are per word, but for dup_line_ratio (per non-blank line).
+#: Ratios are per word, but for dup_line_ratio (per non-blank line) and vocabulary: distinct words over
+#: the square root of all words, since a text's vocabulary grows about so; a plain share would fall with length.
 RULES = (
     Rule("mean_word_chars", 2.0, 12.0),
     Rule("symbol_ratio", None, 0.1),
     Rule("stop_word_ratio", 0.06, None),
-    Rule("distinct_ratio", 0.1, None),
+    Rule("vocabulary", 2.0, None),
     Rule("shout_ratio", None, 0.3),
     Rule("dup_line_ratio", None, 0.5),
 )
@@ -118,7 +119,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         w["n_words"].alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
         q["l"]["dup"].alias("n_dup_lines"), w["n_repeat_words"].alias("n_repeat_words"),
         per_word(q["word_chars"]).alias("mean_word_chars"), per_word(q["n_symbols"]).alias("symbol_ratio"),
-        per_word(w["n_stop"]).alias("stop_word_ratio"), per_word(w["n_distinct"]).alias("distinct_ratio"),
+        per_word(w["n_stop"]).alias("stop_word_ratio"), F.try_divide(w["n_distinct"], F.sqrt(w["n_words"])).alias("vocabulary"),
+        per_word(w["n_distinct"]).alias("distinct_ratio"),
         per_word(q["shouts"]).alias("shout_ratio"),
         F.try_divide(q["l"]["dup"], q["l"]["n"]).alias("dup_line_ratio")))
 

@@ -34,6 +34,16 @@ def test_quality_counts(spark):
         assert r.kept == (r.doc_id in (3, 4, 5))
 
 
+def test_long_clean_texts_are_kept(spark):
+    # A text of 200,000 made-up words, few of them distinct, as in any long book.
+    ranks = np.random.default_rng(1).zipf(1.35, 200_000)
+    long = " ".join("the" if i % 5 == 0 else f"w{r}" for i, r in enumerate(ranks))
+    loop = " ".join(["the quick brown fox and", "a dog that sleeps", "here it is"][i % 7 % 3] for i in range(400))
+    book, junk = quality.judge(frame(spark, [long, loop])).orderBy("doc_id").collect()
+    assert book.quality.distinct_ratio < 0.1 and book.failed_rule is None and book.kept
+    assert junk.failed_rule == "vocabulary"
+
+
 def test_near_duplicate_classes(spark):
     words = [f"w{i}" for i in range(300)]
     near = " ".join(words[:150] + ["other"] + words[151:])
