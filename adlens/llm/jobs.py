@@ -80,9 +80,8 @@ def document_repeated_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids, with whether they decode to the same text."""
-    encoded = pieces.encode("text", pieces.read_pieces())
-    return read(spark, root, "documents").select("doc_id", encoded.alias("e")).select(
-        "doc_id", "e.pieces", F.size("e.pieces").alias("n_pieces"), F.col("e.exact").alias("exact"))
+    encoded = pieces.encode(read(spark, root, "documents").select("doc_id", "text"), pieces.read_pieces())
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "exact")
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """SentencePiece encoding and decoding by a relational lattice.
 
-For the distinct words of a batch, every substring up to the longest piece is
-laid out as a row, the rows are joined to the piece table by hash, and the
-matches are the edges of the words' lattices.  The best path through each
-lattice gives the word's pieces, and every occurrence of the word takes them.
-The rows are columns of arrays inside a task: the piece table is fixed and
-small, so nothing is shuffled.
-
-Encoding loses nothing: bytes that no piece covers become byte pieces, and
-decoding returns the text exactly.  A word starts at a space after another
-character and at line feeds; words above ``WORD_BYTES`` are cut.  NULL texts
-stay NULL, empty ones have no pieces.
+Texts are cut wherever no piece of the model can cross, so that the best path
+through a text is the best paths through its words, one after another.  Only the
+distinct words of all texts are solved: every substring up to the longest piece
+becomes a row, an equi-join with the piece table leaves the edges of the words'
+lattices, and a fold over the edges of each word finds its best path.  The fold
+is a small Arrow function, whose time grows in proportion to a word's length.
+
+The paths return to the texts through a dictionary of the most frequent words,
+as many as fit ``DICTIONARY_BYTES``, which every task holds.  All other words
+leave gaps in their texts, which a join by word fills.
+
+Encoding loses nothing: characters that no piece covers become byte pieces, and
+decoding returns the text exactly.  Words may have any length.  NULL texts stay
+NULL, empty ones have no pieces.
 
 Models that store merge ranks as scores (byte-pair models) are read as if
 piece frequency fell with rank, which makes the path with few, early merged
@@ -20,35 +23,37 @@ pieces the best one.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.hashing import Slices, chunks
+from adlens.session import checkpoint_root
 
-WORD_BYTES = 240
-FILTER_BITS = 20
-CHUNK = 1 << 20           # bytes of text whose lattices are held at once
 MODEL = "piece_bpe_32k.model"
+DICTIONARY_BYTES = 128 << 20
+BLOCK = 1_000             # characters of a long word whose substrings are cut from one row
 
 
 class PieceTable(NamedTuple):
-    """Pieces by id as bytes (a space stands for the space mark), and their join keys in order."""
+    """A model's pieces; a space stands for the space mark."""
 
-    bytes: np.ndarray
+    text: list[str | None]      # by id; NULL for control and byte pieces
+    score: np.ndarray
+    byte_id: list[int]
+    bytes: np.ndarray           # what each id decodes to, in a row
     start: np.ndarray
     size: np.ndarray
-    key: np.ndarray
-    id: np.ndarray
-    score: np.ndarray
-    byte_id: np.ndarray
-    longest: int
-    prefixes: np.ndarray
-    first: np.ndarray       # by the high bits of a key: the first row with such a key, or the next one
-    deepest: int            # most rows that share these bits
+    joined: np.ndarray          # pairs of bytes that may stand side by side within a word
+
+    @property
+    def longest(self) -> int:
+        return max(len(t) for t in self.text if t)
 
 
 def read_pieces(path: str | None = None) -> PieceTable:
@@ -56,110 +61,33 @@ def read_pieces(path: str | None = None) -> PieceTable:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    body, ids, scores, byte_id = [], [], [], np.zeros(256, np.int32)
+    text, body, byte_id = [], [], [0] * 256
+    joined = np.zeros((256, 256), bool)
+    joined[:, 0x80:0xC0] = True                      # never cut inside a character
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
+        plain = not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
+        text.append(piece.replace("▁", " ") if plain else None)
+        body.append(text[-1].encode() if plain else b"")
         if model.is_byte(i):
-            byte_id[int(piece[3:5], 16)] = i
-            body.append(bytes([int(piece[3:5], 16)]))
-        elif model.is_control(i) or model.is_unknown(i):
-            body.append(b"")
-        else:
-            body.append(piece.replace("▁", " ").encode())
-            ids.append(i)
-            scores.append(model.get_score(i))
-    score = np.array(scores)
+            value = int(piece[3:5], 16)
+            byte_id[value], body[-1] = i, bytes([value])
+        elif plain:
+            own = np.frombuffer(body[-1], np.uint8)
+            joined[own[:-1], own[1:]] = True
+    score = np.array([model.get_score(i) for i in range(len(text))])
     if (score == np.round(score)).all():             # merge ranks
         score = -np.log(2.0 - score)
-    size = np.array([len(body[i]) for i in ids])
-    end = np.cumsum(size)
-    slices = Slices(np.frombuffer(b"".join(body[i] for i in ids), np.uint8))
-    key = slices.plain(end - size, end)
-    order = np.argsort(key)
-    prefixes = np.zeros(1 << FILTER_BITS, bool)
-    for width in range(1, int(size.max()) + 1):
-        start = (end - size)[size >= width]
-        prefixes[slices.plain(start, start + width) >> np.uint64(64 - FILTER_BITS)] = True
-    key = key[order]
-    first = np.searchsorted(key, np.arange(1 << FILTER_BITS, dtype=np.uint64) << np.uint64(64 - FILTER_BITS))
-    sizes = np.array([len(b) for b in body])
-    return PieceTable(np.frombuffer(b"".join(body), np.uint8), np.cumsum(sizes) - sizes, sizes, np.append(key, np.uint64(2 ** 64 - 1)), np.array(ids, np.int32)[order], score[order], byte_id,
-                      int(size.max()), prefixes, first.astype(np.int32), int(np.diff(first).max()))
-
-
-def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    before = np.concatenate(([np.uint8(10)], data[:-1]))
-    start = ((data == 32) & (before != 32)) | (data == 10) | (before == 10)
-    start[np.concatenate(([0], ends[:-1]))[np.diff(np.concatenate(([0], ends))) > 0]] = True
-    at = np.flatnonzero(start)
-    size = np.diff(np.append(at, len(data)))
-    parts = -(-size // WORD_BYTES)
-    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.repeat(at, parts) + nth * WORD_BYTES
-
-
-def best_paths(data: np.ndarray, size: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of concatenated words, and how many each word has."""
-    n, end = len(data), np.cumsum(size)
-    word = np.repeat(np.arange(len(size), dtype=np.int32), size)
-    place = np.arange(n) - (end - size)[word]
-    left = size[word] - place
-    slices, shift = Slices(data), np.uint64(64 - FILTER_BITS)
-    at = np.arange(n)
-    edges = [(at, np.zeros(n, np.int16), np.full(n, -1))]      # byte pieces, sorted as of width 0
-    for width in range(1, table.longest + 1):                   # explode substrings, join them to the pieces
-        at = at[left[at] >= width]
-        key = slices.plain(at, at + width)
-        begun = table.prefixes[key >> shift]                    # does any piece begin like this?
-        at, key = at[begun], key[begun]
-        row = table.first[key >> shift]
-        for _ in range(table.deepest):
-            row = row + (table.key[row] < key)
-        same = table.key[row] == key
-        edges.append((at[same], np.full(np.count_nonzero(same), width, np.int16), row[same]))
-    start, width, row = (np.concatenate(x) for x in zip(*edges))
-    step = np.maximum(width, 1)
-    group = (place[start] + step).astype(np.int16) * np.int16(table.longest + 1) + width
-    order = np.argsort(group, kind="stable")                    # edges by where they end in their word
-    start, step, row, group = start[order], step[order], row[order], group[order]
-    piece = np.where(row < 0, table.byte_id[data[start]], table.id[row])
-    score = np.where(row < 0, table.score.min() - 10, table.score[row])
-    source = start + word[start]                                # a word has one more node than bytes
-    target = source + step
-    first = end - size + np.arange(len(size))
-    best = np.full(n + len(size), -np.inf)
-    best[first] = 0
-    came = np.zeros(len(best), np.int64)
-    cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-    for a, b in zip(cuts[:-1], cuts[1:]):                       # within a slice every edge has its own target
-        total, to = best[source[a:b]] + score[a:b], target[a:b]
-        better = np.flatnonzero(total > best[to])
-        best[to[better]], came[to[better]] = total[better], better + a
-    owner, here, found = np.arange(len(size)), end + np.arange(len(size)), []
-    while len(owner):
-        edge = came[here]
-        found.append((owner, piece[edge]))
-        here = source[edge]
-        more = here > first[owner]
-        owner, here = owner[more], here[more]
-    owner, piece = (np.concatenate(x[::-1]) for x in zip(*found))
-    return piece[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(size))
-
-
-def encode_texts(texts: list[bytes], table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts in a row, and how many each text has."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
-    if not len(data):
-        return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-    start = word_starts(data, ends)
-    size = np.diff(np.append(start, len(data)))
-    _, example, which = np.unique(Slices(data).plain(start, start + size), return_index=True, return_inverse=True)
-    words, sizes = ranges(data, start[example], size[example]), size[example]
-    piece, count = best_paths(words, sizes, table)
-    doc = np.searchsorted(ends, start, "right")
-    return ranges(piece, (np.cumsum(count) - count)[which], count[which]), \
-        np.bincount(doc, count[which], len(texts)).astype(np.int64)
+    size = np.array([len(b) for b in body])
+    return PieceTable(text, score, byte_id, np.frombuffer(b"".join(body), np.uint8), np.cumsum(size) - size, size, joined)
+
+
+def word_starts(data: np.ndarray, ends: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Where the words of texts begin that stand in a row and end at ``ends``."""
+    start = np.ones(len(data), bool)
+    start[1:] = ~joined[data[:-1], data[1:]]
+    start[ends[ends < len(data)]] = True
+    return np.flatnonzero(start)
 
 
 def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -167,33 +95,170 @@ def ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def decode_pieces(ids: np.ndarray, table: PieceTable) -> bytes:
-    return ranges(table.bytes, table.start[ids], table.size[ids]).tobytes()
+def _bytes(column: pa.Array) -> list[bytes]:
+    return [(t or "").encode("utf-8", "replace") for t in column.to_pylist()]
+
+
+def distinct_words(texts: DataFrame, joined: np.ndarray) -> DataFrame:
+    """The words of a column of texts: ``word``, its ``key`` in the dictionary and its number of occurrences ``n``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _bytes(batch.column(0))
+            for a, b in chunks(texts):
+                data = np.frombuffer(b"".join(texts[a:b]), np.uint8)
+                start = word_starts(data, np.cumsum([len(t) for t in texts[a:b]]), joined)
+                size = np.diff(np.append(start, len(data)))
+                key, example, n = np.unique(Slices(data).hash(start, start + size), return_index=True, return_counts=True)
+                offsets = np.concatenate(([0], np.cumsum(size[example]))).astype(np.int32)
+                words = pa.StringArray.from_buffers(len(n), pa.py_buffer(offsets), pa.py_buffer(ranges(data, start[example], size[example])))
+                yield pa.RecordBatch.from_arrays([words, pa.array(key.view(np.int64)), pa.array(n, pa.int64())], names=["word", "key", "n"])
+
+    return texts.mapInArrow(run, "word string, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
+
+
+def name_of(word: Column | str) -> Column:
+    """A short name for a word of any length: the word itself, or a digest that no short word equals."""
+    return F.when(F.octet_length(word) <= 64, F.col(word)).otherwise(F.concat(F.lit("#"), F.sha2(word, 256)))
+
+
+def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
+    """Every word with the edges of its lattice: rows ``name``, ``key``, ``n``, ``end``, ``width``, ``score``, ``ids``.
 
+    Words are dealt by name before they are cut up, so that the edges of a word are already together.
+    """
+    known = words.sparkSession.createDataFrame(
+        [(t, i, float(s)) for i, (t, s) in enumerate(zip(table.text, table.score)) if t], "gram string, id int, score double")
+    long, parts = F.lit(table.longest), int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = (words.withColumn("name", name_of("word")).repartition(parts, "name")
+             .withColumn("base", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))))
+             .select("name", "key", "n", "base", F.col("word").substr(F.col("base") + 1, F.lit(BLOCK) + long - 1).alias("part"))
+             .withColumn("start", F.explode(F.sequence(F.lit(0), F.least(F.length("part"), F.lit(BLOCK)) - 1)))
+             .withColumn("width", F.explode(F.sequence(F.lit(1), F.least(long, F.length("part") - F.col("start")))))
+             .withColumn("gram", F.col("part").substr(F.col("start") + 1, F.col("width"))))
+    byte_id = F.array(*[F.lit(i) for i in table.byte_id])
+    code = F.hex(F.encode("gram", "UTF-8"))
+    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("gram")), lambda i: F.get(
+        byte_id, F.conv(code.substr(2 * i - 1, F.lit(2)), 16, 10).cast("int")))
+    worst = float(table.score.min()) - 10
+    return (grams.join(F.broadcast(known), "gram", "left").filter("id is not null or width = 1")    # a model's pieces: a fixed, small table
+            .select("name", "key", "n", (F.col("base") + F.col("start") + F.col("width")).alias("end"), "width",
+                    F.coalesce("score", F.octet_length("gram") * worst).alias("score"),
+                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids")))
+
+
+def _best_paths(column: pa.Array) -> pa.Array:
+    """Piece ids of the best path over the edges of each word, which are sorted by their ends."""
+    ends, widths, scores, ids = column.flatten().flatten()
+    ends, widths, scores = ends.to_pylist(), widths.to_pylist(), scores.to_pylist()
+    size = pc.list_value_length(ids).to_numpy()
+    taken, counts, at = [], [0], 0
+    for n in pc.list_value_length(column).to_pylist():
+        best, came = [0.0], [0]
+        for i in range(at, at + n):
+            total = best[ends[i] - widths[i]] + scores[i]
+            if ends[i] == len(best):
+                best.append(total)
+                came.append(i)
+            elif total > best[-1]:
+                best[-1], came[-1] = total, i
+        path, here = [], len(best) - 1
+        while here:
+            path.append(came[here])
+            here -= widths[came[here]]
+        taken += path[::-1]
+        counts.append(len(path))
+        at += n
+    taken = np.array(taken, np.int64)
+    values = ranges(ids.flatten().to_numpy(), (np.cumsum(size) - size)[taken], size[taken])
+    held = np.concatenate(([0], np.cumsum(size[taken])))[np.cumsum(counts)]
+    return pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(values, pa.int32()))
+
+
+def solve(words: DataFrame, table: PieceTable) -> DataFrame:
+    """The best path of every word: ``name``, ``key``, ``n``, ``ids``."""
+    edges = F.sort_array(F.collect_list(F.struct("end", "width", "score", "ids")))
+    return (lattice(words, table).groupBy("name").agg(F.first("key").alias("key"), F.first("n").alias("n"), edges.alias("edges"))
+            .select("name", "key", "n", F.arrow_udf(_best_paths, "array<int>")("edges").alias("ids")))
+
+
+def _frequent(paths: DataFrame, limit: int) -> tuple[pa.Table, bool]:
+    """The most frequent words with their paths, ``limit`` bytes at most, and whether these are all words."""
+    level = F.floor(8 * F.log2("n"))
+    weight = 4 * F.size("ids") + 20
+    levels = paths.groupBy(level.alias("level")).agg(F.sum(weight).alias("bytes")).orderBy(F.desc("level")).collect()
+    fit = [r.level for r, held in zip(levels, np.cumsum([r.bytes for r in levels])) if held <= limit]
+    lowest = fit[-1] if fit else float("inf")
+    return paths.filter(level >= lowest).select("key", "ids").toArrow(), len(fit) == len(levels)
+
+
+def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
+    """Piece ids of texts; the k-th word outside the dictionary is listed in ``gaps`` and stands as -k."""
+    key, ids = frequent["key"].to_numpy().view(np.uint64), frequent["ids"].combine_chunks()
+    order = np.argsort(key)
+    key, flat = np.append(key[order], np.uint64(0)), ids.flatten().to_numpy().astype(np.int32)
+    count = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
+    first, count = np.append((np.cumsum(count) - count)[order], 0), np.append(count[order], 0).astype(np.int32)
 
-def encode(text: Column | str, table: PieceTable) -> Column:
-    """Struct of the piece ids of a text, and whether they decode to the same text (NULL for NULL)."""
     def run(column: pa.Array) -> pa.Array:
-        texts = [(t or "").encode("utf-8", "replace") for t in column.to_pylist()]
-        ids, counts, exact = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
-        for a, b in chunks(texts, CHUNK):
-            piece, count = encode_texts(texts[a:b], table)
-            back = decode_pieces(piece, table)
-            end = np.concatenate(([0], np.cumsum(table.size[piece])))[np.cumsum(count)]
-            exact += [back[e - len(t):e] == t for t, e in zip(texts[a:b], end.tolist())]
-            ids.append(piece)
-            counts.append(count)
-        offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
-        pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()), mask=column.is_null())
-        return pa.StructArray.from_arrays([pieces, pa.array(exact, pa.bool_())], names=["pieces", "exact"])
-
-    return F.arrow_udf(run, "pieces array<int>, exact boolean")(text)
+        texts = _bytes(column)
+        pieces, sizes, gaps, n_gaps = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], [np.zeros(1, np.int64)]
+        for a, b in chunks(texts):
+            data, ends = np.frombuffer(b"".join(texts[a:b]), np.uint8), np.cumsum([len(t) for t in texts[a:b]])
+            start = word_starts(data, ends, joined)
+            stop = np.append(start[1:], len(data))
+            doc = np.searchsorted(ends, start, "right")
+            wanted, which = np.unique(Slices(data).hash(start, stop), return_inverse=True)
+            row = np.searchsorted(key[:-1], wanted)
+            known = (key[row] == wanted) & (row < len(key) - 1)
+            row, known = row[which], known[which]
+            gap = np.flatnonzero(~known)
+            per_doc = np.bincount(doc[gap], minlength=b - a)
+            nth = np.arange(len(gap)) - (np.cumsum(per_doc) - per_doc)[doc[gap]]
+            source = np.concatenate((flat, -1 - nth.astype(np.int32)))
+            at, width = first[row], np.where(known, count[row], 1)
+            at[gap] = len(flat) + np.arange(len(gap))
+            pieces.append(ranges(source, at, width))
+            sizes.append(np.bincount(doc, width, b - a).astype(np.int64))
+            gaps += [data[i:j].tobytes().decode() for i, j in zip(start[gap].tolist(), stop[gap].tolist())]
+            n_gaps.append(per_doc)
+        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(n)), pa.int32()), values, mask=column.is_null())
+                 for n, values in ((sizes, pa.array(np.concatenate(pieces), pa.int32())), (n_gaps, pa.array(gaps, pa.string())))]
+        return pa.StructArray.from_arrays(lists, names=["ids", "gaps"])
+
+    return F.arrow_udf(run, "ids array<int>, gaps array<string>")(text)
+
+
+def encode(docs: DataFrame, table: PieceTable, text: str = "text", dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
+    """The documents with ``pieces``, the piece ids, in place of their text, and ``exact``: whether these decode to the same text.
+
+    Columns of these two names are replaced; other columns stay.
+    """
+    checkpoint_root(docs.sparkSession)
+    paths = solve(distinct_words(docs.select(text), table.joined), table).checkpoint()
+    frequent, complete = _frequent(paths, dictionary_bytes)
+    others = F.struct(F.lit(0), *[docs[c] for c in docs.columns if c not in (text, "pieces", "exact")])
+    found = docs.select(others.alias("others"), F.md5(text).alias("digest"), _look_up(F.col(text), frequent, table.joined).alias("found"))
+    ids = F.col("found.ids")
+    if not complete:
+        gaps = (found.select("digest", F.posexplode("found.gaps").alias("place", "word")).dropDuplicates(["digest", "place"])
+                .select("digest", "place", name_of("word").alias("name")).join(paths, "name").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("fill")))
+        found = found.join(gaps, "digest", "left")
+        ids = F.flatten(F.transform(ids, lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get("fill", -1 - i)["ids"])))
+    keep = [F.col("others")[c].alias(c) for c in docs.columns if c not in (text, "pieces", "exact")]
+    return found.select("others", "digest", ids.alias("pieces")).select(
+        *keep, "pieces", (F.md5(decode("pieces", table)) == F.col("digest")).alias("exact"))
 
 
 def decode(ids: Column | str, table: PieceTable) -> Column:
     """The text that a column of piece ids stands for."""
+    body, start, size = table.bytes, table.start, table.size
+
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([decode_pieces(row.values.to_numpy(zero_copy_only=False), table).decode("utf-8", "replace")
-                         if row.is_valid else None for row in column], pa.string())
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+        count = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate(([0], np.cumsum(size[flat])))[np.concatenate(([0], np.cumsum(count)))]
+        text = ranges(body, start[flat], size[flat]).tobytes()
+        return pa.array([text[a:b].decode("utf-8", "replace") if there else None
+                         for a, b, there in zip(ends[:-1].tolist(), ends[1:].tolist(), column.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(run, "string")(ids)

@@ -118,10 +118,32 @@ def test_suffix_array():
         assert repeated_spans.suffix_array(text, 200).tolist() == sorted(range(len(body)), key=lambda i: body[i:])
 
 
-def test_pieces_round_trip(spark):
+def best_score(word, score, worst):
+    """Score of the best way to cut a word into pieces, by trying all of them."""
+    best = [0.0]
+    for end in range(1, len(word) + 1):
+        ways = [best[end - k] + score[word[end - k:end]] for k in range(1, min(end, 16) + 1) if word[end - k:end] in score]
+        best.append(max(ways, default=best[-1] + worst * len(word[end - 1].encode())))
+    return best[-1]
+
+
+@pytest.mark.parametrize("held", [1 << 20, 700, 0])
+def test_pieces_take_the_best_path_and_decode_exactly(spark, held):
     table = pieces.read_pieces()
-    rows = frame(spark).withColumn("e", pieces.encode("text", table)).withColumn("back", pieces.decode("e.pieces", table)).collect()
-    assert all(r.back == r.text and r.e.exact == (r.text is not None or r.e.exact) for r in rows)
+    texts = [*TEXTS, "supercalifragilistic unbelievability", "of" * 5_000, " " * 3_001 + "end", PROSE.upper() * 3]
+    got = pieces.encode(frame(spark, texts), table, dictionary_bytes=held).withColumn("back", pieces.decode("pieces", table)).collect()
+    score = {t: s for t, s in zip(table.text, table.score) if t}
+    worst = table.score.min() - 10
+    assert len(got) == len(texts)
+    for r in got:
+        text = texts[r.doc_id]
+        assert r.back == text and r.exact == (None if text is None else True) and (r.size, r.id) == (1, 2)
+        total = sum(table.score[i] if table.text[i] else worst for i in r.pieces or [])
+        assert total == pytest.approx(best_score(text or "", score, worst))
+
+
+def test_no_texts_have_no_pieces(spark):
+    assert pieces.encode(frame(spark).filter("false"), pieces.read_pieces()).isEmpty()
 
 
 def test_personal_data(spark):
