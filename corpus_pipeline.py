@@ -47,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document."""
-    encoded = pieces.encode("text", pieces.read_pieces())
-    return docs.select("doc_id", "source", encoded.alias("e")).select("doc_id", "source", "e.pieces", "e.exact")
+    return pieces.encode(docs.select("doc_id", "source", "text"), pieces.read_pieces())
 
 
 STAGES = [
