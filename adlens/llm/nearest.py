@@ -92,7 +92,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
             vector: str = "embedding", block: int = BLOCK) -> DataFrame:
     """The ``k`` nearest rows found for each query row: ``query_id``, ``rank``, id, ``score``.
 
-    A row is no neighbour of its own; equal scores rank by smaller id.
+    A row is no neighbour of its own; equal scores rank by smaller id.  Rows that
+    repeat an id must repeat its vector too, and count once.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
                           F.coalesce(is_query, F.lit(False)).alias("q")).filter(usable(F.col("v")))
@@ -120,10 +121,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
 
         def run(cell: pa.Table) -> pa.Table:
             ids, asks = cell["id"].to_numpy(), cell["q"].to_numpy()
+            query, held = (at[np.unique(ids[at], return_index=True)[1]] for at in (np.flatnonzero(asks), np.flatnonzero(~asks)))
             flat = cell["v"].combine_chunks()
             values = flat.flatten().to_numpy().reshape(len(ids), -1)
-            parts = search_block(values[asks], ids[asks], values[~asks], ids[~asks], rotations, k) \
-                if asks.any() and not asks.all() else (np.zeros(0, np.int64),) * 3
+            parts = search_block(values[query], ids[query], values[held], ids[held], rotations, k) \
+                if len(query) and len(held) else (np.zeros(0, np.int64),) * 3
             return pa.table({"query_id": pa.array(parts[0], pa.int64()), "id": pa.array(parts[1], pa.int64()),
                              "score": pa.array(parts[2], pa.float64())})
 

@@ -91,7 +91,7 @@ def score_urls(urls: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_R
 
     ``labelled`` holds ``url`` and ``label`` (1: bad); at most ``sample_rows`` of its
     rows, chosen by hash, train the trees; all of them count for the suffix and
-    domain statistics.  ``urls`` must have no columns named like the features.
+    domain statistics.  Columns of ``urls`` that are named like an added one are replaced.
     """
     host, path = split_url(F.col("url"))
     sample = labelled.select("url", "label").orderBy(F.xxhash64("url"), "url").limit(sample_rows)
@@ -106,8 +106,9 @@ def score_urls(urls: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_R
         return rows
 
     score = trees.fit(joined(sample), FEATURES)
-    ready = joined(_lexical(urls.withColumns({"host": host, "path": path})))
-    return ready.withColumn("bad_score", score({c: F.col(c) for c in FEATURES})).select(*urls.columns, "host", "path", "bad_score")
+    kept = [c for c in urls.columns if c not in ("host", "path", "bad_score")]
+    rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "url", host.alias("host"), path.alias("path"))
+    return joined(_lexical(rows)).select("row.*", "host", "path", score({c: F.col(c) for c in FEATURES}).alias("bad_score"))
 
 
 def filter_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:

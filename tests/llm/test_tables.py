@@ -25,6 +25,13 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest.nearest(df.filter("vec_id >= 2000 and vec_id < 2004"), F.lit(True)).isEmpty()
 
 
+def test_repeated_vectors_count_once(spark):
+    vectors = np.random.default_rng(7).standard_normal((60, 8)).tolist()
+    once = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    want, got = (nearest.nearest(df, F.col("vec_id") < 3, k=59).collect() for df in (once, once.union(once)))
+    assert sorted(got) == sorted(want) and len(want) == 3 * 59
+
+
 def test_one_long_vector_hides_no_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((3000, 32))
@@ -46,10 +53,11 @@ def test_urls_by_rule_and_by_trees(spark):
     labelled = spark.createDataFrame([(u, int(i < 1000)) for i, u in rows if i % 2], "url string, label int")
     held_out = [r for r in rows if r[0] % 2 == 0]
     extra = [(5000, None), (5001, "no mark"), (5002, "x://A.Blocked.test/p/1?q#f"), (5003, "x://notblocked.test/p/")]
-    urls = spark.createDataFrame(held_out + extra, "id long, url string")
+    urls = spark.createDataFrame(held_out + extra, "id long, url string").withColumns(
+        {"depth": F.lit("clash"), "suffix": F.lit("clash"), "host": F.lit("old")})
     rules = [url_filter.Rule("blocked.test/p/", "block")]
     got = {r.id: r for r in url_filter.filter_urls(urls, labelled, rules).collect()}
-    assert len(got) == len(held_out) + 4
+    assert len(got) == len(held_out) + 4 and {(r.depth, r.suffix) for r in got.values()} == {("clash", "clash")}
     assert np.mean([(got[i].verdict == "block") == (i < 1000) for i, _ in held_out]) > 0.95
     assert (got[5002].host, got[5002].path, got[5002].rule) == ("a.blocked.test", "/p/1", "blocked.test/p/")
     assert got[5003].rule is None and (got[5000].host, got[5001].path) == ("", "")

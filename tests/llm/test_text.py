@@ -30,6 +30,8 @@ def test_quality_counts(spark):
             inside |= {i + k for i in at for k in range(8) if len(at) > 1}
         q = r.quality
         assert (q.n_words, q.word_chars, q.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
+        lines = [x for x in (r.text or "").split("\n") if x.strip("\x20\x09\n\x0b\x0c\r")]
+        assert q.n_symbols == len(re.findall("[#*$%&|<>]", r.text or "")) and q.n_dup_lines == len(lines) - len(set(lines))
         assert r.base_failed == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
         assert r.kept == (r.doc_id in (3, 4, 5))
 
