@@ -23,7 +23,7 @@ pieces the best one.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,7 @@ from adlens.session import checkpoint_root
 
 MODEL = "piece_bpe_32k.model"
 DICTIONARY_BYTES = 128 << 20
+CHUNK = 1 << 19           # bytes of text that a task looks up or decodes at once
 BLOCK = 1_000             # characters of a long word whose substrings are cut from one row
 
 
@@ -122,12 +123,13 @@ def name_of(word: Column | str) -> Column:
 
 
 def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Every word with the edges of its lattice: rows ``name``, ``key``, ``n``, ``end``, ``width``, ``score``, ``ids``.
+    """Every word with the edges of its lattice: rows ``name``, ``key``, ``n``, ``edge``.
 
+    An edge is one number: its end (from bit 32), its width (from bit 24) and its piece.
+    A character that no piece covers counts as a piece behind the model's last one.
     Words are dealt by name before they are cut up, so that the edges of a word are already together.
     """
-    known = words.sparkSession.createDataFrame(
-        [(t, i, float(s)) for i, (t, s) in enumerate(zip(table.text, table.score)) if t], "gram string, id int, score double")
+    known = words.sparkSession.createDataFrame([(t, i) for i, t in enumerate(table.text) if t], "gram string, id long")
     long, parts = F.lit(table.longest), int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grams = (words.withColumn("name", name_of("word")).repartition(parts, "name")
              .withColumn("base", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))))
@@ -135,50 +137,53 @@ def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.least(F.length("part"), F.lit(BLOCK)) - 1)))
              .withColumn("width", F.explode(F.sequence(F.lit(1), F.least(long, F.length("part") - F.col("start")))))
              .withColumn("gram", F.col("part").substr(F.col("start") + 1, F.col("width"))))
-    byte_id = F.array(*[F.lit(i) for i in table.byte_id])
-    code = F.hex(F.encode("gram", "UTF-8"))
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("gram")), lambda i: F.get(
-        byte_id, F.conv(code.substr(2 * i - 1, F.lit(2)), 16, 10).cast("int")))
-    worst = float(table.score.min()) - 10
+    piece = F.coalesce("id", F.ascii("gram") + len(table.text))
+    end = (F.col("base") + F.col("start") + F.col("width")).cast("long")
     return (grams.join(F.broadcast(known), "gram", "left").filter("id is not null or width = 1")    # a model's pieces: a fixed, small table
-            .select("name", "key", "n", (F.col("base") + F.col("start") + F.col("width")).alias("end"), "width",
-                    F.coalesce("score", F.octet_length("gram") * worst).alias("score"),
-                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids")))
-
-
-def _best_paths(column: pa.Array) -> pa.Array:
-    """Piece ids of the best path over the edges of each word, which are sorted by their ends."""
-    ends, widths, scores, ids = column.flatten().flatten()
-    ends, widths, scores = ends.to_pylist(), widths.to_pylist(), scores.to_pylist()
-    size = pc.list_value_length(ids).to_numpy()
-    taken, counts, at = [], [0], 0
-    for n in pc.list_value_length(column).to_pylist():
-        best, came = [0.0], [0]
-        for i in range(at, at + n):
-            total = best[ends[i] - widths[i]] + scores[i]
-            if ends[i] == len(best):
-                best.append(total)
-                came.append(i)
-            elif total > best[-1]:
-                best[-1], came[-1] = total, i
-        path, here = [], len(best) - 1
-        while here:
-            path.append(came[here])
-            here -= widths[came[here]]
-        taken += path[::-1]
-        counts.append(len(path))
-        at += n
-    taken = np.array(taken, np.int64)
-    values = ranges(ids.flatten().to_numpy(), (np.cumsum(size) - size)[taken], size[taken])
-    held = np.concatenate(([0], np.cumsum(size[taken])))[np.cumsum(counts)]
-    return pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(values, pa.int32()))
+            .select("name", "key", "n", (F.shiftleft(end, 32) + F.shiftleft(F.col("width").cast("long"), 24) + piece).alias("edge")))
+
+
+def _best_paths(table: PieceTable) -> Callable[[pa.Array], pa.Array]:
+    """Piece ids of the best path over the edges of each word."""
+    score, byte_id, n_pieces = table.score, table.byte_id, len(table.text)
+    worst = float(score.min()) - 10
+
+    def run(column: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(column).to_numpy()
+        edge = column.flatten().to_numpy()
+        edge = edge[np.lexsort((edge, np.repeat(np.arange(len(sizes)), sizes)))]
+        piece = edge & 0xFFFFFF
+        bare = np.flatnonzero(piece >= n_pieces)
+        gain = score[np.minimum(piece, n_pieces - 1)]
+        gain[bare] = [worst * len(chr(c).encode()) for c in (piece[bare] - n_pieces).tolist()]
+        ends, widths, gain, piece = (x.tolist() for x in (edge >> 32, edge >> 24 & 0xFF, gain, piece))
+        ids, held, at = [], [0], 0
+        for n in sizes.tolist():
+            best, came = [0.0], [0]
+            for i in range(at, at + n):
+                total = best[ends[i] - widths[i]] + gain[i]
+                if ends[i] == len(best):
+                    best.append(total)
+                    came.append(i)
+                elif total > best[-1]:
+                    best[-1], came[-1] = total, i
+            path, here = [], len(best) - 1
+            while here:
+                path.append(piece[came[here]])
+                here -= widths[came[here]]
+            for p in reversed(path):
+                ids += [p] if p < n_pieces else [byte_id[b] for b in chr(p - n_pieces).encode()]
+            held.append(len(ids))
+            at += n
+        return pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(ids, pa.int32()))
+
+    return run
 
 
 def solve(words: DataFrame, table: PieceTable) -> DataFrame:
     """The best path of every word: ``name``, ``key``, ``n``, ``ids``."""
-    edges = F.sort_array(F.collect_list(F.struct("end", "width", "score", "ids")))
-    return (lattice(words, table).groupBy("name").agg(F.first("key").alias("key"), F.first("n").alias("n"), edges.alias("edges"))
-            .select("name", "key", "n", F.arrow_udf(_best_paths, "array<int>")("edges").alias("ids")))
+    edges = lattice(words, table).groupBy("name").agg(F.first("key").alias("key"), F.first("n").alias("n"), F.collect_list("edge").alias("edges"))
+    return edges.select("name", "key", "n", F.arrow_udf(_best_paths(table), "array<int>")("edges").alias("ids"))
 
 
 def _frequent(paths: DataFrame, limit: int) -> tuple[pa.Table, bool]:
@@ -202,7 +207,7 @@ def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
     def run(column: pa.Array) -> pa.Array:
         texts = _bytes(column)
         pieces, sizes, gaps, n_gaps = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], [np.zeros(1, np.int64)]
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, CHUNK):
             data, ends = np.frombuffer(b"".join(texts[a:b]), np.uint8), np.cumsum([len(t) for t in texts[a:b]])
             start = word_starts(data, ends, joined)
             stop = np.append(start[1:], len(data))
@@ -256,9 +261,11 @@ def decode(ids: Column | str, table: PieceTable) -> Column:
     def run(column: pa.Array) -> pa.Array:
         flat = column.flatten().to_numpy(zero_copy_only=False)
         count = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.concatenate(([0], np.cumsum(size[flat])))[np.concatenate(([0], np.cumsum(count)))]
-        text = ranges(body, start[flat], size[flat]).tobytes()
-        return pa.array([text[a:b].decode("utf-8", "replace") if there else None
-                         for a, b, there in zip(ends[:-1].tolist(), ends[1:].tolist(), column.is_valid().to_pylist())], pa.string())
+        edge = np.concatenate(([0], np.cumsum(count))).tolist()
+        texts, there = [], column.is_valid().to_pylist()
+        for i, exists in enumerate(there):
+            own = flat[edge[i]:edge[i + 1]]
+            texts.append(ranges(body, start[own], size[own]).tobytes().decode("utf-8", "replace") if exists else None)
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(run, "string")(ids)
