@@ -79,9 +79,9 @@ def document_repeated_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as SentencePiece ids, with whether they decode to the same text."""
+    """Every document as SentencePiece ids, which decode to the same text."""
     encoded = pieces.encode(read(spark, root, "documents").select("doc_id", "text"), pieces.read_pieces())
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "exact")
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

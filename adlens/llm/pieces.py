@@ -33,11 +33,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.hashing import Slices, chunks
-from adlens.session import checkpoint_root
+from adlens.session import new_work_dir
 
 MODEL = "piece_bpe_32k.model"
 DICTIONARY_BYTES = 128 << 20
-CHUNK = 1 << 19           # bytes of text that a task looks up or decodes at once
+CHUNK = 1 << 19           # bytes of text that a task cuts into words at once
 BLOCK = 1_000             # characters of a long word whose substrings are cut from one row
 
 
@@ -105,7 +105,7 @@ def distinct_words(texts: DataFrame, joined: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _bytes(batch.column(0))
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, CHUNK):
                 data = np.frombuffer(b"".join(texts[a:b]), np.uint8)
                 start = word_starts(data, np.cumsum([len(t) for t in texts[a:b]]), joined)
                 size = np.diff(np.append(start, len(data)))
@@ -200,7 +200,7 @@ def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
     """Piece ids of texts; the k-th word outside the dictionary is listed in ``gaps`` and stands as -k."""
     key, ids = frequent["key"].to_numpy().view(np.uint64), frequent["ids"].combine_chunks()
     order = np.argsort(key)
-    key, flat = np.append(key[order], np.uint64(0)), ids.flatten().to_numpy().astype(np.int32)
+    key, flat = np.append(key[order], np.uint64(0)), np.append(ids.flatten().to_numpy(), 0).astype(np.int32)
     count = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
     first, count = np.append((np.cumsum(count) - count)[order], 0), np.append(count[order], 0).astype(np.int32)
 
@@ -219,10 +219,10 @@ def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
             gap = np.flatnonzero(~known)
             per_doc = np.bincount(doc[gap], minlength=b - a)
             nth = np.arange(len(gap)) - (np.cumsum(per_doc) - per_doc)[doc[gap]]
-            source = np.concatenate((flat, -1 - nth.astype(np.int32)))
-            at, width = first[row], np.where(known, count[row], 1)
-            at[gap] = len(flat) + np.arange(len(gap))
-            pieces.append(ranges(source, at, width))
+            width = np.where(known, count[row], 1)
+            found = ranges(flat, np.where(known, first[row], 0), width)
+            found[np.cumsum(width)[gap] - 1] = -1 - nth
+            pieces.append(found)
             sizes.append(np.bincount(doc, width, b - a).astype(np.int64))
             gaps += [data[i:j].tobytes().decode() for i, j in zip(start[gap].tolist(), stop[gap].tolist())]
             n_gaps.append(per_doc)
@@ -234,24 +234,23 @@ def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
 
 
 def encode(docs: DataFrame, table: PieceTable, text: str = "text", dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """The documents with ``pieces``, the piece ids, in place of their text, and ``exact``: whether these decode to the same text.
-
-    Columns of these two names are replaced; other columns stay.
-    """
-    checkpoint_root(docs.sparkSession)
-    paths = solve(distinct_words(docs.select(text), table.joined), table).checkpoint()
+    """The documents with ``pieces``, the piece ids, in place of their text; another column of this name is replaced."""
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "pieces")
+    solve(distinct_words(docs.select(text), table.joined), table).write.parquet(folder)
+    paths = spark.read.parquet(folder)
     frequent, complete = _frequent(paths, dictionary_bytes)
-    others = F.struct(F.lit(0), *[docs[c] for c in docs.columns if c not in (text, "pieces", "exact")])
-    found = docs.select(others.alias("others"), F.md5(text).alias("digest"), _look_up(F.col(text), frequent, table.joined).alias("found"))
+    kept = [c for c in docs.columns if c not in (text, "pieces")]
+    found = docs.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in kept]).alias("others"), F.md5(text).alias("digest"),
+                        _look_up(F.col(text), frequent, table.joined).alias("found"))
     ids = F.col("found.ids")
     if not complete:
-        gaps = (found.select("digest", F.posexplode("found.gaps").alias("place", "word")).dropDuplicates(["digest", "place"])
-                .select("digest", "place", name_of("word").alias("name")).join(paths, "name").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("fill")))
-        found = found.join(gaps, "digest", "left")
+        gaps = found.select("digest", F.posexplode("found.gaps").alias("place", "word")).dropDuplicates(["digest", "place"])
+        fill = (gaps.select("digest", "place", name_of("word").alias("name")).join(paths, "name")
+                .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("fill")))
+        found = found.join(fill, "digest", "left")
         ids = F.flatten(F.transform(ids, lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get("fill", -1 - i)["ids"])))
-    keep = [F.col("others")[c].alias(c) for c in docs.columns if c not in (text, "pieces", "exact")]
-    return found.select("others", "digest", ids.alias("pieces")).select(
-        *keep, "pieces", (F.md5(decode("pieces", table)) == F.col("digest")).alias("exact"))
+    return found.select(*[F.col("others")[c].alias(c) for c in kept], ids.alias("pieces"))
 
 
 def decode(ids: Column | str, table: PieceTable) -> Column:

@@ -139,7 +139,7 @@ def test_pieces_take_the_best_path_and_decode_exactly(spark, held):
     assert len(got) == len(texts)
     for r in got:
         text = texts[r.doc_id]
-        assert r.back == text and r.exact == (None if text is None else True) and (r.size, r.id) == (1, 2)
+        assert r.back == text and (r.size, r.id) == (1, 2)
         total = sum(table.score[i] if table.text[i] else worst for i in r.pieces or [])
         assert total == pytest.approx(best_score(text or "", score, worst))
 
