@@ -106,6 +106,6 @@ def seeker_vacancy_matches(spark: SparkSession, root: str, k: int = 10) -> DataF
     seeks = F.col("jobsector").eqNullSafe("Jobs Wanted") | F.col("employtype").eqNullSafe("Job Seeker")
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"\p{L}{3,}"), F.lit(0)))
     texts = placed.filter("region is not null").select(F.struct(*POSTING).alias("id"), seeks.alias("seeks"), "region", words.alias("words")).checkpoint()
-    found = best_matches(texts, "region", [F.desc("offer.postdate"), F.asc("offer.uniqueadid")], k)
+    found = best_matches(texts, "region", [("postdate", "descending"), ("uniqueadid", "ascending")], k)
     return found.select(F.col("seeker.uniqueadid").alias("seeker_id"), F.col("seeker.postdate").alias("seeker_postdate"), "rank",
                         F.col("offer.uniqueadid").alias("vacancy_id"), F.col("offer.postdate").alias("vacancy_postdate"), "score")

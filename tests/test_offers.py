@@ -1,13 +1,14 @@
 """Pay texts, forecasts and classes of alike texts, on rows made up for the tests."""
 
 import datetime as dt
+import math
 import random
 import statistics
 import tempfile
 
 from pyspark.sql import functions as F
 
-from adlens.operators.similar import alike_sets, classes
+from adlens.operators.similar import alike_sets, best_matches, classes
 from adlens.plans.offers import applicant_forecast, monthly_pay
 from adlens.schemas import JOB_SNAPSHOTS
 
@@ -40,6 +41,27 @@ def test_alike_sets_and_their_classes_equal_brute_force(spark):
     assert {r.id: r.root for r in got} == root
 
 
+def test_best_matches_in_blocks_equal_brute_force(spark):
+    rng = random.Random(3)
+    made = [(i // 2, i % 2, rng.random() < 0.4, rng.choice("ab"), rng.sample("pqrstuvwxyz", rng.randint(0, 5))) for i in range(90)]
+    rows = [((a, b), seeks, group, words) for a, b, seeks, group, words in made]
+    n = {w: sum(w in r[3] for r in rows) for r in rows for w in r[3]}
+    square = {w: math.log(len(rows) / n[w]) ** 2 for w in n}
+    wanted = {}
+    for seeker, seeks, group, words in rows:
+        scores = []
+        for offer, other_seeks, other_group, others in rows:
+            shared = sum(square[w] for w in {*words} & {*others})
+            if seeks and not other_seeks and group == other_group and shared:
+                score = shared / math.sqrt(sum(square[w] for w in words) * sum(square[w] for w in others))
+                scores.append((-round(score, 9), -offer[0], offer[1]))
+        wanted |= {(seeker, i + 1): ((-a, b), -s) for i, (s, a, b) in enumerate(sorted(scores)[:3])}
+    texts = spark.createDataFrame(rows, "id struct<a:long,b:long>, seeks boolean, place string, words array<string>")
+    for block in (4, 1000):         # many cells a place, and one
+        found = best_matches(texts, "place", [("a", "descending"), ("b", "ascending")], k=3, block=block).collect()
+        assert {(tuple(r.seeker), r.rank): (tuple(r.offer), r.score) for r in found} == wanted and len(found) == len(wanted) > 50
+
+
 def test_forecast_from_the_first_week_only(spark, sf001):
     def job(i, posted, age, n):
         row = dict.fromkeys(JOB_SNAPSHOTS.names) | dict(uniqueid=i, postdate=posted, downloaddate=posted + dt.timedelta(days=age), stat="OPEN", num_applicants=n)
