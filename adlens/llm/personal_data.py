@@ -2,8 +2,8 @@
 
 Four kinds are found by pattern and check: email, ip, card (16 to 19 digits
 with a valid check digit) and phone (+ and 8 to 15 digits).  They always stay.
-High-recall generators then propose further spans; trees trained on a sample
-of the documents, where the checked patterns are the positive examples, judge
+High-recall generators then propose further spans; trees trained on the candidates
+of all documents, where the checked patterns are the positive examples, judge
 them by format and context, and a threshold calibrated on held-out candidates
 selects those to add.
 
@@ -38,7 +38,6 @@ GENERATORS = {
 }
 CONTEXT = r"(?i)(mail|contact|phone|tel|call|mobile|fax|card|visa|pay|address|host)[^\n]{0,12}$"
 FEATURES = ["chars", "digits", "marks", "valid", "plus", "written", "context"]
-SAMPLE_DOCS = 20_000
 PRECISION = 0.95
 SPAN = "struct<kind:string,start:int,end:int,body:string>"
 
@@ -117,20 +116,24 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS) -> Judge:
-    """Fit on the candidates of about ``sample_docs`` documents, chosen by a hash of the id."""
+def train(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Judge:
+    """Fit on the candidates of all documents.
+
+    Candidates that look alike to the trees become one row with their number, so
+    the table to learn from stays small however many documents there are.
+    """
     checkpoint_root(docs.sparkSession)
-    every = max(1, docs.count() // sample_docs)
-    chosen = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text")) \
-        .filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
-    spans = chosen.select("id", "text", base_spans(F.col("text")).alias("base"), F.explode(_candidates(F.col("text"))).alias("c"))
-    rows = spans.select("id", *[v.alias(k) for k, v in _features(F.col("text"), F.col("c")).items()],
-                        _overlaps(F.col("c"), F.col("base")).cast("int").alias("label")).coalesce(8).checkpoint()
+    spans = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text")).select(
+        "id", "text", base_spans(F.col("text")).alias("base"), F.explode(_candidates(F.col("text"))).alias("c"))
     held_out = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
-    score = trees.fit(rows.filter(~held_out), FEATURES)
+    seen = spans.select(held_out.alias("held_out"), *[v.alias(k) for k, v in _features(F.col("text"), F.col("c")).items()],
+                        _overlaps(F.col("c"), F.col("base")).cast("int").alias("label"))
+    rows = seen.groupBy("held_out", *FEATURES, "label").agg(F.count(F.lit(1)).alias("n")).coalesce(8).checkpoint()
+    score = trees.fit(rows.filter("not held_out"), FEATURES, weight="n")
     p = score({c: F.col(c) for c in FEATURES})
     grid = [i / 20 for i in range(10, 20)]
-    shares = rows.filter(held_out).agg(*[F.avg(F.when(p >= t, F.col("label"))) for t in grid]).first()
+    shares = rows.filter("held_out").agg(*[F.try_divide(F.sum(F.when(p >= t, F.col("label") * F.col("n"))), F.sum(F.when(p >= t, F.col("n"))))
+                                           for t in grid]).first()
     good = [t for t, share in zip(grid, shares) if share is not None and share >= PRECISION]
     return Judge(score, good[0] if good else 1.01)
 

@@ -159,6 +159,16 @@ def test_personal_data(spark):
     assert clean[9].t == "mail [EMAIL] or [PHONE], card [CARD] at [IP] not 300.1.1.1" and clean[0].t is None
 
 
+def test_personal_data_is_learned_from_all_documents(spark, monkeypatch):
+    learned = []
+    fit = personal_data.trees.fit
+    monkeypatch.setattr(personal_data.trees, "fit", lambda rows, *args, **named: learned.append(rows) or fit(rows, *args, **named))
+    docs = spark.range(41_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("call 0100 200 30"), F.col("id") % 10).alias("text"))
+    personal_data.train(docs)
+    wanted = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) != 0).count()
+    assert learned[0].agg(F.sum("n")).first()[0] == wanted > 30_000 and learned[0].count() < 20
+
+
 def test_mixture_fills_its_budget(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit(0).alias("origin"),
                                     F.when(F.col("id") < 2400, "big").when(F.col("id") < 2900, "mid").alias("source"))
