@@ -83,7 +83,8 @@ def snapshot_competition(spark: SparkSession, root: str) -> DataFrame:
     last_day = snaps.agg(F.max("downloaddate")).first()[0]
     known = carry_forward(counts, group, "downloaddate", F.lit(last_day).cast("date")).select(
         *group, F.col("day").alias("downloaddate"), "competing_ads", F.col("downloaddate").alias("counted_on"))
-    return placed.join(known, [*group, "downloaddate"], "left").select(
+    # A small file of counts may hold a row for every group and day: too many to send to every task.
+    return placed.join(known.hint("merge"), [*group, "downloaddate"], "left").select(
         "downloaddate", *POSTING, "pageviews", "competing_ads", "counted_on")
 
 

@@ -3,7 +3,7 @@ into a single partition, and scans read only the columns a job needs."""
 
 import pytest
 
-from adlens.plans import classifieds, incremental, jobboard, text, trends
+from adlens.plans import classifieds, history, incremental, jobboard, text, trends
 
 ROW_LOCAL_JOBS = [
     classifieds.sector_report_frame, classifieds.enriched_ad_snapshots, classifieds.classifieds_vacancies,
@@ -41,3 +41,9 @@ def test_revisit_cohorts_prune_by_date(spark, sf001):
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "GreaterThanOrEqual(postdate,2017-09-24)" in formatted
+
+
+def test_daily_counts_of_all_groups_are_not_broadcast(spark, sf001):
+    joins = [line for line in plan_of(history.snapshot_competition(spark, sf001)).splitlines() if "Join" in line]
+    by_day = [line for line in joins if "subregion" in line]
+    assert len(by_day) == 1 and "SortMergeJoin" in by_day[0]
