@@ -40,7 +40,8 @@ def fit(rows: DataFrame, features: list[str], label: str = "label", weight: str
         return lambda value: F.lit(float(share or 0))
     table = VectorAssembler(inputCols=features, outputCol="features").transform(
         rows.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("label"), times.cast("double").alias("weight")))
-    model = GBTClassifier(weightCol=weight and "weight", maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=64, seed=7).fit(table)
+    learner = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=64, seed=7)
+    model = (learner.setWeightCol("weight") if weight else learner).fit(table)
     trees = [(t._java_obj.rootNode(), w) for t, w in zip(model.trees, model.treeWeights)]
 
     def score(value: Mapping[str, Column]) -> Column:
