@@ -3,6 +3,7 @@ the listing, ad and job page layouts), including broken pages."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.operators import extract as X
@@ -172,11 +173,11 @@ def test_page_parsers_travel_by_value(tmp_path):
 
     blob = tmp_path / "udf.pkl"
     blob.write_bytes(cloudpickle.dumps(extract.LISTING.func))
-    code = ("import sys, pandas as pd; from pyspark import cloudpickle\n"
+    code = ("import sys; from pyspark import cloudpickle\n"
             "sys.path = [p for p in sys.path if 'repo' not in p]\n"
             "f = cloudpickle.loads(open(sys.argv[1], 'rb').read())\n"
-            "out = f(pd.Series([sys.argv[2]]))\n"
-            "print(out[0][0]['date_text'])\n")
+            "out = f(sys.argv[2])\n"
+            "print(out[0]['date_text'])\n")
     res = subprocess.run([sys.executable, "-c", code, str(blob), LISTING], cwd=tmp_path,
                          capture_output=True, text=True, timeout=120)
     assert res.returncode == 0, res.stderr[-2000:]
@@ -195,3 +196,16 @@ def test_pages_of_any_depth_are_read():
     page, = P.ad_page(deep)
     assert (page["title"], page["views"]) == ("Title", "7")
     assert P.job_page(deep) and P.listing(deep) == P.sitemap(deep) == P.subregion(deep) == []
+
+
+def test_parsers_hold_few_pages_at_once(spark):
+    """10,000 pages of 200 records in one task: all records together would take over 400 MB."""
+    def memory(html):
+        with open("/proc/self/statm") as f:
+            now = str(int(f.read().split()[1]) * 4096 >> 20)
+        return [{"mb": now} for _ in range(200)]
+
+    many = spark.range(0, 10_000, 1, 1).select(F.col("id").cast("string").alias("html"))
+    found = many.select(X.page_udf(memory, X._record_type(["mb"]))("html")[0]["mb"].cast("int").alias("mb"))
+    low, high = found.agg(F.min("mb"), F.max("mb")).first()
+    assert high - low < 150
