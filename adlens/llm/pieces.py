@@ -29,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,25 +187,57 @@ def solve(words: DataFrame, table: PieceTable) -> DataFrame:
     return edges.select("name", "key", "n", F.arrow_udf(_best_paths(table), "array<int>")("edges").alias("ids"))
 
 
-def _frequent(paths: DataFrame, limit: int) -> tuple[pa.Table, bool]:
-    """The most frequent words with their paths, ``limit`` bytes at most, and whether these are all words."""
+class Dictionary(NamedTuple):
+    """Words by their key, in order, and where the ids of each begin in ``ids``; a last, empty entry stands for no word."""
+
+    key: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    ids: np.ndarray
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each batch as three rows of bytes: keys, numbers of ids, and ids as small as they fit."""
+    for batch in batches:
+        ids = batch.column(1)
+        flat = ids.flatten().to_numpy().astype(np.uint32)
+        flat = flat.astype(np.uint16) if flat.max(initial=0) < 1 << 16 else flat
+        parts = [batch.column(0).to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int32), flat]
+        yield pa.RecordBatch.from_arrays([*[pa.array([x.tobytes()], pa.binary()) for x in parts], pa.array([flat.itemsize])],
+                                         names=["key", "count", "ids", "width"])
+
+
+def _frequent(paths: DataFrame, limit: int) -> tuple[Broadcast, bool]:
+    """The :class:`Dictionary` of the most frequent words, ``limit`` bytes at most, and whether these are all words.
+
+    Tasks pack the words, and the arrays are broadcast by themselves: as part of a function they would be
+    pickled with it, and the driver would hold several copies at once.
+    """
     level = F.floor(8 * F.log2("n"))
     weight = 4 * F.size("ids") + 20
     levels = paths.groupBy(level.alias("level")).agg(F.sum(weight).alias("bytes")).orderBy(F.desc("level")).collect()
     fit = [r.level for r, held in zip(levels, np.cumsum([r.bytes for r in levels])) if held <= limit]
     lowest = fit[-1] if fit else float("inf")
-    return paths.filter(level >= lowest).select("key", "ids").toArrow(), len(fit) == len(levels)
+    packed = (paths.filter(level >= lowest).select("key", "ids")
+              .mapInArrow(_packed, "key binary, count binary, ids binary, width long").toArrow())
 
+    def whole(column: str, kinds: list) -> np.ndarray:
+        rows = [np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed[column], kinds)]
+        return np.concatenate([*rows, np.zeros(1, kinds[0] if kinds else np.uint16)])
 
-def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
-    """Piece ids of texts; the k-th word outside the dictionary is listed in ``gaps`` and stands as -k."""
-    key, ids = frequent["key"].to_numpy().view(np.uint64), frequent["ids"].combine_chunks()
-    order = np.argsort(key)
-    key, flat = np.append(key[order], np.uint64(0)), np.append(ids.flatten().to_numpy(), 0).astype(np.int32)
-    count = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
-    first, count = np.append((np.cumsum(count) - count)[order], 0), np.append(count[order], 0).astype(np.int32)
+    n = len(packed)
+    key, count = whole("key", [np.uint64] * n), whole("count", [np.int32] * n)
+    ids = whole("ids", [np.uint16 if w == 2 else np.uint32 for w in packed["width"].to_pylist()])
+    order = np.append(np.argsort(key[:-1]), len(key) - 1)
+    first = (np.cumsum(count) - count).astype(np.uint32)
+    words = Dictionary(key[order].astype(np.uint64), first[order], count[order].astype(np.int32), ids)
+    return paths.sparkSession.sparkContext.broadcast(words), len(fit) == len(levels)
 
+
+def _look_up(text: Column, frequent: Broadcast, joined: np.ndarray) -> Column:
+    """Piece ids of texts; the k-th word outside the dictionary is listed in ``gaps`` and stands as -k."""
     def run(column: pa.Array) -> pa.Array:
+        key, first, count, flat = frequent.value
         texts = _bytes(column)
         pieces, sizes, gaps, n_gaps = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], [np.zeros(1, np.int64)]
         for a, b in chunks(texts, CHUNK):
@@ -220,7 +253,7 @@ def _look_up(text: Column, frequent: pa.Table, joined: np.ndarray) -> Column:
             per_doc = np.bincount(doc[gap], minlength=b - a)
             nth = np.arange(len(gap)) - (np.cumsum(per_doc) - per_doc)[doc[gap]]
             width = np.where(known, count[row], 1)
-            found = ranges(flat, np.where(known, first[row], 0), width)
+            found = ranges(flat, np.where(known, first[row], 0), width).astype(np.int32)
             found[np.cumsum(width)[gap] - 1] = -1 - nth
             pieces.append(found)
             sizes.append(np.bincount(doc, width, b - a).astype(np.int64))

@@ -1,6 +1,7 @@
 """Text operators against brute force, on rows made up for the tests."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -144,6 +145,19 @@ def test_pieces_take_the_best_path_and_decode_exactly(spark, held):
         assert total == pytest.approx(best_score(text or "", score, worst))
 
 
+def test_words_reach_the_tasks_without_many_copies_in_the_driver(spark):
+    n, joined = 1_000_000, np.zeros((256, 256), bool)
+    paths = spark.range(n).select(F.col("id").alias("key"), F.lit(1).alias("n"), F.array(F.lit(1), F.lit(2), F.lit(3)).alias("ids"))
+    tracemalloc.start()
+    try:
+        frequent, complete = pieces._frequent(paths, 1 << 30)
+        spark.range(1).select(pieces._look_up(F.lit("a"), frequent, joined))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert complete and most < 80 * n
+
+
 def test_no_texts_have_no_pieces(spark):
     assert pieces.encode(frame(spark).filter("false"), pieces.read_pieces()).isEmpty()
 
