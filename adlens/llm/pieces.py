@@ -40,6 +40,7 @@ MODEL = "piece_bpe_32k.model"
 DICTIONARY_BYTES = 128 << 20
 CHUNK = 1 << 19           # bytes of text that a task cuts into words at once
 BLOCK = 1_000             # characters of a long word whose substrings are cut from one row
+SPREAD = 4                # tasks that cut words into substrings, for each task of an ordinary shuffle
 
 
 class PieceTable(NamedTuple):
@@ -129,9 +130,10 @@ def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
     An edge is one number: its end (from bit 32), its width (from bit 24) and its piece.
     A character that no piece covers counts as a piece behind the model's last one.
     Words are dealt by name before they are cut up, so that the edges of a word are already together.
+    The edges take many times the memory of the words, so the words are dealt to more tasks than usual.
     """
     known = words.sparkSession.createDataFrame([(t, i) for i, t in enumerate(table.text) if t], "gram string, id long")
-    long, parts = F.lit(table.longest), int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long, parts = F.lit(table.longest), SPREAD * int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grams = (words.withColumn("name", name_of("word")).repartition(parts, "name")
              .withColumn("base", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(BLOCK))))
              .select("name", "key", "n", "base", F.col("word").substr(F.col("base") + 1, F.lit(BLOCK) + long - 1).alias("part"))

@@ -158,6 +158,12 @@ def test_words_reach_the_tasks_without_many_copies_in_the_driver(spark):
     assert complete and most < 80 * n
 
 
+def test_words_are_cut_up_in_more_tasks_than_usual(spark):
+    words = spark.createDataFrame([("word", 1, 1)], "word string, key long, n long")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert pieces.lattice(words, pieces.read_pieces()).rdd.getNumPartitions() >= 4 * usual
+
+
 def test_no_texts_have_no_pieces(spark):
     assert pieces.encode(frame(spark).filter("false"), pieces.read_pieces()).isEmpty()
 
