@@ -156,6 +156,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2))):
             body = (text.as_py() or "").encode("utf-8", "replace")
             rows = places.as_py()
+            if not rows:
+                continue
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch.column(0)[i].as_py()] * len(rows), pa.int64()), pa.array([r["lo"] for r in rows], pa.int64()),
                  pa.array([r["gram"] for r in rows], pa.int64()),
@@ -228,8 +230,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     by_id = told.groupBy("id").agg(
         F.collect_list(F.when(F.col("again"), F.struct(F.col("lo").alias("first"), (F.col("lo") + F.col("more") + LENGTH).alias("end")))).alias("seen"),
         F.collect_list(F.when(~F.col("again"), F.struct("lo", "more", "gram"))).alias("open")).checkpoint()
-    around = (texts.join(by_id.filter(F.size("open") > 0).select("id", "open"), "id")
-              .select("id", "text", "open").mapInArrow(_cut, "id long, lo long, gram long, around binary"))
+    # A left join like the last one: with equal inputs, Spark shuffles the texts once for both.
+    around = (texts.join(by_id.select("id", "open"), "id", "left")
+              .select("id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open")
+              .mapInArrow(_cut, "id long, lo long, gram long, around binary"))
     compared = (around.repartition("gram").sortWithinPartitions("gram")
                 .mapInArrow(_compare, "id long, first long, end long"))
     spans = (compared.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("late"))

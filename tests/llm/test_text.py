@@ -113,6 +113,18 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted((r.doc_id, r.kept.decode()) for r in got) == [(1, one), (1, one), (2, two), (2, two), (3, "")]
 
 
+def test_texts_are_shuffled_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = repeated_spans.remove_repeats(frame(spark))
+        assert len(got.collect()) == len(TEXTS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    final = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[id#\d+L?, text#\d+\]", final)
+
+
 def test_suffix_array():
     rng = np.random.default_rng(1)
     for letters in (2, 4, 256) * 20:
